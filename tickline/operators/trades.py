@@ -32,16 +32,22 @@ def type_trades(bronze: DataFrame) -> DataFrame:
     )
 
 
-def version_order(df: DataFrame | None = None) -> Column:
+#: Columns that settle versions still tied on time, arrival and sequence; such versions
+#: should be copies, but a copy with a field lost in transit (NULL) must never win.
+TIE_BREAK = ["symbol", "price", "quantity", "side", "is_block_trade"]
+
+
+def version_order() -> Column:
     """Ordering of the versions of one trade: the greatest is the one that is kept.
 
     Greatest event time first, then the earliest arrival, then the smallest sequence
-    number. Versions still tied are exact copies.
+    number; remaining ties go to the greatest :data:`TIE_BREAK` values, NULL lowest.
     """
     return F.struct(
         F.col("trade_time_ms"),
         (-F.col("ingested_at_ms")).alias("neg_ingested_at_ms"),
         (-F.col("cross_sequence")).alias("neg_cross_sequence"),
+        *[F.col(c) for c in TIE_BREAK],
     )
 
 

@@ -2,7 +2,9 @@ WITH latest AS (
     SELECT * FROM (
         SELECT trade_id, price, quantity, upper(taker_side) AS side, trade_time, ingested_at,
                row_number() OVER (PARTITION BY trade_id
-                                  ORDER BY trade_time DESC, ingested_at ASC, cross_sequence ASC) AS rn
+                                  ORDER BY trade_time DESC, ingested_at ASC, cross_sequence ASC,
+                                   symbol DESC NULLS LAST, price DESC NULLS LAST, quantity DESC NULLS LAST,
+                                   upper(taker_side) DESC NULLS LAST, is_block_trade DESC NULLS LAST) AS rn
         FROM bronze_trades) v
     WHERE rn = 1
 ), flags AS (

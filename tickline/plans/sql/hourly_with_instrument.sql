@@ -1,13 +1,13 @@
 -- uses: candles
 WITH latest AS (
     SELECT symbol,
-           last(op ORDER BY changed_at, landed_at) AS op,
-           last(status ORDER BY changed_at, landed_at) AS status,
-           last(tick_size ORDER BY changed_at, landed_at) AS tick_size,
-           last(lot_size ORDER BY changed_at, landed_at) AS lot_size,
-           last(min_notional ORDER BY changed_at, landed_at) AS min_notional,
-           last(base_coin ORDER BY changed_at, landed_at) AS base_coin,
-           last(quote_coin ORDER BY changed_at, landed_at) AS quote_coin,
+           last(op ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS op,
+           last(status ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS status,
+           last(tick_size ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS tick_size,
+           last(lot_size ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS lot_size,
+           last(min_notional ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS min_notional,
+           last(base_coin ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS base_coin,
+           last(quote_coin ORDER BY changed_at, landed_at, status NULLS FIRST, tick_size NULLS FIRST, lot_size NULLS FIRST, min_notional NULLS FIRST, base_coin NULLS FIRST, quote_coin NULLS FIRST) AS quote_coin,
            make_timestamp(epoch_us(max(changed_at))) AS changed_at
     FROM (SELECT DISTINCT * FROM instrument_changes) c
     GROUP BY symbol

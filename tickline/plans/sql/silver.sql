@@ -7,7 +7,9 @@ FROM (
            ingested_at AS ingested_at_ms, make_timestamp(ingested_at * 1000) AS ingested_ts,
            cross_sequence, is_block_trade,
            row_number() OVER (PARTITION BY trade_id
-                              ORDER BY trade_time DESC, ingested_at ASC, cross_sequence ASC) AS rn
+                              ORDER BY trade_time DESC, ingested_at ASC, cross_sequence ASC,
+                                   symbol DESC NULLS LAST, price DESC NULLS LAST, quantity DESC NULLS LAST,
+                                   upper(taker_side) DESC NULLS LAST, is_block_trade DESC NULLS LAST) AS rn
     FROM bronze_trades
 ) latest
 WHERE rn = 1
