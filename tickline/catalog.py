@@ -376,3 +376,86 @@ def instrument_history(spark, tables_dir):
     ch = _instrument_changes(spark, tables_dir)
     return version_history(ch, ["symbol"], "changed_at", "landed_at", F.col("op") == F.lit("DELETE"),
                            INSTRUMENT_ATTRIBUTES, ["status", "tick_size"])
+
+
+# ---- incremental refresh ----------------------------------------------------------------
+
+def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a silver store from bronze (only files not yet merged) and return silver."""
+    from .plans.refresh import TradeStore
+    store = TradeStore(spark, new_run_dir(spark, "silver_refresh"))
+    store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
+    return store.silver()
+
+
+def refresh_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                  root: str | None = None) -> DataFrame:
+    """One scheduled run: bronze to silver, then candles, then the forecast.
+
+    Runs are exclusive (a second concurrent run returns at once). Returns the forecast
+    table of this run.
+    """
+    from pyspark.sql import types as T
+    from .plans.refresh import TradeStore, run_exclusive
+    from .schemas import FORECAST_FIELDS
+    base = root or new_run_dir(spark, "refresh_cycle")
+    store = TradeStore(spark, base)
+    forecast_path = f"{base}/forecast"
+
+    def job():
+        store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
+        fc = forecast_close(store.candles(), as_of)
+        write_time_ordered(fc, forecast_path, "ds", mode="overwrite")
+        return True
+
+    run_exclusive(spark, f"{base}/_refresh.lock", job)
+    return read_stored(spark, forecast_path, T.StructType(FORECAST_FIELDS)).select(*FORECAST_COLUMNS)
+
+
+# ---- streams ------------------------------------------------------------------------------------
+
+def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the landed feed frames into bronze rows with a restartable stream."""
+    from .schemas import BRONZE_TRADES
+    from .streaming.ingest import ingest_feed as start
+    run = new_run_dir(spark, "ingest_feed")
+    start(spark, _wh(spark, tables_dir).path("feed_frames"), f"{run}/bronze", f"{run}/rejects",
+          f"{run}/_checkpoint").awaitTermination()
+    return spark.read.schema(BRONZE_TRADES).parquet(f"{run}/bronze").select(*BRONZE_TRADES.fieldNames())
+
+
+def ingest_alt_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map the second feed layout onto bronze and append it, as a restartable stream."""
+    from .schemas import BRONZE_TRADES
+    from .streaming.ingest import ingest_alt_feed as start
+    run = new_run_dir(spark, "ingest_alt_feed")
+    start(spark, _wh(spark, tables_dir).path("alt_feed_trades"), f"{run}/bronze",
+          f"{run}/_checkpoint").awaitTermination()
+    return spark.read.schema(BRONZE_TRADES).parquet(f"{run}/bronze")
+
+
+def silver_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming silver: first arrival of each trade id wins under a 5-minute watermark."""
+    from .streaming.dedup import start_silver_stream
+    run = new_run_dir(spark, "silver_stream")
+    start_silver_stream(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/silver",
+                        f"{run}/_checkpoint").awaitTermination()
+    return spark.read.schema(_latest_schema()).parquet(f"{run}/silver")
+
+
+def stream_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming 1-minute candles, each emitted once its window has closed."""
+    from .streaming.candles import start_candle_stream
+    run = new_run_dir(spark, "stream_candles")
+    start_candle_stream(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/candles",
+                        f"{run}/_checkpoint").awaitTermination()
+    return spark.read.schema(CANDLES).parquet(f"{run}/candles")
+
+
+def ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute ingest heartbeat from bronze read as a stream."""
+    from .streaming.health import read_heartbeat, start_ingest_health
+    run = new_run_dir(spark, "ingest_health")
+    start_ingest_health(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/parts",
+                        f"{run}/_checkpoint").awaitTermination()
+    return read_heartbeat(spark, f"{run}/parts")

@@ -20,22 +20,14 @@ def _window_start_from_ms(ms: Column, seconds: int) -> Column:
     return F.timestamp_millis(ms - F.pmod(ms, step))
 
 
-def build_candles(trades: DataFrame, seconds: int = 60) -> DataFrame:
-    """Tumbling, epoch-aligned, half-open windows per symbol over silver trades.
-
-    Empty windows give no row and a NULL symbol forms its own group. Open and close
-    follow :func:`trade_order`; buy and sell volume are 0 (not NULL) when a side is
-    absent; a NULL block flag counts as not a block trade. Grouping on (window, symbol)
-    with partial aggregation keeps a hot symbol from landing in one task.
-    """
+def candle_aggregates() -> list[Column]:
+    """The aggregate columns of a candle over the trades of one window and symbol."""
     order = trade_order()
-    start = _window_start_from_ms(F.col("trade_time_ms"), seconds)
-    grouped = trades.groupBy(start.alias("window_start"), F.col("symbol"))
     volume = F.sum("quantity")
     buy = F.sum(F.when(F.col("side") == "BUY", F.col("quantity")).otherwise(F.lit(0.0)))
     sell = F.sum(F.when(F.col("side") == "SELL", F.col("quantity")).otherwise(F.lit(0.0)))
     notional = F.sum("notional_usd")
-    out = grouped.agg(
+    return [
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -48,11 +40,31 @@ def build_candles(trades: DataFrame, seconds: int = 60) -> DataFrame:
         sell.alias("sell_volume"),
         div(buy - sell, volume).alias("taker_imbalance"),
         F.count_if(F.col("is_block_trade")).alias("block_trade_count"),
-    )
+    ]
+
+
+def build_candles(trades: DataFrame, seconds: int = 60) -> DataFrame:
+    """Tumbling, epoch-aligned, half-open windows per symbol over silver trades.
+
+    Empty windows give no row and a NULL symbol forms its own group. Open and close
+    follow :func:`trade_order`; buy and sell volume are 0 (not NULL) when a side is
+    absent; a NULL block flag counts as not a block trade. Grouping on (window, symbol)
+    with partial aggregation keeps a hot symbol from landing in one task.
+    """
+    start = _window_start_from_ms(F.col("trade_time_ms"), seconds)
+    out = trades.groupBy(start.alias("window_start"), F.col("symbol")).agg(*candle_aggregates())
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(seconds * MICROS_PER_SECOND))
     return out.withColumn("window_end", end).select(*CANDLE_COLUMNS)
 
 
+def build_candles_on_window(trades: DataFrame, every: str = "1 minute") -> DataFrame:
+    """:func:`build_candles` grouped on ``window(trade_ts)``, the form a streaming
+    aggregation with an event-time watermark needs."""
+    out = trades.groupBy(F.window("trade_ts", every).alias("w"), F.col("symbol")).agg(*candle_aggregates())
+    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      *[c for c in CANDLE_COLUMNS if c not in ("window_start", "window_end")])
+
+
 def rollup_candles(candles: DataFrame, seconds: int) -> DataFrame:
     """Coarser candles from finer ones; equal to building them from the trades directly.
 
