@@ -24,7 +24,7 @@ from .plans.silver import quality_report, realtime_trades as _realtime, strict_s
 from .plans.warehouse import TradeWarehouse
 from .schemas import CANDLES, FORECAST_COLUMNS, SILVER_COLUMNS, TYPED_COLUMNS
 from .session import new_run_dir
-from .sources.storage import read_stored, read_time_range, write_time_ordered
+from .sources.storage import read_landed, read_stored, read_time_range, write_time_ordered
 
 INSTRUMENT_ATTRIBUTES = ["status", "tick_size", "lot_size", "min_notional", "base_coin", "quote_coin"]
 
@@ -421,7 +421,7 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_feed")
     start(spark, _wh(spark, tables_dir).path("feed_frames"), f"{run}/bronze", f"{run}/rejects",
           f"{run}/_checkpoint").awaitTermination()
-    return spark.read.schema(BRONZE_TRADES).parquet(f"{run}/bronze").select(*BRONZE_TRADES.fieldNames())
+    return read_landed(spark, f"{run}/bronze", BRONZE_TRADES)
 
 
 def ingest_alt_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

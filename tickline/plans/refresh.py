@@ -7,8 +7,9 @@ and the candle table partitioned by candle date. A refresh reads bronze as a str
 one. Each micro-batch is merged:
 
 1. the batch is typed and reduced to one version per trade id;
-2. the stored versions of the same ids are fetched (a semi-join that reads only the id
-   column of the store) and the winner of each id is chosen among old and new;
+2. the stored versions of the same ids are fetched — a semi-join over the store's id and
+   date columns finds the dates that hold them, then whole rows are read from those dates
+   only — and the winner of each id is chosen among old and new;
 3. winners that differ from what is stored are the changes; the dates they touch are
    the new and the old date of every changed trade;
 4. only those date partitions of the silver store and of the candle table are
@@ -95,9 +96,7 @@ class TradeStore:
         incoming = latest_versions(bronze_rows).withColumn("silver_processed_at", F.current_timestamp())
         has_table = path_exists(spark, self.latest_path)
         if has_table:
-            stored = self.latest()
-            ids = incoming.select("trade_id").distinct()
-            prior = stored.join(ids, _same_id(stored, ids), "left_semi")
+            prior = self._stored_versions(incoming.select("trade_id").distinct())
             winners = dedup_latest(prior.drop("date").unionByName(incoming))
             changed = winners.join(prior, [winners[c].eqNullSafe(prior[c]) for c in TYPED_COLUMNS], "left_anti")
         else:
@@ -127,6 +126,22 @@ class TradeStore:
         self._clear_missing(self.candles_path, candles, dates, with_date_partition(CANDLES))
         return dates
 
+    def _stored_versions(self, ids: DataFrame) -> DataFrame:
+        """Stored rows of the given trade ids.
+
+        The ids are matched against the store's ``trade_id`` and ``date`` columns only (a
+        column-pruned scan); whole rows are then read from just the dates that hold a
+        match, which the partition filter prunes to.
+        """
+        stored = self.latest()
+        keys = stored.select("trade_id", "date")
+        dates = sorted(r["date"] for r in keys.join(ids, _same_id(keys, ids), "left_semi")
+                       .select("date").distinct().collect())
+        if not dates:
+            return self.spark.createDataFrame([], with_date_partition(SILVER_TRADES))
+        rows = stored.filter(_in_dates(dates))
+        return rows.join(ids, _same_id(rows, ids), "left_semi").checkpoint()
+
     def _record_metrics(self, changed: DataFrame, batch_id: int) -> None:
         """Counts over the new or changed latest versions of this increment: rows, rule
         violations (dropped rows per rule) and kept rows whose event time is after their

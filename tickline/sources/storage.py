@@ -105,6 +105,12 @@ def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "ove
         .parquet(path))
 
 
+def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a landed table with exactly the columns of ``schema`` (streamed tables are
+    written one folder per micro-batch; that folder level is not a column)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by :func:`write_time_ordered` (with its ``date`` column)."""
     return spark.read.schema(with_date_partition(schema)).parquet(path)
