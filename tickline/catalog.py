@@ -20,9 +20,9 @@ from .plans import forecast_view as FV
 from .plans import monitoring as M
 from .plans import timeline as TL
 from .plans.lookback import DEFAULT_AS_OF
-from .plans.silver import quality_report, realtime_trades as _realtime, strict_silver
+from .plans.silver import quality_report, realtime_trades as _realtime, silver_from_latest, strict_silver
 from .plans.warehouse import TradeWarehouse
-from .schemas import CANDLES, FORECAST_COLUMNS, SILVER_COLUMNS, TYPED_COLUMNS
+from .schemas import CANDLES, FORECAST_COLUMNS, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS
 from .session import new_run_dir
 from .sources.storage import read_landed, read_stored, read_time_range, write_time_ordered
 
@@ -67,25 +67,11 @@ def strict_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trades_time_range(spark: SparkSession, tables_dir: str, start: str = "2025-03-20 00:00:00",
                       end: str = "2025-03-21 00:00:00") -> DataFrame:
     """Silver trades with ``start <= trade_ts < end``, read from the date-partitioned store."""
-    wh = _wh(spark, tables_dir)
-    wh.latest_trades()
-    from .plans.silver import silver_from_latest
-    latest_dir = _latest_dir(wh)
-    rows = read_time_range(spark, latest_dir, _latest_schema(), start, end, "trade_ts")
+    rows = read_time_range(spark, _wh(spark, tables_dir).latest_trades_path(), SILVER_TRADES, start, end,
+                           "trade_ts")
     return silver_from_latest(rows).select(*TYPED_COLUMNS)
 
 
-def _latest_schema():
-    from .schemas import SILVER_TRADES
-    return SILVER_TRADES
-
-
-def _latest_dir(wh: TradeWarehouse) -> str:
-    from .sources.storage import listing_fingerprint, read_text
-    fp = listing_fingerprint(wh.spark, wh.path("bronze_trades"))
-    return read_text(wh.spark, f"{wh.root}/latest_trades/{fp}.ready").strip()
-
-
 def materialize_rollup_15m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store 15-minute candles rolled up from the 1-minute table and read them back."""
     out = new_run_dir(spark, "candles_15m")
@@ -440,7 +426,7 @@ def silver_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "silver_stream")
     start_silver_stream(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/silver",
                         f"{run}/_checkpoint").awaitTermination()
-    return spark.read.schema(_latest_schema()).parquet(f"{run}/silver")
+    return spark.read.schema(SILVER_TRADES).parquet(f"{run}/silver")
 
 
 def stream_candles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import epoch_ms_to_ts
-from ..schemas import TYPED_COLUMNS
 
 
 def type_trades(bronze: DataFrame) -> DataFrame:
@@ -64,6 +63,3 @@ def dedup_latest(typed: DataFrame, key: str = "trade_id") -> DataFrame:
     return out.select(F.col(key), *[F.col(f"_v.{c}").alias(c) for c in values]).select(
         *[c for c in typed.columns])
 
-
-def typed_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TYPED_COLUMNS)

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.arith import change_pct, div, pct
+from ..functions.arith import change_pct, pct
 from ..functions.timebuckets import (MARKET_SESSIONS, market_session, utc_hour, utc_weekday,
                                      weekday_name)
 from ..operators.trailing import trailing_window_join
 from .intraday import (BUCKETS, block_trades, buy_volume, close, high, intraday_view, low,
-                       open_, sell_volume, time_bucket, trades, volume_base, volume_quote)
+                       open_, sell_volume, trades, volume_base, volume_quote)
 from .metric_view import filtered
 from .lookback import DEFAULT_AS_OF, dates_between, since_bucket, since_days
 
@@ -353,22 +353,14 @@ def intraday_shape_measures(candles: DataFrame) -> DataFrame:
                     "price_efficiency", "candle_type", "vwap_distance_pct"], ["symbol", "ts_4h"])
 
 
-def hourly_close_and_volume(candles: DataFrame) -> DataFrame:
-    v = intraday_view(candles)
-    return v.query(["close", "volume_quote"], ["symbol", "ts_1h"])
-
-
 def hourly_with_instrument(candles: DataFrame, instruments: DataFrame) -> DataFrame:
     """Hourly close and quote volume joined to each instrument's current reference data.
 
     The instrument side is one row per listed symbol; adaptive execution broadcasts it
     when its measured size is under the broadcast threshold and shuffles otherwise.
     """
-    left = hourly_close_and_volume(candles)
+    left = intraday_view(candles).query(["close", "volume_quote"], ["symbol", "ts_1h"])
     right = instruments.select("symbol", "status", "tick_size", "lot_size")
     return left.join(right, "symbol", "inner").select(
         "symbol", "ts_1h", "close", "volume_quote", "status", "tick_size", "lot_size")
 
-
-def candles_at(candles: DataFrame, seconds: int) -> Column:
-    return time_bucket("window_start", seconds)

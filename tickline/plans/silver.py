@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import DROP, FAIL, apply_expectations, expectation_report, trade_rules
 from ..operators.trades import dedup_latest, type_trades
-from ..schemas import SILVER_COLUMNS, TYPED_COLUMNS
+from ..schemas import SILVER_COLUMNS
 
 
 def latest_versions(bronze: DataFrame) -> DataFrame:
@@ -57,6 +57,3 @@ def strict_silver(bronze: DataFrame, processed_at: Column | None = None) -> Data
     """Silver in fail mode: any rule violation aborts the job instead of dropping rows."""
     return build_silver(bronze, processed_at, action=FAIL)
 
-
-def typed_silver_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TYPED_COLUMNS)

@@ -56,8 +56,13 @@ class TradeWarehouse:
         return self.read("price_forecasts")
 
     # ---- derived tables ---------------------------------------------------------------
-    def _materialize(self, name: str, source: str, build: Callable[[], DataFrame],
-                     time_col: str, schema) -> DataFrame:
+    def _materialize(self, name: str, source: str, build: Callable[[], DataFrame], time_col: str) -> str:
+        """Folder of derived table ``name`` for the current snapshot of ``source``.
+
+        Built on first use: written to a fresh folder, then published by a small pointer
+        file, so concurrent builders never write into each other's folder and readers
+        only ever see complete tables.
+        """
         fingerprint = listing_fingerprint(self.spark, self.path(source))
         pointer = f"{self.root}/{name}/{fingerprint}.ready"
         data_dir = read_text(self.spark, pointer)
@@ -65,20 +70,27 @@ class TradeWarehouse:
             data_dir = f"{self.root}/{name}/{fingerprint}-{uuid.uuid4().hex[:12]}"
             write_time_ordered(build(), data_dir, time_col)
             write_text(self.spark, pointer, data_dir)
-        return read_stored(self.spark, data_dir.strip(), schema)
+        return data_dir.strip()
 
-    def latest_trades(self) -> DataFrame:
-        """Latest version of every trade id (invalid winners included), stored by date."""
+    def latest_trades_path(self) -> str:
+        """Folder of the latest version of every trade id (invalid winners included)."""
         def build() -> DataFrame:
             return latest_versions(self.bronze()).withColumn("silver_processed_at", F.current_timestamp())
-        return self._materialize("latest_trades", "bronze_trades", build, "trade_ts", _LATEST_SCHEMA)
+        return self._materialize("latest_trades", "bronze_trades", build, "trade_ts")
+
+    def latest_trades(self) -> DataFrame:
+        """Latest version of every trade id, stored by trade date in time order."""
+        return read_stored(self.spark, self.latest_trades_path(), _LATEST_SCHEMA)
 
     def silver(self) -> DataFrame:
         """Valid latest versions, with the ``date`` partition column."""
         return silver_from_latest(self.latest_trades())
 
-    def candles(self) -> DataFrame:
-        """1-minute candles of the silver trades, with the ``date`` partition column."""
+    def candles_path(self) -> str:
         def build() -> DataFrame:
             return build_candles(self.silver())
-        return self._materialize("candles_1m", "bronze_trades", build, "window_start", schemas.CANDLES)
+        return self._materialize("candles_1m", "bronze_trades", build, "window_start")
+
+    def candles(self) -> DataFrame:
+        """1-minute candles of the silver trades, with the ``date`` partition column."""
+        return read_stored(self.spark, self.candles_path(), schemas.CANDLES)
