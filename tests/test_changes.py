@@ -108,3 +108,29 @@ def test_matches_brute_force_on_landed_changes(spark, data_root, dataset):
     assert got_latest == want_latest
     assert got_hist == want_hist
     assert catalog.instrument_history(spark, tables).count() == len(want_hist)
+
+
+def test_store_merge_is_idempotent_and_incremental(spark, data_root, tmp_path):
+    from tickline.plans.instruments import InstrumentStore, instrument_history, instrument_latest
+    tables = os.path.join(data_root, "odd")
+    ch = spark.read.schema(schemas.INSTRUMENT_CHANGES).parquet(os.path.join(tables, "instrument_changes.parquet"))
+    first, second = ch.randomSplit([1.0, 1.0], seed=5)
+    store = InstrumentStore(spark, str(tmp_path / "instruments"), buckets=8)
+    store.apply(first)
+    store.apply(second)
+    store.apply(second)
+    got_latest = sorted(map(tuple, store.latest().collect()), key=_row_key)
+    want_latest = sorted(map(tuple, instrument_latest(ch).select(*store.latest().columns).collect()), key=_row_key)
+    assert got_latest == want_latest
+    got_hist = sorted(map(tuple, store.history().collect()), key=_row_key)
+    want_hist = sorted(map(tuple, instrument_history(ch).select(*store.history().columns).collect()), key=_row_key)
+    assert got_hist == want_hist
+
+
+def test_store_empties_a_bucket_whose_symbols_were_all_deleted(spark, tmp_path):
+    from tickline.plans.instruments import InstrumentStore
+    store = InstrumentStore(spark, str(tmp_path / "instruments"), buckets=1)
+    store.apply(_changes(spark, [("X", d(1), "UPSERT", "Trading", 0.1, 1.0, 1.0, "X", "USDT", d(1))]))
+    assert store.latest().count() == 1
+    store.apply(_changes(spark, [("X", d(2), "DELETE", None, None, None, None, None, None, d(2))]))
+    assert store.latest().count() == 0 and store.history().count() == 1

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators.changes import latest_state, version_history
 from .operators.forecast import forecast_close
 from .operators.candles import rollup_candles
 from .plans import analyses as A
@@ -350,18 +349,23 @@ def _instrument_changes(spark, tables_dir) -> DataFrame:
     return _wh(spark, tables_dir).read("instrument_changes")
 
 
+def _instrument_store(spark, tables_dir):
+    from .plans.instruments import InstrumentStore
+    store = InstrumentStore(spark, new_run_dir(spark, "instruments"))
+    store.apply(_instrument_changes(spark, tables_dir))
+    return store
+
+
 def instrument_latest(spark, tables_dir):
-    """Current reference data per instrument: latest change applied, deletes removed."""
-    ch = _instrument_changes(spark, tables_dir)
-    return latest_state(ch, ["symbol"], "changed_at", "landed_at", F.col("op") == F.lit("DELETE"),
-                        INSTRUMENT_ATTRIBUTES)
+    """Current reference data per instrument, upserted by symbol from the change feed."""
+    return _instrument_store(spark, tables_dir).latest().select(
+        "symbol", *INSTRUMENT_ATTRIBUTES, "changed_at")
 
 
 def instrument_history(spark, tables_dir):
-    """Versioned instrument history tracking status and tick size."""
-    ch = _instrument_changes(spark, tables_dir)
-    return version_history(ch, ["symbol"], "changed_at", "landed_at", F.col("op") == F.lit("DELETE"),
-                           INSTRUMENT_ATTRIBUTES, ["status", "tick_size"])
+    """Versioned instrument history tracking status and tick size, merged by symbol."""
+    return _instrument_store(spark, tables_dir).history().select(
+        "symbol", *INSTRUMENT_ATTRIBUTES, "valid_from", "valid_to")
 
 
 # ---- incremental refresh ----------------------------------------------------------------

@@ -31,7 +31,7 @@ from ..operators.candles import build_candles
 from ..operators.quality import trade_rules, violation_metrics
 from ..operators.trades import dedup_latest
 from ..schemas import CANDLES, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS, with_date_partition
-from ..sources.storage import _fs, path_exists, read_stored, write_time_ordered
+from ..sources.storage import _fs, empty_partitions, path_exists, read_stored, write_time_ordered
 from ..streaming.sources import read_stream, write_batch
 from ..schemas import BRONZE_TRADES
 from .silver import latest_versions, silver_from_latest
@@ -158,16 +158,9 @@ class TradeStore:
         write_batch(m, self.metrics_path, batch_id)
 
     def _clear_missing(self, path: str, written: DataFrame, dates: list, schema: T.StructType) -> None:
-        """Empty the touched date partitions that have no rows any more.
-
-        Dynamic partition overwrite only replaces the partitions present in the output;
-        a touched date whose rows all disappeared is overwritten with an empty result.
-        """
+        """Empty the touched date partitions that have no rows any more."""
         present = {r["date"] for r in written.select("date").distinct().collect()}
-        empty = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "date"]))
-        for d in dates:
-            if d not in present:
-                empty.write.mode("overwrite").parquet(f"{path}/date={d.isoformat()}")
+        empty_partitions(self.spark, path, "date", [d for d in dates if d not in present], schema)
 
 
 def run_exclusive(spark: SparkSession, lock_path: str, job) -> object:

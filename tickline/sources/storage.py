@@ -105,6 +105,18 @@ def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "ove
         .parquet(path))
 
 
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, values, schema: T.StructType) -> None:
+    """Overwrite the given partitions of ``path`` with no rows.
+
+    Dynamic partition overwrite replaces only the partitions present in the output; a
+    rewritten partition whose rows all went away is emptied this way instead.
+    """
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_col]))
+    for v in values:
+        text = v.isoformat() if hasattr(v, "isoformat") else str(v)
+        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={text}")
+
+
 def read_landed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a landed table with exactly the columns of ``schema`` (streamed tables are
     written one folder per micro-batch; that folder level is not a column)."""
