@@ -102,7 +102,10 @@ class TradeStore:
         else:
             prior = None
             changed = incoming
-        changed = changed.withColumn("date", utc_date("trade_ts")).checkpoint()
+        changed = changed.withColumn("date", utc_date("trade_ts"))
+        # The changes feed the overwrite of the store they were computed from, so their
+        # lineage is cut; on the first load nothing is overwritten and a cache suffices.
+        changed = changed.checkpoint() if has_table else changed.persist()
         self._record_metrics(changed, batch_id)
         dates = {r["date"] for r in changed.select("date").distinct().collect()}
         if prior is not None:
@@ -111,6 +114,7 @@ class TradeStore:
             dates |= {r["date"] for r in old.collect()}
         dates = sorted(d for d in dates if d is not None)
         if not dates:
+            changed.unpersist()
             return []
         if has_table:
             keep = self.latest().filter(_in_dates(dates))
@@ -121,9 +125,11 @@ class TradeStore:
         write_time_ordered(part, self.latest_path, "trade_ts")
         self._clear_missing(self.latest_path, part, dates, with_date_partition(SILVER_TRADES))
         silver = silver_from_latest(self.latest().filter(_in_dates(dates)))
-        candles = build_candles(silver.drop("date")).withColumn("date", utc_date("window_start")).checkpoint()
+        candles = build_candles(silver.drop("date")).withColumn("date", utc_date("window_start")).persist()
         write_time_ordered(candles, self.candles_path, "window_start")
         self._clear_missing(self.candles_path, candles, dates, with_date_partition(CANDLES))
+        candles.unpersist()
+        changed.unpersist()
         return dates
 
     def _stored_versions(self, ids: DataFrame) -> DataFrame:

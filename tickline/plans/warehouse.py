@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators.candles import build_candles
 from ..session import apply_session_conf, checkpoint_root
-from ..sources.storage import (listing_fingerprint, read_stored, read_text, write_text,
-                               write_time_ordered)
+from ..sources.storage import files_for, listing, read_stored, read_text, write_text, write_time_ordered
 from .silver import latest_versions, silver_from_latest
 
 LANDED_SCHEMAS = {
@@ -32,6 +31,10 @@ LANDED_SCHEMAS = {
 
 _LATEST_SCHEMA = schemas.SILVER_TRADES
 
+#: Expected candle-table bytes per bronze byte; a candle holds tens to thousands of
+#: trades, so a twentieth is a generous upper bound used only to size output files.
+CANDLE_SIZE_RATIO = 0.05
+
 
 class TradeWarehouse:
     """Access to the landed tables under ``tables_dir`` and to the derived tables."""
@@ -56,19 +59,22 @@ class TradeWarehouse:
         return self.read("price_forecasts")
 
     # ---- derived tables ---------------------------------------------------------------
-    def _materialize(self, name: str, source: str, build: Callable[[], DataFrame], time_col: str) -> str:
+    def _materialize(self, name: str, source: str, build: Callable[[], DataFrame], time_col: str,
+                     size_ratio: float = 1.0) -> str:
         """Folder of derived table ``name`` for the current snapshot of ``source``.
 
         Built on first use: written to a fresh folder, then published by a small pointer
         file, so concurrent builders never write into each other's folder and readers
-        only ever see complete tables.
+        only ever see complete tables. The file count follows the source's size times
+        ``size_ratio`` (the derived table's expected relative size).
         """
-        fingerprint = listing_fingerprint(self.spark, self.path(source))
+        fingerprint, source_bytes = listing(self.spark, self.path(source))
         pointer = f"{self.root}/{name}/{fingerprint}.ready"
         data_dir = read_text(self.spark, pointer)
         if not data_dir:
             data_dir = f"{self.root}/{name}/{fingerprint}-{uuid.uuid4().hex[:12]}"
-            write_time_ordered(build(), data_dir, time_col)
+            files = files_for(self.spark, int(source_bytes * size_ratio))
+            write_time_ordered(build(), data_dir, time_col, files=files)
             write_text(self.spark, pointer, data_dir)
         return data_dir.strip()
 
@@ -89,7 +95,8 @@ class TradeWarehouse:
     def candles_path(self) -> str:
         def build() -> DataFrame:
             return build_candles(self.silver())
-        return self._materialize("candles_1m", "bronze_trades", build, "window_start")
+        return self._materialize("candles_1m", "bronze_trades", build, "window_start",
+                                 size_ratio=CANDLE_SIZE_RATIO)
 
     def candles(self) -> DataFrame:
         """1-minute candles of the silver trades, with the ``date`` partition column."""

@@ -64,14 +64,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, p)
 
 
-def listing_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the file listing (names, sizes, modification times) under ``path``.
+def listing(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A digest of the file listing (names, sizes, modification times) under ``path``,
+    and the total size in bytes.
 
-    It changes when files are added, replaced or removed, and lets a derived table be
-    reused for as long as its input is unchanged. Only metadata is read.
+    The digest changes when files are added, replaced or removed, and lets a derived
+    table be reused for as long as its input is unchanged. Only metadata is read.
     """
     fs, p = _fs(spark, path)
     entries = []
+    total = 0
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
@@ -80,8 +82,16 @@ def listing_fingerprint(spark: SparkSession, path: str) -> str:
         if base.startswith((".", "_")):
             continue
         entries.append(f"{name}|{st.getLen()}|{st.getModificationTime()}")
+        total += int(st.getLen())
     digest = hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
-    return digest[:20]
+    return digest[:20], total
+
+
+def files_for(spark: SparkSession, input_bytes: int, bytes_per_file: int = 256 << 20) -> int:
+    """Output file count for a table expected to hold about ``input_bytes``: at least the
+    session's shuffle partitions, and enough that no file exceeds ``bytes_per_file``."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(base, -(-input_bytes // bytes_per_file))
 
 
 def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "overwrite",
