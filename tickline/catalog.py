@@ -25,6 +25,9 @@ from .schemas import CANDLES, FORECAST_COLUMNS, SILVER_COLUMNS, SILVER_TRADES, T
 from .session import new_run_dir
 from .sources.storage import read_landed, read_stored, read_time_range, write_time_ordered
 
+#: Run time of the landed forecast, the origin its lead times are measured from.
+FORECAST_ORIGIN = "2025-03-30 00:00:00"
+
 INSTRUMENT_ATTRIBUTES = ["status", "tick_size", "lot_size", "min_notional", "base_coin", "quote_coin"]
 
 
@@ -91,168 +94,209 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 # ---- analyses over the candles ------------------------------------------------------------
 
 def candlestick_4h(spark, tables_dir):
+    """Four-hour OHLC candlesticks per symbol over the last 7 calendar days."""
     return A.candlestick(_candles(spark, tables_dir))
 
 
 def price_vs_vwap(spark, tables_dir):
+    """Hourly close, vwap and the close's percentage distance from vwap, last 3 days."""
     return A.price_vs_vwap(_candles(spark, tables_dir))
 
 
 def period_returns(spark, tables_dir):
+    """Four-hour return (last close against first open) per symbol, last 7 days."""
     return A.period_returns(_candles(spark, tables_dir))
 
 
 def volume_breakdown(spark, tables_dir):
+    """Hourly buy, sell and total base volume per symbol for the last day."""
     return A.volume_breakdown(_candles(spark, tables_dir))
 
 
 def quote_volume(spark, tables_dir):
+    """Hourly quote-currency volume per symbol, last 7 days."""
     return A.quote_volume(_candles(spark, tables_dir))
 
 
 def block_trade_activity(spark, tables_dir):
+    """Hours that had block trades, with their count, quote volume and close, last 7 days."""
     return A.block_trade_activity(_candles(spark, tables_dir))
 
 
 def trade_size(spark, tables_dir):
+    """Hourly average trade size (base units) and trade count, last 7 days."""
     return A.trade_size(_candles(spark, tables_dir))
 
 
 def trade_frequency(spark, tables_dir):
+    """Hourly trades per minute and trade count, last 3 days."""
     return A.trade_frequency(_candles(spark, tables_dir))
 
 
 def imbalance_series(spark, tables_dir):
+    """Taker imbalance per 15 minutes for the last day."""
     return A.imbalance_series(_candles(spark, tables_dir))
 
 
 def cumulative_delta(spark, tables_dir):
+    """Hourly buy-minus-sell volume and its running sum per symbol, last 7 days."""
     return A.cumulative_delta(_candles(spark, tables_dir))
 
 
 def session_sentiment(spark, tables_dir):
+    """Imbalance, quote volume and block trades per market session, largest volume first, last 7 days."""
     return A.session_sentiment(_candles(spark, tables_dir))
 
 
 def whale_watch(spark, tables_dir):
+    """Hours with block trades, with quote volume, close and imbalance, last 7 days."""
     return A.whale_watch(_candles(spark, tables_dir))
 
 
 def range_series(spark, tables_dir):
+    """Relative and absolute price range per 4 hours, last 7 days."""
     return A.range_series(_candles(spark, tables_dir))
 
 
 def price_bands(spark, tables_dir):
+    """Hourly high, low and vwap, last 3 days."""
     return A.price_bands(_candles(spark, tables_dir))
 
 
 def session_volatility(spark, tables_dir):
+    """Daily-session range: mean, greatest and least per market session, and total quote volume, last 30 days."""
     return A.session_volatility(_candles(spark, tables_dir))
 
 
 def volume_vs_volatility(spark, tables_dir):
+    """Hourly (quote volume, relative range) pairs for a scatter plot, last 30 days."""
     return A.volume_vs_volatility(_candles(spark, tables_dir))
 
 
 def hour_weekday_heatmap(spark, tables_dir):
+    """Total quote volume and mean hourly range per hour of day and weekday, last 30 days."""
     return A.hour_weekday_heatmap(_candles(spark, tables_dir))
 
 
 def session_performance(spark, tables_dir):
+    """Mean daily-session return, total quote volume and number of periods per session, last 30 days."""
     return A.session_performance(_candles(spark, tables_dir))
 
 
 def intraday_seasonality(spark, tables_dir):
+    """Mean hourly quote volume, range and trade count per hour of day, last 30 days."""
     return A.intraday_seasonality(_candles(spark, tables_dir))
 
 
 def weekday_trend(spark, tables_dir):
+    """Mean daily return and total quote volume per weekday, last 90 days."""
     return A.weekday_trend(_candles(spark, tables_dir))
 
 
 def kpis_24h(spark, tables_dir):
+    """The dashboard KPI row: last price, 24-hour return, quote volume, buy and sell pressure, trades."""
     return A.kpis_24h(_candles(spark, tables_dir))
 
 
 def buy_sell_flow(spark, tables_dir):
+    """Buy, sell and net flow per 15 minutes over the last 24 hours."""
     return A.buy_sell_flow(_candles(spark, tables_dir))
 
 
 def flow_date_range(spark, tables_dir, start: str = "2025-03-10", end: str = "2025-03-12"):
+    """Buy, sell and net flow per 15 minutes over a chosen range of UTC dates."""
     return A.buy_sell_flow(_candles(spark, tables_dir), start=start, end=end)
 
 
 def rolling_summary(spark, tables_dir):
+    """Per trailing window of 5-minute bars: lowest open, highest close, change, volume, outcome."""
     wh = _wh(spark, tables_dir)
     return A.rolling_summary(wh.candles(), wh.read("trailing_windows"))
 
 
 def rolling_summary_first_last(spark, tables_dir):
+    """Per trailing window of 5-minute bars: first open, last close, true change, volume, outcome."""
     wh = _wh(spark, tables_dir)
     return A.rolling_summary(wh.candles(), wh.read("trailing_windows"), endpoints="first_last")
 
 
 def window_summary(spark, tables_dir):
+    """The trailing hour's true open and close, return, base volume and candle type."""
     return A.window_summary(_candles(spark, tables_dir))
 
 
 def kpi_current_price(spark, tables_dir):
+    """Close of the latest 15-minute bucket within the last hour."""
     return A.kpi_current_price(_candles(spark, tables_dir))
 
 
 def kpi_change_24h(spark, tables_dir):
+    """Change from the first 15-minute open to the last 15-minute close of the last 24 hours."""
     return A.kpi_change_24h(_candles(spark, tables_dir))
 
 
 def kpi_volume_24h(spark, tables_dir):
+    """Quote volume over the last 24 hours."""
     return A.kpi_volume_24h(_candles(spark, tables_dir))
 
 
 def kpi_sentiment(spark, tables_dir):
+    """Taker imbalance over the last hour."""
     return A.kpi_sentiment(_candles(spark, tables_dir))
 
 
 def kpi_trades_24h(spark, tables_dir):
+    """Number of valid trades over the last 24 hours."""
     return A.kpi_trades_24h(_candles(spark, tables_dir))
 
 
 def kpi_volatility_24h(spark, tables_dir):
+    """Mean 15-minute relative range over the last 24 hours, and the number of buckets."""
     return A.kpi_volatility_24h(_candles(spark, tables_dir))
 
 
 def kpi_blocks_24h(spark, tables_dir):
+    """Number of block trades over the last 24 hours."""
     return A.kpi_blocks_24h(_candles(spark, tables_dir))
 
 
 def ohlcv_multi_grain(spark, tables_dir):
+    """OHLCV bars at 5, 10, 15, 20, 30, 60 and 240 minutes in one pass over the candles."""
     return A.ohlcv_multi_grain(_candles(spark, tables_dir))
 
 
 def session_drilldown(spark, tables_dir):
+    """Quote volume, trades and imbalance per hour, per market session and in total, last 7 days."""
     return A.session_drilldown(_candles(spark, tables_dir))
 
 
 def session_filtered_volume(spark, tables_dir):
+    """Daily quote volume, whole and per market session (filtered measures)."""
     return A.session_filtered_volume(_candles(spark, tables_dir))
 
 
 def close_percentiles(spark, tables_dir):
+    """Daily 10th, 50th and 90th percentile of the 1-minute close."""
     return A.close_percentiles(_candles(spark, tables_dir))
 
 
 def intraday_price_measures(spark, tables_dir):
+    """Hourly price measures of the intraday view: OHLC, mid, vwap, range, return, dispersion."""
     return A.intraday_price_measures(_candles(spark, tables_dir))
 
 
 def intraday_flow_measures(spark, tables_dir):
+    """Hourly volume, order-flow and activity measures of the intraday view."""
     return A.intraday_flow_measures(_candles(spark, tables_dir))
 
 
 def intraday_shape_measures(spark, tables_dir):
+    """Four-hour candle shape: body, wicks, type, efficiency and distance from vwap."""
     return A.intraday_shape_measures(_candles(spark, tables_dir))
 
 
 def hourly_with_instrument(spark, tables_dir):
+    """Hourly close and quote volume joined to each instrument's current reference data."""
     wh = _wh(spark, tables_dir)
     return A.hourly_with_instrument(wh.candles(), instrument_latest(spark, tables_dir))
 
@@ -260,49 +304,71 @@ def hourly_with_instrument(spark, tables_dir):
 # ---- forecasts and the timeline ---------------------------------------------------------
 
 def forecast_level_measures(spark, tables_dir):
+    """Forecast levels and interval width per symbol and horizon bucket."""
     return FV.forecast_level_measures(_wh(spark, tables_dir).forecasts())
 
 
 def forecast_change_measures(spark, tables_dir):
+    """Forecast change, trend, spread, risk asymmetry and span per symbol."""
     return FV.forecast_change_measures(_wh(spark, tables_dir).forecasts())
 
 
 def forecast_cone(spark, tables_dir):
+    """Hourly mean forecast with its mean lower and upper bound."""
     return FV.forecast_cone(_wh(spark, tables_dir).forecasts())
 
 
 def forecast_spread(spark, tables_dir):
+    """Hourly absolute interval width and mean forecast."""
     return FV.forecast_spread(_wh(spark, tables_dir).forecasts())
 
 
 def forecast_direction(spark, tables_dir):
+    """Expected change from the first to the last forecast point, labelled Up, Down or Sideways."""
     return FV.forecast_direction(_wh(spark, tables_dir).forecasts())
 
 
 def uncertainty_by_horizon(spark, tables_dir):
+    """Mean and greatest relative interval width per horizon bucket, nearest first."""
     return FV.uncertainty_by_horizon(_wh(spark, tables_dir).forecasts())
 
 
 def kpi_forecast_1h(spark, tables_dir):
+    """Forecast price and relative uncertainty in the nearest horizon bucket."""
     return FV.kpi_forecast_1h(_wh(spark, tables_dir).forecasts())
 
 
+def timeline_15m(spark, tables_dir):
+    """Mean and last price per series and true 15-minute bucket over history followed by forecast."""
+    wh = _wh(spark, tables_dir)
+    return TL.timeline_15m(wh.candles(), wh.forecasts())
+
+
+def forecast_lead_measures(spark, tables_dir, origin: str = FORECAST_ORIGIN):
+    """Forecast level and uncertainty per lead time from the forecast's run."""
+    return FV.forecast_lead_measures(_wh(spark, tables_dir).forecasts(), origin)
+
+
 def timeline_price_measures(spark, tables_dir):
+    """Price measures per series and 4-hour bucket over history followed by forecast."""
     wh = _wh(spark, tables_dir)
     return TL.timeline_price_measures(wh.candles(), wh.forecasts())
 
 
 def timeline_band_measures(spark, tables_dir):
+    """Daily confidence-band measures per series over history followed by forecast."""
     wh = _wh(spark, tables_dir)
     return TL.timeline_band_measures(wh.candles(), wh.forecasts())
 
 
 def timeline_hourly(spark, tables_dir):
+    """Mean price and point count per series and hour over history followed by forecast."""
     wh = _wh(spark, tables_dir)
     return TL.timeline_hourly(wh.candles(), wh.forecasts())
 
 
 def price_history_and_forecast(spark, tables_dir):
+    """The dashboard line: 15-minute closes of the last 7 days, then every forecast point."""
     wh = _wh(spark, tables_dir)
     return TL.price_history_and_forecast(wh.candles(), wh.forecasts())
 
@@ -310,36 +376,44 @@ def price_history_and_forecast(spark, tables_dir):
 # ---- monitoring ------------------------------------------------------------------------------
 
 def stale_symbols(spark, tables_dir):
+    """Symbols whose last trade is more than five minutes before as_of."""
     return M.stale_symbols(_wh(spark, tables_dir).silver())
 
 
 def lag_alerts(spark, tables_dir):
+    """Symbol-hours of arrival time whose exact 95th-percentile ingest lag exceeds 5 seconds."""
     return M.lag_alerts(_wh(spark, tables_dir).silver())
 
 
 def lag_percentiles(spark, tables_dir):
+    """Approximate daily 50th, 95th and 99th percentile ingest lag per symbol."""
     return M.lag_percentiles(_wh(spark, tables_dir).silver())
 
 
 def forecast_accuracy(spark, tables_dir):
+    """Back-test of landed forecasts against realised closes: MAE, RMSE, MAPE, coverage."""
     wh = _wh(spark, tables_dir)
     return M.forecast_accuracy(wh.forecasts(), wh.candles())
 
 
 def interval_breaches(spark, tables_dir):
+    """Realised closes that fell outside the forecast's interval."""
     wh = _wh(spark, tables_dir)
     return M.interval_breaches(wh.forecasts(), wh.candles())
 
 
 def volume_spikes(spark, tables_dir):
+    """15-minute buckets with quote volume above twice the mean of the preceding two hours."""
     return M.volume_spikes(_candles(spark, tables_dir))
 
 
 def imbalance_alerts(spark, tables_dir):
+    """15-minute buckets with taker imbalance beyond plus or minus 50%."""
     return M.imbalance_alerts(_candles(spark, tables_dir))
 
 
 def block_trade_alerts(spark, tables_dir):
+    """Hours with more than three block trades."""
     return M.block_trade_alerts(_candles(spark, tables_dir))
 
 

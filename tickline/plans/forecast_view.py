@@ -154,6 +154,14 @@ def uncertainty_by_horizon(forecast: DataFrame) -> DataFrame:
     ).orderBy(F.col("symbol").asc_nulls_first(), "order_key")
 
 
+def forecast_lead_measures(forecast: DataFrame, origin: str) -> DataFrame:
+    """Forecast level and relative uncertainty per symbol and lead time from the run at
+    ``origin`` (0-1h, 1-4h, 4-12h, 12-24h ahead); unlike the horizon bucket, it does not
+    assume the forecast runs 24 hours."""
+    v = forecast_view(forecast, as_of=origin)
+    return v.query(["forecast_price", "interval_width_pct", "points"], ["symbol", "lead_bucket"])
+
+
 def kpi_forecast_1h(forecast: DataFrame) -> DataFrame:
     v = forecast_view(forecast)
     return v.query(["forecast_price", "interval_width_pct"], ["symbol"],

@@ -95,6 +95,12 @@ def timeline_hourly(candles: DataFrame, forecast: DataFrame, as_of: str = DEFAUL
     return v.query(["price", "points"], ["symbol", "series", "ts_1h"])
 
 
+def timeline_15m(candles: DataFrame, forecast: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Mean and last price per symbol, series and true 15-minute bucket of the timeline."""
+    v = timeline_view(candles, forecast, as_of)
+    return v.query(["price", "price_last", "points"], ["symbol", "series", "ts_15m"])
+
+
 def price_history_and_forecast(candles: DataFrame, forecast: DataFrame, as_of: str = DEFAULT_AS_OF,
                                days: int = 7, start: str | None = None,
                                end: str | None = None) -> DataFrame:
