@@ -39,3 +39,17 @@ def test_increment_equals_full_rebuild(spark, scratch):
     assert _sorted(store.candles().drop("date")) == _sorted(build_candles(build_silver(full)))
     metrics = {r["batch_id"]: r for r in store.metrics().collect()}
     assert metrics[1]["violations_valid_price"] == 1 and metrics[2]["changed_rows"] == 0
+
+
+def test_strict_refresh_aborts_and_leaves_the_store_unchanged(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    root = os.path.join(scratch, "strict")
+    store = TradeStore(spark, root, strict=True)
+    good = [trade("a", "2024-01-01 10:00:01", 1, 10, 1), trade("b", "2024-01-01 10:00:02", 2, 11, 1)]
+    store.merge(bronze(spark, good), 0)
+    before = _sorted(store.latest())
+    bad = [trade("a", "2024-01-01 10:00:09", 1, 10, 0)]   # a later revision with quantity 0
+    with pytest.raises(PySparkException, match="valid_quantity"):
+        store.merge(bronze(spark, bad), 1)
+    assert _sorted(store.latest()) == before

@@ -19,7 +19,7 @@ from .plans import forecast_view as FV
 from .plans import monitoring as M
 from .plans import timeline as TL
 from .plans.lookback import DEFAULT_AS_OF
-from .plans.silver import quality_report, realtime_trades as _realtime, silver_from_latest, strict_silver
+from .plans.silver import realtime_trades as _realtime, silver_from_latest
 from .plans.warehouse import TradeWarehouse
 from .schemas import CANDLES, FORECAST_COLUMNS, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS
 from .session import new_run_dir
@@ -57,13 +57,22 @@ def realtime_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expectation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pass and fail counts of each silver rule over the deduplicated trades."""
-    return quality_report(_wh(spark, tables_dir).bronze())
+    """Pass and fail counts of each silver rule over the deduplicated trades.
+
+    Read from the stored latest-version table, which keeps invalid winners, so the
+    report needs no second deduplication of bronze.
+    """
+    from .operators.quality import expectation_report as report, trade_rules
+    return report(_wh(spark, tables_dir).latest_trades(), trade_rules())
 
 
 def strict_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver in fail mode: the first violating row aborts the job, naming the rule."""
-    return strict_silver(_wh(spark, tables_dir).bronze())
+    """Silver built in fail mode: a rule violation aborts the refresh, naming the rule,
+    before anything is written."""
+    from .plans.refresh import TradeStore
+    store = TradeStore(spark, new_run_dir(spark, "strict_silver"), strict=True)
+    store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
+    return store.silver()
 
 
 def trades_time_range(spark: SparkSession, tables_dir: str, start: str = "2025-03-20 00:00:00",

@@ -34,7 +34,8 @@ from ..schemas import CANDLES, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS, wit
 from ..sources.storage import _fs, empty_partitions, path_exists, read_stored, write_time_ordered
 from ..streaming.sources import read_stream, write_batch
 from ..schemas import BRONZE_TRADES
-from .silver import latest_versions, silver_from_latest
+from ..operators.quality import FAIL
+from .silver import latest_versions, silver_from_latest, validate
 
 
 def _same_id(left: DataFrame, right: DataFrame) -> Column:
@@ -47,9 +48,15 @@ def _in_dates(dates: list) -> Column:
 
 @dataclass
 class TradeStore:
-    """The stored silver (latest versions) and candle tables under ``root``."""
+    """The stored silver (latest versions) and candle tables under ``root``.
+
+    With ``strict=True`` the silver rules act in fail mode: a changed trade whose latest
+    version violates a rule aborts the refresh before anything is written, naming the
+    rule, and the store stays as it was.
+    """
     spark: SparkSession
     root: str
+    strict: bool = False
 
     @property
     def latest_path(self) -> str:
@@ -106,6 +113,8 @@ class TradeStore:
         # The changes feed the overwrite of the store they were computed from, so their
         # lineage is cut; on the first load nothing is overwritten and a cache suffices.
         changed = changed.checkpoint() if has_table else changed.persist()
+        if self.strict:
+            validate(changed, FAIL).count()
         self._record_metrics(changed, batch_id)
         dates = {r["date"] for r in changed.select("date").distinct().collect()}
         if prior is not None:
