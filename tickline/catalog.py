@@ -386,7 +386,8 @@ def price_history_and_forecast(spark, tables_dir):
 
 def stale_symbols(spark, tables_dir):
     """Symbols whose last trade is more than five minutes before as_of."""
-    return M.stale_symbols(_wh(spark, tables_dir).silver())
+    wh = _wh(spark, tables_dir)
+    return M.stale_symbols(wh.silver(), candles=wh.candles())
 
 
 def lag_alerts(spark, tables_dir):

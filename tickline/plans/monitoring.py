@@ -14,12 +14,38 @@ from .lookback import DEFAULT_AS_OF
 from .silver import realtime_trades
 
 
-def stale_symbols(silver: DataFrame, as_of: str = DEFAULT_AS_OF, max_age: str = "5 minutes") -> DataFrame:
-    """Symbols whose last trade at or before ``as_of`` is older than ``max_age``."""
+def last_trades(silver: DataFrame, as_of: str = DEFAULT_AS_OF, candles: DataFrame | None = None) -> DataFrame:
+    """Each non-NULL symbol's last trade at or before ``as_of`` (by time, sequence, id).
+
+    Given the candle table, only the silver rows of two windows per symbol are read: the
+    last window that ended by ``as_of`` and the window holding ``as_of``. The candles
+    locate them, and silver is read from their dates alone (partition pruning) and joined
+    to them, instead of scanning every trade.
+    """
     cutoff = ts_literal(as_of)
     order = F.struct("trade_time_ms", "cross_sequence", "trade_id")
-    last = (silver.filter(F.col("symbol").isNotNull() & (F.col("trade_ts") <= cutoff))
-            .groupBy("symbol").agg(F.max_by(F.struct("trade_ts", "price"), order).alias("_t")))
+    rows = silver.filter(F.col("symbol").isNotNull() & (F.col("trade_ts") <= cutoff))
+    if candles is not None and "date" in silver.columns:
+        c = candles.filter(F.col("symbol").isNotNull() & (F.col("window_start") <= cutoff))
+        closed = c.filter(F.col("window_end") <= cutoff).groupBy("symbol").agg(
+            F.max("window_start").alias("window_start"))
+        holding = c.filter(F.col("window_end") > cutoff).select("symbol", "window_start")
+        windows = closed.unionByName(holding).withColumn("date", utc_date("window_start"))
+        dates = sorted(r["date"] for r in windows.select("date").distinct().collect())
+        if not dates:
+            return rows.filter(F.lit(False)).groupBy("symbol").agg(
+                F.max_by(F.struct("trade_ts", "price"), order).alias("_t"))
+        minute = F.timestamp_millis(F.col("trade_time_ms") - F.pmod(F.col("trade_time_ms"), F.lit(60_000)))
+        rows = (rows.filter(F.col("date").isin(*[F.lit(d) for d in dates])).withColumn("window_start", minute)
+                    .join(windows, ["symbol", "date", "window_start"], "left_semi"))
+    return rows.groupBy("symbol").agg(F.max_by(F.struct("trade_ts", "price"), order).alias("_t"))
+
+
+def stale_symbols(silver: DataFrame, as_of: str = DEFAULT_AS_OF, max_age: str = "5 minutes",
+                  candles: DataFrame | None = None) -> DataFrame:
+    """Symbols whose last trade at or before ``as_of`` is older than ``max_age``."""
+    cutoff = ts_literal(as_of)
+    last = last_trades(silver, as_of, candles)
     age_us = F.unix_micros(cutoff) - F.unix_micros(F.col("_t.trade_ts"))
     limit_us = int(parse_duration(max_age).total_seconds() * MICROS_PER_SECOND)
     return (last.filter(age_us > F.lit(limit_us))
