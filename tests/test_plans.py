@@ -28,3 +28,13 @@ def test_default_paths_stay_in_the_jvm(spark, data_root):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+def test_forecast_back_test_prunes_candle_dates_dynamically(spark, data_root):
+    plan = _plan(catalog.forecast_accuracy(spark, os.path.join(data_root, "sf0.01")))
+    assert "dynamicpruningexpression(date" in plan
+
+
+def test_last_trade_lookup_reads_only_the_dates_of_last_trades(spark, data_root):
+    plan = _plan(catalog.stale_symbols(spark, os.path.join(data_root, "sf0.01")))
+    assert "PartitionFilters: [date#" in plan and " INSET " in plan
