@@ -306,8 +306,9 @@ def intraday_shape_measures(spark, tables_dir):
 
 def hourly_with_instrument(spark, tables_dir):
     """Hourly close and quote volume joined to each instrument's current reference data."""
+    from .plans.instruments import instrument_latest as current_instruments
     wh = _wh(spark, tables_dir)
-    return A.hourly_with_instrument(wh.candles(), instrument_latest(spark, tables_dir))
+    return A.hourly_with_instrument(wh.candles(), current_instruments(wh.read("instrument_changes")))
 
 
 # ---- forecasts and the timeline ---------------------------------------------------------

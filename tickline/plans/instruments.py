@@ -66,18 +66,21 @@ class InstrumentStore:
         touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
         if not touched:
             return []
-        log = incoming
         if path_exists(self.spark, self._path("changes")):
             old = self._read("changes").filter(F.col("bucket").isin(touched))
-            log = old.unionByName(incoming)
-        log = log.dropDuplicates().checkpoint()
+            # the merged log overwrites the buckets it was read from, so its lineage is cut
+            log = old.unionByName(incoming).dropDuplicates().checkpoint()
+        else:
+            log = incoming.dropDuplicates().persist()
         for name, df in (("changes", log),
                          ("latest", instrument_latest(log.drop("bucket"))),
                          ("history", instrument_history(log.drop("bucket")))):
-            out = (df if "bucket" in df.columns else df.withColumn("bucket", self._bucket())).checkpoint()
+            out = (df if "bucket" in df.columns else df.withColumn("bucket", self._bucket())).persist()
             (out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket").parquet(self._path(name)))
             present = {r["bucket"] for r in out.select("bucket").distinct().collect()}
             empty_partitions(self.spark, self._path(name), "bucket", [b for b in touched if b not in present],
                              out.schema)
+            out.unpersist()
+        log.unpersist()
         return touched
