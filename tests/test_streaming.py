@@ -88,3 +88,37 @@ def test_health_stream_equals_batch(spark, data_root, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     last = got.orderBy(F.col("window_start").desc()).first()
     assert last["total_rows"] == src.count()
+
+
+def test_latest_version_stream_equals_batch_dedup(spark, scratch):
+    from tickline.operators.trades import dedup_latest, type_trades
+    from tickline.streaming.latest import dedup_latest_stream
+    from tickline.streaming.sources import read_stream
+    landing = os.path.join(scratch, "landing")
+    base = ms("2024-01-01 00:00:00")
+
+    def row(tid, minute, price, seq, arrive=None, side="Buy"):
+        t = base + minute * 60_000
+        return (tid, "S", float(price), 1.0, side, t, seq, False, arrive if arrive is not None else t + 5)
+
+    batches = [
+        [row("a", 0, 10, 1), row("a", 0, 10, 1), row("b", 1, 11, 2)],
+        [row("a", 2, 12, 1), row("c", 3, 13, 3), row(None, 3, 14, 4)],   # a revised with a later event time
+        [row("b", 1, 99, 2, arrive=base + 10 * 60_000)],                  # re-sent b arriving later: loses
+        [row("d", 4, 15, 5)],
+        [row("flush", 60, 1, 9)],                                          # moves the watermark past all
+        [row("flush2", 61, 1, 10)],
+    ]
+    for batch in batches:
+        _land(bronze(spark, batch), landing, None)
+    stream = dedup_latest_stream(type_trades(read_stream(spark, landing, schemas.BRONZE_TRADES, 1)))
+    q = (stream.writeStream.format("parquet").option("path", os.path.join(scratch, "out"))
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.schema(schemas.TYPED_TRADES).parquet(os.path.join(scratch, "out")).filter(
+        ~F.coalesce(F.col("trade_id").startswith("flush"), F.lit(False)))
+    rows = [r for b in batches[:4] for r in b]
+    want = dedup_latest(type_trades(bronze(spark, rows)))
+    def key(r):
+        return tuple((v is not None, v) for v in r)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
