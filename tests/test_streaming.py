@@ -122,3 +122,21 @@ def test_latest_version_stream_equals_batch_dedup(spark, scratch):
     def key(r):
         return tuple((v is not None, v) for v in r)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_alt_feed_stream_resumes_without_repeats(spark, data_root, scratch):
+    from tickline.sources.feed import alt_feed_to_bronze
+    from tickline.streaming.ingest import ingest_alt_feed
+    alt = spark.read.schema(schemas.ALT_FEED_TRADES).parquet(os.path.join(data_root, "sf0.01", "alt_feed_trades.parquet"))
+    landing = os.path.join(scratch, "alt")
+    first, second = alt.randomSplit([1.0, 1.0], seed=2)
+    args = (landing, os.path.join(scratch, "bronze"), os.path.join(scratch, "ck"))
+    _land(first, landing, None)
+    ingest_alt_feed(spark, *args).awaitTermination()
+    _land(second, landing, None)
+    ingest_alt_feed(spark, *args).awaitTermination()
+    ingest_alt_feed(spark, *args).awaitTermination()
+    got = read_landed(spark, args[1], schemas.BRONZE_TRADES)
+    want = alt_feed_to_bronze(alt)
+    assert got.count() == alt.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
