@@ -6,7 +6,9 @@ from tickline.operators.candles import build_candles
 from tickline.plans.refresh import TradeStore
 from tickline.plans.silver import build_silver
 
-from helpers import bronze, trade
+from helpers import bronze, ms, trade
+
+LATE = ms("2024-02-01 00:00:00")
 
 
 def _sorted(df):
@@ -21,10 +23,10 @@ def test_increment_equals_full_rebuild(spark, scratch):
         trade("d", "2024-01-03 09:00:00", 4, 13, 2),
     ]
     second = [
-        trade("a", "2024-01-02 11:00:00", 1, 15, 1, ingested=10**13),        # revision moves a to another day
-        trade("d", "2024-01-03 09:30:00", 4, 0, 2, ingested=10**13),         # invalid revision removes d
-        trade("b", "2024-01-01 10:00:00", 2, 99, 1, ingested=10**13),        # older version: ignored
-        trade("e", "2024-01-01 10:00:30", 5, 9, 3, ingested=10**13),         # late trade for an old minute
+        trade("a", "2024-01-02 11:00:00", 1, 15, 1, ingested=LATE),        # revision moves a to another day
+        trade("d", "2024-01-03 09:30:00", 4, 0, 2, ingested=LATE),         # invalid revision removes d
+        trade("b", "2024-01-01 10:00:00", 2, 99, 1, ingested=LATE),        # older version: ignored
+        trade("e", "2024-01-01 10:00:30", 5, 9, 3, ingested=LATE),         # late trade for an old minute
     ]
     root = os.path.join(scratch, "store")
     store = TradeStore(spark, root)
@@ -53,3 +55,32 @@ def test_strict_refresh_aborts_and_leaves_the_store_unchanged(spark, scratch):
     with pytest.raises(PySparkException, match="valid_quantity"):
         store.merge(bronze(spark, bad), 1)
     assert _sorted(store.latest()) == before
+
+
+def test_state_lookup_refresh_equals_full_rebuild(spark, scratch):
+    first = [
+        trade("a", "2024-01-01 10:00:01", 1, 10, 1),
+        trade("b", "2024-01-01 10:00:02", 2, 11, 1, side="Sell"),
+        trade("d", "2024-01-03 09:00:00", 4, 13, 2),
+        trade(None, "2024-01-03 09:00:01", 6, 13, 2),
+    ]
+    second = [
+        trade("a", "2024-01-02 11:00:00", 1, 15, 1, ingested=LATE),
+        trade("d", "2024-01-03 09:30:00", 4, 0, 2, ingested=LATE),
+        trade("b", "2024-01-01 10:00:00", 2, 99, 1, ingested=LATE),
+        trade("e", "2024-01-01 10:00:30", 5, 9, 3, ingested=LATE),
+        trade("e", "2024-01-01 10:00:30", 5, 9, 3, ingested=LATE),
+    ]
+    landing = os.path.join(scratch, "landing")
+    store = TradeStore(spark, os.path.join(scratch, "store"), lookup="state")
+    bronze(spark, first).coalesce(1).write.mode("append").parquet(landing)
+    store.refresh(landing)
+    bronze(spark, second).coalesce(1).write.mode("append").parquet(landing)
+    store.refresh(landing)
+    bronze(spark, second).coalesce(1).write.mode("append").parquet(landing)
+    store.refresh(landing)
+    full = bronze(spark, first + second)
+    assert _sorted(store.silver().drop("silver_processed_at")) == _sorted(build_silver(full).drop("silver_processed_at"))
+    assert _sorted(store.candles().drop("date")) == _sorted(build_candles(build_silver(full)))
+    changed = {r["batch_id"]: r["changed_rows"] for r in store.metrics().collect()}
+    assert changed[0] == 4 and changed[1] == 3 and changed.get(2, 0) == 0

@@ -35,6 +35,8 @@ from ..sources.storage import _fs, empty_partitions, path_exists, read_stored, w
 from ..streaming.sources import read_stream, write_batch
 from ..schemas import BRONZE_TRADES
 from ..operators.quality import FAIL
+from ..operators.trades import type_trades
+from ..streaming.latest import latest_version_changes
 from .silver import latest_versions, silver_from_latest, validate
 
 
@@ -53,10 +55,17 @@ class TradeStore:
     With ``strict=True`` the silver rules act in fail mode: a changed trade whose latest
     version violates a rule aborts the refresh before anything is written, naming the
     rule, and the store stays as it was.
+
+    ``lookup`` chooses how the stored versions of incoming ids are found. ``"scan"``
+    semi-joins the store's id and date columns, which is simple and fast while the store
+    is small. ``"state"`` keeps the latest version of every id in keyed streaming state,
+    so each refresh costs point lookups for its own ids and reads only the date
+    partitions it rewrites; use it (with the RocksDB state store) for large stores.
     """
     spark: SparkSession
     root: str
     strict: bool = False
+    lookup: str = "scan"
 
     @property
     def latest_path(self) -> str:
@@ -92,11 +101,26 @@ class TradeStore:
     def refresh(self, bronze_path: str, max_files_per_trigger: int | None = None) -> None:
         """Merge every bronze file added since the last refresh; returns when done."""
         bronze = read_stream(self.spark, bronze_path, BRONZE_TRADES, max_files_per_trigger)
-        query = (bronze.writeStream.foreachBatch(lambda df, batch_id: self.merge(df, batch_id))
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
+        if self.lookup == "state":
+            changes = latest_version_changes(type_trades(bronze))
+            writer = changes.writeStream.outputMode("update").foreachBatch(
+                lambda df, batch_id: self.apply_changes(df, batch_id))
+        elif self.lookup == "scan":
+            writer = bronze.writeStream.foreachBatch(lambda df, batch_id: self.merge(df, batch_id))
+        else:
+            raise ValueError(f"unknown lookup {self.lookup!r}")
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
 
+    def apply_changes(self, changes: DataFrame, batch_id: int = 0) -> list:
+        """Apply changed latest versions (with the date of the version each replaces)."""
+        changed = (changes.withColumn("silver_processed_at", F.current_timestamp())
+                          .withColumn("date", utc_date("trade_ts")).checkpoint())
+        dates = {r["date"] for r in changed.select("date").distinct().collect()}
+        dates |= {r["previous_date"] for r in changed.select("previous_date").distinct().collect()}
+        return self._rewrite(changed.drop("previous_date"), sorted(d for d in dates if d is not None),
+                             batch_id)
+
     def merge(self, bronze_rows: DataFrame, batch_id: int = 0) -> list:
         """Merge one increment of bronze rows; returns the dates that were rewritten."""
         spark = self.spark
@@ -113,15 +137,20 @@ class TradeStore:
         # The changes feed the overwrite of the store they were computed from, so their
         # lineage is cut; on the first load nothing is overwritten and a cache suffices.
         changed = changed.checkpoint() if has_table else changed.persist()
-        if self.strict:
-            validate(changed, FAIL).count()
-        self._record_metrics(changed, batch_id)
         dates = {r["date"] for r in changed.select("date").distinct().collect()}
         if prior is not None:
             ids = changed.select("trade_id")
             old = prior.join(ids, _same_id(prior, ids), "left_semi").select("date").distinct()
             dates |= {r["date"] for r in old.collect()}
-        dates = sorted(d for d in dates if d is not None)
+        return self._rewrite(changed, sorted(d for d in dates if d is not None), batch_id)
+
+    def _rewrite(self, changed: DataFrame, dates: list, batch_id: int) -> list:
+        """Write the changed latest versions into the touched date partitions of the
+        store and recompute the candles of those dates."""
+        if self.strict:
+            validate(changed, FAIL).count()
+        self._record_metrics(changed, batch_id)
+        has_table = path_exists(self.spark, self.latest_path)
         if not dates:
             changed.unpersist()
             return []
