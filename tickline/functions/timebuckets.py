@@ -109,10 +109,6 @@ def ceil_to_grain(us: int, seconds: int) -> int:
     return -((-us) // step) * step
 
 
-def utc_date_of(value: str | datetime) -> date:
-    return to_utc_datetime(value).date()
-
-
 def parse_duration(value: str | timedelta | int) -> timedelta:
     """``"5 minutes"``, ``"24 hours"``, ``"14 days"``, a timedelta, or seconds."""
     if isinstance(value, timedelta):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.arith import div
-from ..functions.timebuckets import MICROS_PER_SECOND, time_bucket, utc_date
+from ..functions.timebuckets import MICROS_PER_SECOND, time_bucket
 from ..schemas import CANDLE_COLUMNS
 
 
@@ -93,7 +93,3 @@ def rollup_candles(candles: DataFrame, seconds: int) -> DataFrame:
     end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(seconds * MICROS_PER_SECOND))
     return out.withColumn("window_end", end).select(*CANDLE_COLUMNS)
 
-
-def with_date(df: DataFrame, ts_col: str) -> DataFrame:
-    """Add the ``date`` partition column (UTC date of ``ts_col``)."""
-    return df.withColumn("date", utc_date(ts_col))
