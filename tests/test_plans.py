@@ -38,3 +38,15 @@ def test_forecast_back_test_prunes_candle_dates_dynamically(spark, data_root):
 def test_last_trade_lookup_reads_only_the_dates_of_last_trades(spark, data_root):
     plan = _plan(catalog.stale_symbols(spark, os.path.join(data_root, "sf0.01")))
     assert "PartitionFilters: [date#" in plan and " INSET " in plan
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
+    from tickline.operators.candles import build_candles
+    from tickline.plans.silver import build_silver, latest_versions
+    from tickline.plans.warehouse import TradeWarehouse
+    bronze = TradeWarehouse(spark, os.path.join(data_root, "sf0.01")).bronze()
+    for df, partial in ((latest_versions(bronze), "partial_max_by"),
+                        (build_candles(build_silver(bronze)), "partial_min_by")):
+        plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+        assert partial in plan
+        assert plan.index(partial) > plan.index("Exchange hashpartitioning")  # below the exchange

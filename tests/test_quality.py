@@ -70,3 +70,16 @@ def test_report_counts_each_deduplicated_row_once(spark):
         "not_null_trade_id": ("drop", 2, 1),
         "event_before_or_eq_ingested": ("warn", 2, 1),
     }
+
+
+def test_deduplication_is_idempotent(spark):
+    from tickline.operators.trades import dedup_latest, type_trades
+    rows = [trade("a", "2024-01-01 00:00:01", 1, 10, 1), trade("a", "2024-01-01 00:00:01", 1, 10, 1, lag=50),
+            trade(None, "2024-01-01 00:00:02", 2, 11, 1), trade(None, "2024-01-01 00:00:03", 3, 12, 1),
+            trade("b", "2024-01-01 00:00:04", 4, 13, 1, symbol=None),
+            trade("b", "2024-01-01 00:00:04", 4, 13, 1)]
+    once = dedup_latest(type_trades(bronze(spark, rows)))
+    twice = dedup_latest(once)
+    assert once.count() == 3
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert once.filter("trade_id = 'b'").first()["symbol"] == "AAAUSDT"
