@@ -160,7 +160,7 @@ class TradeStore:
             part = keep.unionByName(changed).checkpoint()
         else:
             part = changed
-        write_time_ordered(part, self.latest_path, "trade_ts")
+        write_time_ordered(part, self.latest_path, "trade_ts", layout="local")
         self._clear_missing(self.latest_path, part, dates, with_date_partition(SILVER_TRADES))
         silver = silver_from_latest(self.latest().filter(_in_dates(dates)))
         candles = build_candles(silver.drop("date")).withColumn("date", utc_date("window_start")).persist()

@@ -60,13 +60,15 @@ class TradeWarehouse:
 
     # ---- derived tables ---------------------------------------------------------------
     def _materialize(self, name: str, source: str, build: Callable[[], DataFrame], time_col: str,
-                     size_ratio: float = 1.0) -> str:
+                     size_ratio: float = 1.0, layout: str = "range") -> str:
         """Folder of derived table ``name`` for the current snapshot of ``source``.
 
         Built on first use: written to a fresh folder, then published by a small pointer
         file, so concurrent builders never write into each other's folder and readers
-        only ever see complete tables. The file count follows the source's size times
-        ``size_ratio`` (the derived table's expected relative size).
+        only ever see complete tables. With the range layout the file count follows the
+        source's size times ``size_ratio`` (the derived table's expected relative size);
+        the latest-trade table, as large as bronze and just shuffled by trade id, is
+        written with the local layout instead, which needs no second shuffle.
         """
         fingerprint, source_bytes = listing(self.spark, self.path(source))
         pointer = f"{self.root}/{name}/{fingerprint}.ready"
@@ -74,7 +76,7 @@ class TradeWarehouse:
         if not data_dir:
             data_dir = f"{self.root}/{name}/{fingerprint}-{uuid.uuid4().hex[:12]}"
             files = files_for(self.spark, int(source_bytes * size_ratio))
-            write_time_ordered(build(), data_dir, time_col, files=files)
+            write_time_ordered(build(), data_dir, time_col, files=files, layout=layout)
             write_text(self.spark, pointer, data_dir)
         return data_dir.strip()
 
@@ -82,7 +84,7 @@ class TradeWarehouse:
         """Folder of the latest version of every trade id (invalid winners included)."""
         def build() -> DataFrame:
             return latest_versions(self.bronze()).withColumn("silver_processed_at", F.current_timestamp())
-        return self._materialize("latest_trades", "bronze_trades", build, "trade_ts")
+        return self._materialize("latest_trades", "bronze_trades", build, "trade_ts", layout="local")
 
     def latest_trades(self) -> DataFrame:
         """Latest version of every trade id, stored by trade date in time order."""

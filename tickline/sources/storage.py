@@ -96,18 +96,28 @@ def files_for(spark: SparkSession, input_bytes: int, bytes_per_file: int = 256 <
 
 def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "overwrite",
                        files: int | None = None, partition_col: str = "date",
-                       max_records_per_file: int = 5_000_000) -> None:
+                       max_records_per_file: int = 5_000_000, layout: str = "range") -> None:
     """Store ``df`` partitioned by the UTC date of ``time_col``, in time order.
 
-    ``mode='overwrite'`` with dynamic partition overwrite replaces only the dates present
-    in ``df``.
+    ``layout='range'`` range-partitions on (date, time) first, so every file holds a
+    disjoint time range; it costs a shuffle (and a sampling pass over the input), which
+    is cheap for small tables such as candles. ``layout='local'`` only sorts each task's
+    rows by (date, time): no shuffle, and every file is still time-ordered inside, so row
+    groups carry narrow time statistics. It suits large tables that were just shuffled
+    by another key (silver after deduplication). ``mode='overwrite'`` with dynamic
+    partition overwrite replaces only the dates present in ``df``.
     """
     spark = df.sparkSession
     if partition_col not in df.columns:
         df = df.withColumn(partition_col, utc_date(time_col))
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(partition_col), F.col(time_col)) \
-                .sortWithinPartitions(partition_col, time_col)
+    if layout == "local":
+        ordered = df.sortWithinPartitions(partition_col, time_col)
+    elif layout == "range":
+        n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = df.repartitionByRange(n, F.col(partition_col), F.col(time_col)) \
+                    .sortWithinPartitions(partition_col, time_col)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
     (ordered.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
