@@ -10,20 +10,28 @@ landed data set; pass it explicitly for live use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .operators.forecast import forecast_close
 from .operators.candles import rollup_candles
+from .operators.forecast import forecast_close
+from .operators.quality import expectation_report as rule_report, trade_rules
 from .plans import analyses as A
 from .plans import forecast_view as FV
 from .plans import monitoring as M
 from .plans import timeline as TL
+from .plans.instruments import InstrumentStore, instrument_latest as current_instruments
 from .plans.lookback import DEFAULT_AS_OF
+from .plans.refresh import TradeStore, run_exclusive
 from .plans.silver import realtime_trades as _realtime, silver_from_latest
 from .plans.warehouse import TradeWarehouse
-from .schemas import CANDLES, FORECAST_COLUMNS, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS
+from .schemas import (BRONZE_TRADES, CANDLES, FORECAST_COLUMNS, FORECAST_FIELDS, SILVER_COLUMNS,
+                      SILVER_TRADES, TYPED_COLUMNS)
 from .session import new_run_dir
 from .sources.storage import read_landed, read_stored, read_time_range, write_time_ordered
+from .streaming.candles import start_candle_stream
+from .streaming.dedup import start_silver_stream
+from .streaming.health import read_heartbeat, start_ingest_health
+from .streaming.ingest import ingest_alt_feed as start_alt_feed, ingest_feed as start_feed
 
 #: Run time of the landed forecast, the origin its lead times are measured from.
 FORECAST_ORIGIN = "2025-03-30 00:00:00"
@@ -62,14 +70,12 @@ def expectation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Read from the stored latest-version table, which keeps invalid winners, so the
     report needs no second deduplication of bronze.
     """
-    from .operators.quality import expectation_report as report, trade_rules
-    return report(_wh(spark, tables_dir).latest_trades(), trade_rules())
+    return rule_report(_wh(spark, tables_dir).latest_trades(), trade_rules())
 
 
 def strict_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver built in fail mode: a rule violation aborts the refresh, naming the rule,
     before anything is written."""
-    from .plans.refresh import TradeStore
     store = TradeStore(spark, new_run_dir(spark, "strict_silver"), strict=True)
     store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
     return store.silver()
@@ -95,8 +101,6 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     out = new_run_dir(spark, "forecast")
     fc = forecast_close(_candles(spark, tables_dir), as_of)
     write_time_ordered(fc, out, "ds")
-    from .schemas import FORECAST_FIELDS
-    from pyspark.sql import types as T
     return read_stored(spark, out, T.StructType(FORECAST_FIELDS)).select(*FORECAST_COLUMNS)
 
 
@@ -306,7 +310,6 @@ def intraday_shape_measures(spark, tables_dir):
 
 def hourly_with_instrument(spark, tables_dir):
     """Hourly close and quote volume joined to each instrument's current reference data."""
-    from .plans.instruments import instrument_latest as current_instruments
     wh = _wh(spark, tables_dir)
     return A.hourly_with_instrument(wh.candles(), current_instruments(wh.read("instrument_changes")))
 
@@ -435,7 +438,6 @@ def _instrument_changes(spark, tables_dir) -> DataFrame:
 
 
 def _instrument_store(spark, tables_dir):
-    from .plans.instruments import InstrumentStore
     store = InstrumentStore(spark, new_run_dir(spark, "instruments"))
     store.apply(_instrument_changes(spark, tables_dir))
     return store
@@ -457,7 +459,6 @@ def instrument_history(spark, tables_dir):
 
 def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh a silver store from bronze (only files not yet merged) and return silver."""
-    from .plans.refresh import TradeStore
     store = TradeStore(spark, new_run_dir(spark, "silver_refresh"))
     store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
     return store.silver()
@@ -470,9 +471,6 @@ def refresh_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
     Runs are exclusive (a second concurrent run returns at once). Returns the forecast
     table of this run.
     """
-    from pyspark.sql import types as T
-    from .plans.refresh import TradeStore, run_exclusive
-    from .schemas import FORECAST_FIELDS
     base = root or new_run_dir(spark, "refresh_cycle")
     store = TradeStore(spark, base)
     forecast_path = f"{base}/forecast"
@@ -491,27 +489,22 @@ def refresh_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
 
 def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the landed feed frames into bronze rows with a restartable stream."""
-    from .schemas import BRONZE_TRADES
-    from .streaming.ingest import ingest_feed as start
     run = new_run_dir(spark, "ingest_feed")
-    start(spark, _wh(spark, tables_dir).path("feed_frames"), f"{run}/bronze", f"{run}/rejects",
+    start_feed(spark, _wh(spark, tables_dir).path("feed_frames"), f"{run}/bronze", f"{run}/rejects",
           f"{run}/_checkpoint").awaitTermination()
     return read_landed(spark, f"{run}/bronze", BRONZE_TRADES)
 
 
 def ingest_alt_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map the second feed layout onto bronze and append it, as a restartable stream."""
-    from .schemas import BRONZE_TRADES
-    from .streaming.ingest import ingest_alt_feed as start
     run = new_run_dir(spark, "ingest_alt_feed")
-    start(spark, _wh(spark, tables_dir).path("alt_feed_trades"), f"{run}/bronze",
+    start_alt_feed(spark, _wh(spark, tables_dir).path("alt_feed_trades"), f"{run}/bronze",
           f"{run}/_checkpoint").awaitTermination()
     return spark.read.schema(BRONZE_TRADES).parquet(f"{run}/bronze")
 
 
 def silver_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming silver: first arrival of each trade id wins under a 5-minute watermark."""
-    from .streaming.dedup import start_silver_stream
     run = new_run_dir(spark, "silver_stream")
     start_silver_stream(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/silver",
                         f"{run}/_checkpoint").awaitTermination()
@@ -520,7 +513,6 @@ def silver_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming 1-minute candles, each emitted once its window has closed."""
-    from .streaming.candles import start_candle_stream
     run = new_run_dir(spark, "stream_candles")
     start_candle_stream(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/candles",
                         f"{run}/_checkpoint").awaitTermination()
@@ -529,7 +521,6 @@ def stream_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute ingest heartbeat from bronze read as a stream."""
-    from .streaming.health import read_heartbeat, start_ingest_health
     run = new_run_dir(spark, "ingest_health")
     start_ingest_health(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/parts",
                         f"{run}/_checkpoint").awaitTermination()

@@ -9,12 +9,13 @@ regression (Hyndman and Athanasopoulos, Forecasting: Principles and Practice, §
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timebuckets import MICROS_PER_SECOND, parse_duration, to_micros, ts_literal
+from ..functions.timebuckets import MICROS_PER_SECOND, date_literal, parse_duration, to_micros, ts_literal
 
 
 def z_value(width: float) -> float:
@@ -70,8 +71,6 @@ def forecast_close(candles: DataFrame, as_of: str, train: str = "14 days", horiz
     cond = (F.col("symbol").isNotNull() & (F.col("window_start") >= ts_literal(start_us))
             & (F.col("window_start") < ts_literal(as_of)))
     if "date" in candles.columns:
-        from datetime import datetime, timezone
-        from ..functions.timebuckets import date_literal
         first_day = datetime.fromtimestamp(start_us / 1e6, tz=timezone.utc).date()
         cond = cond & (F.col("date") >= date_literal(first_day))
     train_rows = candles.filter(cond)
@@ -81,5 +80,4 @@ def forecast_close(candles: DataFrame, as_of: str, train: str = "14 days", horiz
 
 
 def _iso(us: int) -> str:
-    from datetime import datetime, timezone
     return datetime.fromtimestamp(us / 1e6, tz=timezone.utc).strftime("%Y-%m-%d %H:%M:%S")

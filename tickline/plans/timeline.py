@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.arith import change_pct, direction, div, pct
 from ..functions.timebuckets import time_bucket, utc_date
 from .intraday import intraday_view
-from .lookback import DEFAULT_AS_OF, since_bucket, since_instant
+from .lookback import DEFAULT_AS_OF, dates_between, since_bucket, since_instant
 from .metric_view import Dimension, Measure, MetricView
 
 HISTORY, FORECAST = "History", "Forecast"
@@ -108,7 +108,6 @@ def price_history_and_forecast(candles: DataFrame, forecast: DataFrame, as_of: s
 
     ``start`` and ``end`` (UTC dates, inclusive) replace the look-back for the history.
     """
-    from .lookback import dates_between
     v = intraday_view(candles)
     bound = (dates_between(start, end, df=candles) if start and end
              else since_bucket(f"{days} days", 900, as_of, df=candles))
