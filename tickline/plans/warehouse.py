@@ -77,7 +77,8 @@ class TradeWarehouse:
             data_dir = f"{self.root}/{name}/{fingerprint}-{uuid.uuid4().hex[:12]}"
             files = files_for(self.spark, int(source_bytes * size_ratio))
             write_time_ordered(build(), data_dir, time_col, files=files, layout=layout)
-            write_text(self.spark, pointer, data_dir)
+            if not write_text(self.spark, pointer, data_dir):
+                data_dir = read_text(self.spark, pointer)
         return data_dir.strip()
 
     def latest_trades_path(self) -> str:

@@ -50,18 +50,24 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that readers see either nothing or the whole file."""
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Publish a small text file so that readers see either nothing or the whole file.
+
+    The text goes to a temporary file of this call, which is then renamed into place.
+    If another writer published ``path`` first, its file is kept, the temporary file is
+    removed, and ``False`` is returned.
+    """
     fs, p = _fs(spark, path)
     tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.exists(p) and fs.rename(tmp, p):
+        return True
+    fs.delete(tmp, False)
+    return False
 
 
 def listing(spark: SparkSession, path: str) -> tuple[str, int]:
