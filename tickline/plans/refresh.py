@@ -161,11 +161,13 @@ class TradeStore:
         else:
             part = changed
         write_time_ordered(part, self.latest_path, "trade_ts", layout="local")
-        self._clear_missing(self.latest_path, part, dates, with_date_partition(SILVER_TRADES))
+        if has_table:
+            self._clear_missing(self.latest_path, part, dates, with_date_partition(SILVER_TRADES))
         silver = silver_from_latest(self.latest().filter(_in_dates(dates)))
         candles = build_candles(silver.drop("date")).withColumn("date", utc_date("window_start")).persist()
         write_time_ordered(candles, self.candles_path, "window_start")
-        self._clear_missing(self.candles_path, candles, dates, with_date_partition(CANDLES))
+        if has_table:
+            self._clear_missing(self.candles_path, candles, dates, with_date_partition(CANDLES))
         candles.unpersist()
         changed.unpersist()
         return dates
