@@ -61,11 +61,14 @@ class TradeStore:
     is small. ``"state"`` keeps the latest version of every id in keyed streaming state,
     so each refresh costs point lookups for its own ids and reads only the date
     partitions it rewrites; use it (with the RocksDB state store) for large stores.
+    ``layout`` is the storage layout of the silver table (``"range"`` or ``"local"``, see
+    :func:`~tickline.sources.storage.write_time_ordered`).
     """
     spark: SparkSession
     root: str
     strict: bool = False
     lookup: str = "scan"
+    layout: str = "range"
 
     @property
     def latest_path(self) -> str:
@@ -160,7 +163,7 @@ class TradeStore:
             part = keep.unionByName(changed).checkpoint()
         else:
             part = changed
-        write_time_ordered(part, self.latest_path, "trade_ts", layout="local")
+        write_time_ordered(part, self.latest_path, "trade_ts", layout=self.layout)
         if has_table:
             self._clear_missing(self.latest_path, part, dates, with_date_partition(SILVER_TRADES))
         silver = silver_from_latest(self.latest().filter(_in_dates(dates)))

@@ -39,8 +39,14 @@ CANDLE_SIZE_RATIO = 0.05
 class TradeWarehouse:
     """Access to the landed tables under ``tables_dir`` and to the derived tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None,
+                 layout: str = "range"):
+        """``layout`` is the storage layout of the latest-trade table (see
+        :func:`~tickline.sources.storage.write_time_ordered`): ``"range"`` gives disjoint
+        per-file time ranges at the cost of a second shuffle; ``"local"`` saves that
+        shuffle, which pays off once the table is very large."""
         apply_session_conf(spark)
+        self.layout = layout
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.root = (root or f"{checkpoint_root(spark)}/tickline/warehouse").rstrip("/")
@@ -66,9 +72,7 @@ class TradeWarehouse:
         Built on first use: written to a fresh folder, then published by a small pointer
         file, so concurrent builders never write into each other's folder and readers
         only ever see complete tables. With the range layout the file count follows the
-        source's size times ``size_ratio`` (the derived table's expected relative size);
-        the latest-trade table, as large as bronze and just shuffled by trade id, is
-        written with the local layout instead, which needs no second shuffle.
+        source's size times ``size_ratio`` (the derived table's expected relative size).
         """
         fingerprint, source_bytes = listing(self.spark, self.path(source))
         pointer = f"{self.root}/{name}/{fingerprint}.ready"
@@ -85,7 +89,7 @@ class TradeWarehouse:
         """Folder of the latest version of every trade id (invalid winners included)."""
         def build() -> DataFrame:
             return latest_versions(self.bronze()).withColumn("silver_processed_at", F.current_timestamp())
-        return self._materialize("latest_trades", "bronze_trades", build, "trade_ts", layout="local")
+        return self._materialize("latest_trades", "bronze_trades", build, "trade_ts", layout=self.layout)
 
     def latest_trades(self) -> DataFrame:
         """Latest version of every trade id, stored by trade date in time order."""
