@@ -50,3 +50,15 @@ def test_partial_first_bucket_is_excluded(spark):
     assert row["trades_24h"] == 2 and row["last_price"] == 70.0 and row["change_24h_pct"] > 0
     assert window_summary(c, "2024-01-02 00:00:00").collect()[0]["open"] == 70.0
     assert window_summary(c, "2024-01-02 00:30:00").collect() == []
+
+
+def test_volume_spike_baseline_ignores_empty_buckets(spark):
+    from tickline.plans.monitoring import volume_spikes
+    start = END - timedelta(hours=6)
+    rows = []
+    for minutes, quote in [(0, 10.0), (15, 10.0), (60, 50.0), (240, 99.0)]:
+        t = start + timedelta(minutes=minutes)
+        rows.append((t, t + timedelta(minutes=1), "S", 1.0, 1.0, 1.0, 1.0, 1.0, quote, quote, 1, quote, 0.0, 1.0, 0))
+    c = spark.createDataFrame(rows, schemas.CANDLES)
+    got = [(r["baseline"], r["prior_buckets"], r["ratio"]) for r in volume_spikes(c).collect()]
+    assert got == [(10.0, 2, 5.0)]
