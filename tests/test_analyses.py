@@ -62,3 +62,21 @@ def test_volume_spike_baseline_ignores_empty_buckets(spark):
     c = spark.createDataFrame(rows, schemas.CANDLES)
     got = [(r["baseline"], r["prior_buckets"], r["ratio"]) for r in volume_spikes(c).collect()]
     assert got == [(10.0, 2, 5.0)]
+
+
+def test_alert_thresholds_are_strict(spark):
+    from tickline.plans.monitoring import block_trade_alerts, imbalance_alerts
+    start = END - timedelta(hours=6)
+    rows = []
+    # (minutes after start, buy volume, sell volume, block trades)
+    for minutes, buy, sell, blocks in [(0, 3.0, 1.0, 0), (15, 3.0, 0.5, 0), (30, 1.0, 3.0, 0), (45, 0.5, 3.0, 4),
+                                       (60, 1.0, 1.0, 3)]:
+        t = start + timedelta(minutes=minutes)
+        v = buy + sell
+        rows.append((t, t + timedelta(minutes=1), "S", 1.0, 1.0, 1.0, 1.0, 1.0, v, v, 5, buy, sell,
+                     (buy - sell) / v, blocks))
+    c = spark.createDataFrame(rows, schemas.CANDLES)
+    got = sorted((r["ts_15m"].minute, r["pressure"]) for r in imbalance_alerts(c).collect())
+    assert got == [(15, "Buy"), (45, "Sell")]
+    hours = [(r["block_trades"], r["trades"]) for r in block_trade_alerts(c).collect()]
+    assert hours == [(4, 20)]
