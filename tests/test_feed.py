@@ -61,3 +61,23 @@ def test_alt_feed_mapping(spark):
     assert got[0] == ("11", "BUSDT", 1.5, 2.0, "SELL", 1741003200000, 11, False, 1741003200100)
     assert got[1][2] is None and got[1][4] == "BUY"
     assert got[2][4] is None
+
+
+def test_rejects_table_counts_match_the_reference(spark, data_root):
+    import os
+    from tickline import catalog
+    from oracle import duck
+    tables = os.path.join(data_root, "sf0.01")
+    got = {r["reason"]: r["count"] for r in catalog.ingest_rejects(spark, tables).groupBy("reason").count().collect()}
+    con = duck(tables)
+    malformed = con.execute("SELECT count(*) FROM feed_frames WHERE NOT json_valid(payload) "
+                            "OR json_type(payload) <> 'OBJECT'").fetchone()[0]
+    items = con.execute("""
+        SELECT count(*) FROM (
+            SELECT unnest(from_json(json_extract(payload, '$.data'), '["JSON"]')) AS e FROM feed_frames
+            WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+              AND starts_with(json_extract_string(payload, '$.topic'), 'publicTrade.')
+              AND json_type(payload, '$.data') = 'ARRAY') x""").fetchone()[0]
+    good = catalog.ingest_feed(spark, tables).count()
+    assert got.get("malformed frame", 0) == malformed
+    assert sum(v for k, v in got.items() if k != "malformed frame") == items - good

@@ -27,6 +27,7 @@ from .plans.warehouse import TradeWarehouse
 from .schemas import (BRONZE_TRADES, CANDLES, FORECAST_COLUMNS, FORECAST_FIELDS, SILVER_COLUMNS,
                       SILVER_TRADES, TYPED_COLUMNS)
 from .session import new_run_dir
+from .sources.feed import REJECTS
 from .sources.storage import read_landed, read_stored, read_time_range, write_time_ordered
 from .streaming.candles import start_candle_stream
 from .streaming.dedup import start_silver_stream
@@ -495,6 +496,15 @@ def ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed(spark, f"{run}/bronze", BRONZE_TRADES)
 
 
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed ingest's quarantine: malformed frames and unusable trade items, with the
+    frame id, arrival time, reason and the text as sent."""
+    run = new_run_dir(spark, "ingest_rejects")
+    start_feed(spark, _wh(spark, tables_dir).path("feed_frames"), f"{run}/bronze", f"{run}/rejects",
+               f"{run}/_checkpoint").awaitTermination()
+    return read_landed(spark, f"{run}/rejects", REJECTS)
+
+
 def ingest_alt_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map the second feed layout onto bronze and append it, as a restartable stream."""
     run = new_run_dir(spark, "ingest_alt_feed")

@@ -29,7 +29,12 @@ _ITEMS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 BRONZE_COLUMNS = ["trade_id", "symbol", "price", "quantity", "taker_side", "trade_time",
                   "cross_sequence", "is_block_trade", "ingested_at"]
-REJECT_COLUMNS = ["frame_id", "received_at", "reason", "content"]
+REJECTS = T.StructType([
+    T.StructField("frame_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
 
 
 def _parse(frames: DataFrame) -> DataFrame:
