@@ -23,7 +23,7 @@ LEAST_LENGTH = 40
 
 #: Letters whose counts are compared before the edit distance. An edit changes the counts
 #: of two letters at most, each by one.
-LETTERS = "etaoinsrhldcumfpgwybvkxj"
+LETTERS = "etaoinsrhldc"
 
 
 def _line_key(line: Column) -> Column:
@@ -31,44 +31,48 @@ def _line_key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"))
 
 
-def _segment(length: Column, part: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a part of a line; the last parts take what is left over."""
-    parts = EDITS + 1
-    short, longer = F.floor(length / parts), length % parts
-    first_longer = parts - longer
-    return part * short + F.greatest(F.lit(part) - first_longer, F.lit(0)), short + (F.lit(part) >= first_longer).cast("int")
+def _keys(line: Column, length: Column, places: list[tuple[int, int, int]]) -> Column:
+    """Hashed pieces of a line, each with the number of its part and the length of the line
+    that it is a part of. ``places`` has (how much shorter that line is, part, characters by
+    which the piece is moved).
 
+    One short function goes over the places: written out for each, they would make a method
+    too long for Java to compile.
+    """
+    def key(place: Column) -> Column:
+        other, part = length - place["shorter"], place["part"]
+        # the last parts take the characters that are left over
+        least, longer = F.floor(other / (EDITS + 1)), other % (EDITS + 1)
+        before = F.greatest(part - (EDITS + 1) + longer, F.lit(0))
+        size = least + (part >= EDITS + 1 - longer).cast("int")
+        return F.xxhash64(other, part, line.substr((part * least + before + place["move"] + 1).cast("int"), size.cast("int")))
 
-def _key(line: Column, length: Column, part: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(part), F.substring(line, (start + 1).cast("int"), size.cast("int")))
+    each = [F.struct(F.lit(s).alias("shorter"), F.lit(p).alias("part"), F.lit(m).alias("move")) for s, p, m in places]
+    return F.transform(F.array(*each), key)
 
 
 def _indexed(line: Column, length: Column) -> Column:
-    return F.array(*(_key(line, length, part, *_segment(length, part)) for part in range(EDITS + 1)))
+    return _keys(line, length, [(0, part, 0) for part in range(EDITS + 1)])
 
 
 def _probes(line: Column, length: Column) -> Column:
     """Keys under which a line finds the similar ones that are no longer than itself."""
-    keys = []
+    places = []
     for shorter in range(EDITS + 1):
-        other = length - shorter
         for part in range(EDITS + 1):
-            start, size = _segment(other, part)
             # edits before the part move it; so do those after it, counted from the end
             low = max(-part, shorter - (EDITS - part))
             high = min(part, shorter + (EDITS - part))
-            keys += [_key(line, other, part, start + move, size) for move in range(low, high + 1)]
-    return F.array_distinct(F.array(*keys))
+            places += [(shorter, part, move) for move in range(low, high + 1)]
+    return _keys(line, length, places)
 
 
 def _letter_code(line: Column) -> Column:
     """Counts of LETTERS modulo 4, in two bits each that differ by one bit from count to count."""
-    lower, length = F.lower(line), F.length(line)
-    code = F.lit(0).cast("long")
-    for i, letter in enumerate(LETTERS):
-        count = length - F.length(F.replace(lower, F.lit(letter), F.lit("")))
-        gray = count.bitwiseXOR(F.shiftright(count, 1)).bitwiseAND(3).cast("long")
-        code = code.bitwiseOR(F.shiftleft(gray, 2 * i))
+    code, length = F.lit(0).cast("long"), F.octet_length(line)
+    for letter in LETTERS:
+        count = length - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        code = F.shiftleft(code, 2).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)).bitwiseAND(3).cast("long"))
     return code
 
 
@@ -94,21 +98,25 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
         facts.where("length is not null").join(firsts.where("times > 1"), "key").where("place <> first")
         .select("place.doc_id", "place.at").distinct(), "repeats"))
     distinct = long_lines.join(repeats, ["doc_id", "at"], "left_anti")
-    place = F.struct("doc_id", "at").alias("place")
-    code = _letter_code(F.col("line")).alias("letters")
     line, size = F.col("line"), F.col("length")
-    index = distinct.select(place, code, F.explode(_indexed(line, size)).alias("segment"))
-    probes = distinct.select(place, code, F.explode(_probes(line, size)).alias("segment"))
-    a, b = index.alias("a"), probes.alias("b")
-    near = a.join(b, (F.col("a.segment") == F.col("b.segment")) & (F.col("a.place") != F.col("b.place"))
-                  & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * EDITS))
-    pairs = scratch.write(near.select(F.least("a.place", "b.place").alias("early"),
-                                      F.greatest("a.place", "b.place").alias("late")).distinct(), "pairs")
-    wanted = broadcast_if_small(scratch.write(pairs.select(F.explode(F.array("early", "late")).alias("place")).distinct(), "wanted"))
-    texts = scratch.write(long_lines.select(place, "line").join(wanted, "place", "left_semi"), "texts")
-    early, late = (texts.select(F.col("place").alias(c), F.col("line").alias(f"{c}_line")) for c in ("early", "late"))
-    edited = pairs.join(early, "early").join(late, "late").where(
-        F.levenshtein("early_line", "late_line", EDITS) >= 0).select(F.col("late").alias("first")).distinct()
+    coded = scratch.write(distinct.select(
+        F.xxhash64("doc_id", "at").alias("id"), "doc_id", "at", size.cast("int").alias("length"), _letter_code(line).alias("letters"),
+        _indexed(line, size).alias("parts"), _probes(line, size).alias("wanted")), "coded")
+    a = coded.select("id", "length", "letters", F.explode("parts").alias("segment")).alias("a")
+    b = coded.select("id", "length", "letters", F.explode("wanted").alias("segment")).alias("b")
+    c = F.col
+    pairs = scratch.write(
+        a.join(b, (c("a.segment") == c("b.segment")) & (c("a.id") != c("b.id"))
+               # lines of one length find each other both ways
+               & ((c("a.length") < c("b.length")) | (c("a.id") < c("b.id")))
+               & (F.bit_count(c("a.letters").bitwiseXOR(c("b.letters"))) <= 2 * EDITS))
+        .select(c("a.id").alias("x"), c("b.id").alias("y")).distinct(), "pairs")
+    met = broadcast_if_small(scratch.write(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "met"))
+    places = broadcast_if_small(scratch.write(coded.select("id", "doc_id", "at").join(met, "id", "left_semi"), "met-places"))
+    texts = scratch.write(long_lines.join(places, ["doc_id", "at"]).select("id", F.struct("doc_id", "at").alias("place"), "line"), "texts")
+    x, y = (texts.select(c("id").alias(n), c("place").alias(f"{n}_place"), c("line").alias(f"{n}_line")) for n in "xy")
+    edited = pairs.join(x, "x").join(y, "y").where(F.levenshtein("x_line", "y_line", EDITS) >= 0).select(
+        F.greatest("x_place", "y_place").alias("first")).distinct()
 
     # an edited line takes its own copies along; of other lines, the first one stays
     edited = edited.withColumn("edited", F.lit(True))

@@ -21,7 +21,7 @@ from tickline.llm.words import batches
 MARKER = "▁"
 
 #: A task's chunk table starts anew beyond this many characters, so its memory is bounded.
-TABLE_CHARS = 1 << 24
+TABLE_CHARS = 1 << 22
 
 
 class ChunkTable:

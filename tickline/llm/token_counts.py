@@ -15,10 +15,12 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from tickline.llm.words import batches
+
 MARKER = "▁"
 
 #: Distinct words whose counts a task remembers before it starts anew.
-TABLE_WORDS = 1 << 21
+TABLE_WORDS = 1 << 19
 
 #: Score of each byte of a character that no piece covers.
 BYTE_SCORE = -20.0
@@ -78,13 +80,14 @@ def unigram_token_counts(docs: DataFrame, scores: Mapping[str, float]) -> DataFr
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, table = re.compile(f"{MARKER}+[^{MARKER}]*"), {}
         for batch in rows:
-            texts = [chunks.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in batch.column(1).to_pylist()]
-            new = {word for text in texts for word in text if word not in table}
-            if len(table) + len(new) > TABLE_WORDS:
-                table, new = {}, {word for text in texts for word in text}
-            table |= count_words(list(new), scores)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([sum(map(table.__getitem__, t)) for t in texts], pa.int64()),
-                pa.array(map(len, texts), pa.int64())], ["doc_id", "n_tokens", "n_words"])
+            for start, held in batches(batch.column(1).to_pylist()):
+                texts = [chunks.findall(MARKER + t.decode("utf-8").replace(" ", MARKER)) if t else [] for t in held]
+                new = {word for text in texts for word in text if word not in table}
+                if len(table) + len(new) > TABLE_WORDS:
+                    table, new = {}, {word for text in texts for word in text}
+                table |= count_words(list(new), scores)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(start, len(texts)), pa.array([sum(map(table.__getitem__, t)) for t in texts], pa.int64()),
+                    pa.array(map(len, texts), pa.int64())], ["doc_id", "n_tokens", "n_words"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_words long")
