@@ -21,6 +21,9 @@ EDITS = 2
 #: edit is likely to change what is said.
 LEAST_LENGTH = 40
 
+#: Line numbers that are sent to every task, at most 30 bytes each; more are joined by shuffling.
+FEW_LINES = 2_000_000
+
 #: Letters whose counts are compared before the edit distance. An edit changes the counts
 #: of two letters at most, each by one.
 LETTERS = "etaoinsrhldc"
@@ -152,6 +155,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         dropped = scratch.write(repeated_lines(docs, scratch), "dropped").withColumnRenamed("doc_id", "of")
+        # texts needn't move while the line numbers to drop are few, whatever documents they are in
+        few = dropped.select(F.explode("dropped")).limit(FEW_LINES + 1).count() <= FEW_LINES
+        dropped = F.broadcast(dropped) if few else dropped
         packed = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("old"), F.struct(*docs.columns).alias("doc"))
         joined = packed.join(dropped, F.col("id") == F.col("of"), "left")
         kept = F.filter(F.split("old", "\n"), lambda line, at: ~F.array_contains("dropped", at))
