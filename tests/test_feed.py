@@ -81,3 +81,14 @@ def test_rejects_table_counts_match_the_reference(spark, data_root):
     good = catalog.ingest_feed(spark, tables).count()
     assert got.get("malformed frame", 0) == malformed
     assert sum(v for k, v in got.items() if k != "malformed frame") == items - good
+
+
+def test_a_bad_element_leaves_the_good_trades_of_its_frame(spark):
+    """The elements between the trades are made up."""
+    good = FRAMES[0][1].removeprefix('{"topic":"publicTrade.AUSDT","data":[').removesuffix("]}")
+    frame = '{"topic":"publicTrade.AUSDT","data":[%s,5,"text",null,[1],%s]}' % (good, good.replace("x1", "x9"))
+    decoded = decode_frames(_frames(spark, [(1, frame)]))
+    assert sorted(r["trade_id"] for r in items_to_bronze(decoded).collect()) == ["x1", "x9"]
+    assert [r["reason"] for r in rejects(decoded).collect()] == ["item is not an object"] * 4
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan

@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from tickline.operators.candles import build_candles
+from tickline.plans import refresh
 from tickline.plans.refresh import TradeStore
 from tickline.plans.silver import build_silver
 
@@ -44,7 +47,6 @@ def test_increment_equals_full_rebuild(spark, scratch):
 
 
 def test_strict_refresh_aborts_and_leaves_the_store_unchanged(spark, scratch):
-    import pytest
     from pyspark.errors import PySparkException
     root = os.path.join(scratch, "strict")
     store = TradeStore(spark, root, strict=True)
@@ -84,3 +86,34 @@ def test_state_lookup_refresh_equals_full_rebuild(spark, scratch):
     assert _sorted(store.candles().drop("date")) == _sorted(build_candles(build_silver(full)))
     changed = {r["batch_id"]: r["changed_rows"] for r in store.metrics().collect()}
     assert changed[0] == 4 and changed[1] == 3 and changed.get(2, 0) == 0
+
+
+@pytest.mark.parametrize("broken", ["_clear_missing", "build_candles"])
+def test_a_refresh_that_dies_halfway_is_made_good_by_the_next(spark, scratch, monkeypatch, broken):
+    first = [trade("a", "2024-01-01 10:00:01", 1, 10, 1), trade("b", "2024-01-02 10:00:02", 2, 11, 1)]
+    second = [trade("a", "2024-01-03 11:00:00", 1, 15, 1, ingested=LATE), trade("c", "2024-01-02 10:00:30", 3, 9, 0)]
+    store = TradeStore(spark, os.path.join(scratch, "store"))
+    store.merge(bronze(spark, first), 0)
+
+    def die(*args, **kwargs):
+        raise RuntimeError("killed")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TradeStore if broken == "_clear_missing" else refresh, broken, die)
+        with pytest.raises(RuntimeError, match="killed"):
+            store.merge(bronze(spark, second), 1)
+    store.merge(bronze(spark, second), 1)
+    full = build_silver(bronze(spark, first + second))
+    assert _sorted(store.silver().drop("silver_processed_at")) == _sorted(full.drop("silver_processed_at"))
+    assert _sorted(store.candles().drop("date")) == _sorted(build_candles(full))
+    counts = {r["batch_id"]: (r["changed_rows"], r["violations_valid_quantity"]) for r in store.metrics().collect()}
+    assert counts == {0: (2, 0), 1: (2, 1)}
+    assert store.merge(bronze(spark, second), 2) == []
+
+
+def test_a_lock_left_behind_expires(spark, scratch):
+    lock = os.path.join(scratch, "_lock")
+    run = lambda **limit: refresh.run_exclusive(spark, lock, lambda: "ran", **limit)
+    assert run() == run() == "ran"
+    open(f"{lock}.1", "w").close()
+    assert run() is None and run(stale_after=0) == "ran"

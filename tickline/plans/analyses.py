@@ -170,7 +170,7 @@ def weekday_trend(candles: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 90
         [F.avg("return_pct").alias("mean_return_pct"), F.sum("volume_quote").alias("total_volume_quote")],
         pre_filter=_recent(candles, days, as_of),
         carry={"weekday": wd.cast("int"), "weekday_name": weekday_name(wd)},
-        order_by=[F.col("symbol").asc_nulls_first(), "weekday"])
+        order_by=["weekday", F.col("symbol").asc_nulls_first()])
 
 
 # ---- dashboard KPIs ------------------------------------------------------------------------

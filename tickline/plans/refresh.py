@@ -16,11 +16,17 @@ one. Each micro-batch is merged:
    recomputed and overwritten (dynamic partition overwrite).
 
 A re-sent increment changes nothing, and the result equals a full rebuild.
+
+A batch notes the dates it is about to rewrite before it writes any, and a second note says
+that all were written. If a run dies in between, the next one rewrites those dates too: it
+reduces their rows to one version per trade id again and recomputes their candles.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +37,8 @@ from ..operators.candles import build_candles
 from ..operators.quality import trade_rules, violation_metrics
 from ..operators.trades import dedup_latest
 from ..schemas import CANDLES, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS, with_date_partition
-from ..sources.storage import _fs, empty_partitions, path_exists, read_stored, write_time_ordered
+from ..sources.storage import (_fs, empty_partitions, file_names, path_exists, read_stored, read_text, write_text,
+                               write_time_ordered)
 from ..streaming.sources import read_stream, write_batch
 from ..schemas import BRONZE_TRADES
 from ..operators.quality import FAIL
@@ -82,6 +89,10 @@ class TradeStore:
     def metrics_path(self) -> str:
         return f"{self.root}/refresh_metrics"
 
+    @property
+    def journal_path(self) -> str:
+        return f"{self.root}/_journal"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/bronze"
@@ -152,15 +163,20 @@ class TradeStore:
         store and recompute the candles of those dates."""
         if self.strict:
             validate(changed, FAIL).count()
-        self._record_metrics(changed, batch_id)
+        unfinished = self._unfinished()
+        if str(batch_id) not in unfinished:  # a repeated batch sees only what is left of its changes
+            self._record_metrics(changed, batch_id)
+        dates = sorted({*dates, *(d for noted in unfinished.values() for d in noted)})
         has_table = path_exists(self.spark, self.latest_path)
         if not dates:
             changed.unpersist()
             return []
+        write_text(self.spark, f"{self.journal_path}/{batch_id}.started", "\n".join(d.isoformat() for d in dates))
         if has_table:
             keep = self.latest().filter(_in_dates(dates))
             keep = keep.join(changed.select("trade_id"), _same_id(keep, changed), "left_anti")
-            part = keep.unionByName(changed).checkpoint()
+            part = keep.unionByName(changed)
+            part = (dedup_latest(part) if unfinished else part).checkpoint()
         else:
             part = changed
         write_time_ordered(part, self.latest_path, "trade_ts", layout=self.layout)
@@ -173,8 +189,17 @@ class TradeStore:
             self._clear_missing(self.candles_path, candles, dates, with_date_partition(CANDLES))
         candles.unpersist()
         changed.unpersist()
+        for batch in {*unfinished, str(batch_id)}:
+            write_text(self.spark, f"{self.journal_path}/{batch}.finished", "")
         return dates
 
+    def _unfinished(self) -> dict[str, list[date]]:
+        """The dates of each batch that began to write and didn't end."""
+        names = file_names(self.spark, self.journal_path)
+        batches = [n.removesuffix(".started") for n in names if n.endswith(".started")]
+        return {b: [date.fromisoformat(d) for d in read_text(self.spark, f"{self.journal_path}/{b}.started").split()]
+                for b in batches if f"{b}.finished" not in names}
+
     def _stored_versions(self, ids: DataFrame) -> DataFrame:
         """Stored rows of the given trade ids.
 
@@ -212,13 +237,20 @@ class TradeStore:
         empty_partitions(self.spark, path, "date", [d for d in dates if d not in present], schema)
 
 
-def run_exclusive(spark: SparkSession, lock_path: str, job) -> object:
+def run_exclusive(spark: SparkSession, lock_path: str, job, stale_after: float = 3600) -> object:
     """Run ``job()`` unless another run holds ``lock_path``; one run at a time.
 
-    The lock is a marker file created atomically; it is removed when this run ends.
-    Returns ``None`` when another run is in progress.
+    The lock is a numbered marker file, created atomically and removed when this run ends.
+    A killed run leaves its file behind: once that is ``stale_after`` seconds old, the next
+    run takes the next number. Returns ``None`` when another run is in progress.
     """
-    fs, p = _fs(spark, lock_path)
+    folder, _, name = lock_path.rpartition("/")
+    held = max((int(n.removeprefix(f"{name}.")) for n in file_names(spark, folder) if n.startswith(f"{name}.")), default=0)
+    if held:
+        fs, p = _fs(spark, f"{lock_path}.{held}")
+        if fs.exists(p) and time.time() - fs.getFileStatus(p).getModificationTime() / 1000 < stale_after:
+            return None
+    fs, p = _fs(spark, f"{lock_path}.{held + 1}")
     if not fs.createNewFile(p):
         return None
     try:

@@ -25,7 +25,7 @@ _FRAME = T.StructType([
     T.StructField("data", T.StringType()),
     T.StructField("_corrupt", T.StringType()),
 ])
-_ITEMS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_ITEM = T.MapType(T.StringType(), T.StringType())
 
 BRONZE_COLUMNS = ["trade_id", "symbol", "price", "quantity", "taker_side", "trade_time",
                   "cross_sequence", "is_block_trade", "ingested_at"]
@@ -65,23 +65,19 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     other topics and frames with empty or missing ``data`` give no rows at all. Text is
     kept as sent; ``'NaN'`` is a number, ``'n/a'`` and ``''`` are not.
     """
-    parsed = _parse(frames)
-    malformed = parsed.filter(F.col("j._corrupt").isNotNull()).select(
-        "frame_id", "received_at", F.lit(None).cast(_ITEMS.elementType).alias("item"),
-        F.lit("malformed frame").alias("reject_reason"), F.col("payload").alias("content"))
     data = F.col("j.data")
-    trade_frames = parsed.filter(F.col("j._corrupt").isNull()
-                                 & F.col("j.topic").startswith(TRADE_TOPIC_PREFIX)
-                                 & F.ltrim(data).startswith("["))
-    items = trade_frames.withColumn("items", F.from_json(data, _ITEMS))
-    bad_data = items.filter(F.col("items").isNull()).select(
-        "frame_id", "received_at", F.lit(None).cast(_ITEMS.elementType).alias("item"),
-        F.lit("data is not a list of objects").alias("reject_reason"), data.alias("content"))
-    exploded = items.select("frame_id", "received_at", F.explode("items").alias("item"))
-    exploded = exploded.select("frame_id", "received_at", "item",
-                               _item_problem(F.col("item")).alias("reject_reason"),
-                               F.to_json("item").alias("content"))
-    return exploded.unionByName(malformed).unionByName(bad_data)
+    entry = lambda content, reason: F.struct(content.alias("content"), F.lit(reason).cast("string").alias("reason"))
+    elements = F.from_json(data, T.ArrayType(T.StringType()))
+    is_trades = F.col("j.topic").startswith(TRADE_TOPIC_PREFIX) & F.ltrim(data).startswith("[")
+    entries = (F.when(F.col("j._corrupt").isNotNull(), F.array(entry(F.col("payload"), "malformed frame")))
+               .when(is_trades, F.coalesce(F.transform(elements, lambda e: entry(e, None)),
+                                           F.array(entry(data, "data is not a list")))))
+    # each element is parsed on its own, so a bad one takes no good ones along
+    items = _parse(frames).select("frame_id", "received_at", F.explode(entries).alias("entry")).select(
+        "frame_id", "received_at", F.when(F.col("entry.reason").isNull(), F.from_json("entry.content", _ITEM)).alias("item"),
+        F.col("entry.reason").alias("reason"), F.col("entry.content").alias("content"))
+    problem = F.when(F.col("item").isNull(), "item is not an object").otherwise(_item_problem(F.col("item")))
+    return items.select("frame_id", "received_at", "item", F.coalesce("reason", problem).alias("reject_reason"), "content")
 
 
 def items_to_bronze(decoded: DataFrame) -> DataFrame:

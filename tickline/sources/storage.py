@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names in a small folder; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
