@@ -24,9 +24,10 @@ LEAST_LENGTH = 40
 #: Line numbers that are sent to every task, at most 30 bytes each; more are joined by shuffling.
 FEW_LINES = 2_000_000
 
-#: Letters whose counts are compared before the edit distance. An edit changes the counts
-#: of two letters at most, each by one.
+#: Letters whose counts are compared before the edit distance: in the first LETTERS_IN
+#: characters while pairs are searched, then in the whole lines that met.
 LETTERS = "etaoinsrhldc"
+LETTERS_IN = 256
 
 
 def _line_key(line: Column) -> Column:
@@ -34,51 +35,58 @@ def _line_key(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("h1"), F.xxhash64(line, F.lit(1)).alias("h2"))
 
 
-def _keys(line: Column, length: Column, places: list[tuple[int, int, int]]) -> Column:
-    """Hashed pieces of a line, each with the number of its part and the length of the line
-    that it is a part of. ``places`` has (how much shorter that line is, part, characters by
-    which the piece is moved).
-
-    One short function goes over the places: written out for each, they would make a method
-    too long for Java to compile.
+def _places() -> Column:
+    """Where to cut a line: the parts under which it is indexed, and those (``wanted``) under
+    which it finds the similar lines that are no longer than itself. These are ``shorter`` by
+    some characters, and their ``part`` may have moved by ``move`` characters.
     """
-    def key(place: Column) -> Column:
-        other, part = length - place["shorter"], place["part"]
-        # the last parts take the characters that are left over
-        least, longer = F.floor(other / (EDITS + 1)), other % (EDITS + 1)
-        before = F.greatest(part - (EDITS + 1) + longer, F.lit(0))
-        size = least + (part >= EDITS + 1 - longer).cast("int")
-        return F.xxhash64(other, part, line.substr((part * least + before + place["move"] + 1).cast("int"), size.cast("int")))
-
-    each = [F.struct(F.lit(s).alias("shorter"), F.lit(p).alias("part"), F.lit(m).alias("move")) for s, p, m in places]
-    return F.transform(F.array(*each), key)
-
-
-def _indexed(line: Column, length: Column) -> Column:
-    return _keys(line, length, [(0, part, 0) for part in range(EDITS + 1)])
-
-
-def _probes(line: Column, length: Column) -> Column:
-    """Keys under which a line finds the similar ones that are no longer than itself."""
-    places = []
+    places = [(False, 0, part, 0) for part in range(EDITS + 1)]
     for shorter in range(EDITS + 1):
         for part in range(EDITS + 1):
             # edits before the part move it; so do those after it, counted from the end
             low = max(-part, shorter - (EDITS - part))
             high = min(part, shorter + (EDITS - part))
-            places += [(shorter, part, move) for move in range(low, high + 1)]
-    return _keys(line, length, places)
+            places += [(True, shorter, part, move) for move in range(low, high + 1)]
+    names = ("wanted", "shorter", "part", "move")
+    return F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(place, names))) for place in places))
 
 
-def _letter_code(line: Column) -> Column:
-    """Counts of LETTERS modulo 4, in two bits each that differ by one bit from count to count."""
-    code, length = F.lit(0).cast("long"), F.octet_length(line)
+def _with_segments(lines: DataFrame) -> DataFrame:
+    """One row per line and place, with ``segment`` in place of the text: a hash of the piece,
+    the number of its part and the length of the line that it is a part of.
+
+    Exploding the places keeps this in compiled code; a function over an array of them isn't.
+    """
+    place = F.col("place")
+    other, part = F.col("length") - place["shorter"], place["part"]
+    # the last parts take the characters that are left over
+    longer = other % (EDITS + 1)
+    least = ((other - longer) / (EDITS + 1)).cast("int")
+    before = F.greatest(part - (EDITS + 1) + longer, F.lit(0))
+    size = least + (part >= EDITS + 1 - longer).cast("int")
+    piece = F.col("line").substr(part * least + before + place["move"] + 1, size)
+    return lines.withColumn("place", F.explode(_places())).select(
+        *(c for c in lines.columns if c != "line"), place["wanted"].alias("wanted"), F.xxhash64(other, part, piece).alias("segment"))
+
+
+def _letter_code(text: Column) -> Column:
+    """Counts of LETTERS modulo 4, in two bits each that differ by one bit from count to count.
+
+    An edit changes two counts at most, each by one. That also holds for counts in the first
+    characters of a line: there, those of the letter that comes in and of the one that goes out.
+    """
+    code = F.lit(0).cast("long")
     for letter in LETTERS:
-        count = length - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter), F.lit("")))
         code = F.shiftleft(code, 2).bitwiseOR(count.bitwiseXOR(F.shiftright(count, 1)).bitwiseAND(3).cast("long"))
     return code
 
 
+def _alike(letters: str, other: str) -> Column:
+    """Whether two lines with these letter codes can be within EDITS edits."""
+    return F.bit_count(F.col(letters).bitwiseXOR(F.col(other))) <= 2 * EDITS
+
+
 def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Lines to drop, as ``doc_id`` and ``dropped`` (sorted line numbers from 0).
 
@@ -101,24 +109,24 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
         facts.where("length is not null").join(firsts.where("times > 1"), "key").where("place <> first")
         .select("place.doc_id", "place.at").distinct(), "repeats"))
     distinct = long_lines.join(repeats, ["doc_id", "at"], "left_anti")
-    line, size = F.col("line"), F.col("length")
-    coded = scratch.write(distinct.select(
-        F.xxhash64("doc_id", "at").alias("id"), "doc_id", "at", size.cast("int").alias("length"), _letter_code(line).alias("letters"),
-        _indexed(line, size).alias("parts"), _probes(line, size).alias("wanted")), "coded")
-    a = coded.select("id", "length", "letters", F.explode("parts").alias("segment")).alias("a")
-    b = coded.select("id", "length", "letters", F.explode("wanted").alias("segment")).alias("b")
+    coded = scratch.write(_with_segments(distinct.select(
+        F.xxhash64("doc_id", "at").alias("id"), "line", F.col("length").cast("int").alias("length"),
+        _letter_code(F.substring("line", 1, LETTERS_IN)).alias("letters"))), "coded")
+    a, b = coded.where("not wanted").alias("a"), coded.where("wanted").alias("b")
     c = F.col
     pairs = scratch.write(
         a.join(b, (c("a.segment") == c("b.segment")) & (c("a.id") != c("b.id"))
                # lines of one length find each other both ways
                & ((c("a.length") < c("b.length")) | (c("a.id") < c("b.id")))
-               & (F.bit_count(c("a.letters").bitwiseXOR(c("b.letters"))) <= 2 * EDITS))
+               & _alike("a.letters", "b.letters"))
         .select(c("a.id").alias("x"), c("b.id").alias("y")).distinct(), "pairs")
     met = broadcast_if_small(scratch.write(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "met"))
-    places = broadcast_if_small(scratch.write(coded.select("id", "doc_id", "at").join(met, "id", "left_semi"), "met-places"))
-    texts = scratch.write(long_lines.join(places, ["doc_id", "at"]).select("id", F.struct("doc_id", "at").alias("place"), "line"), "texts")
-    x, y = (texts.select(c("id").alias(n), c("place").alias(f"{n}_place"), c("line").alias(f"{n}_line")) for n in "xy")
-    edited = pairs.join(x, "x").join(y, "y").where(F.levenshtein("x_line", "y_line", EDITS) >= 0).select(
+    texts = scratch.write(long_lines.select(F.xxhash64("doc_id", "at").alias("id"), F.struct("doc_id", "at").alias("place"), "line")
+                          .join(met, "id").withColumn("letters", _letter_code(c("line"))), "texts")
+    x, y = (texts.select(c("id").alias(n), c("place").alias(f"{n}_place"), c("line").alias(f"{n}_line"), c("letters").alias(f"{n}_letters")) for n in "xy")
+    # the table of pairs is small on disk, but comparing them isn't quick: spread them over all tasks
+    spread = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "x", "y")
+    edited = spread.join(x, "x").join(y, "y").where(_alike("x_letters", "y_letters")).where(F.levenshtein("x_line", "y_line", EDITS) >= 0).select(
         F.greatest("x_place", "y_place").alias("first")).distinct()
 
     # an edited line takes its own copies along; of other lines, the first one stays
