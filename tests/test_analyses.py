@@ -1,7 +1,10 @@
 """Dashboard quirks on hand-made candles: rolling-summary endpoints and bucket look-backs."""
 
+import os
+
 from datetime import datetime, timedelta
 
+from tickline import catalog
 from tickline import schemas
 from tickline.plans.analyses import kpis_24h, rolling_summary, window_summary
 
@@ -80,3 +83,13 @@ def test_alert_thresholds_are_strict(spark):
     assert got == [(15, "Buy"), (45, "Sell")]
     hours = [(r["block_trades"], r["trades"]) for r in block_trade_alerts(c).collect()]
     assert hours == [(4, 20)]
+
+
+def test_timeline_range_with_an_open_side(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    from_30th = catalog.timeline_date_range(spark, tables, start="2025-03-30", end=None)
+    until_29th = catalog.timeline_date_range(spark, tables, start=None, end="2025-03-29")
+    everything = catalog.timeline_date_range(spark, tables, start="1970-01-01", end=None)
+    assert from_30th.filter("ts < timestamp'2025-03-30 00:00:00'").isEmpty()
+    assert until_29th.filter("ts >= timestamp'2025-03-30 00:00:00'").isEmpty()
+    assert from_30th.count() + until_29th.count() == everything.count()

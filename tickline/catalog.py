@@ -19,7 +19,7 @@ from .plans import analyses as A
 from .plans import forecast_view as FV
 from .plans import monitoring as M
 from .plans import timeline as TL
-from .plans.instruments import InstrumentStore, instrument_latest as current_instruments
+from .plans.instruments import InstrumentStore, instrument_latest as current_instruments, trades_by_version
 from .plans.lookback import DEFAULT_AS_OF
 from .plans.refresh import TradeStore, run_exclusive
 from .plans.silver import realtime_trades as _realtime, silver_from_latest
@@ -387,6 +387,12 @@ def price_history_and_forecast(spark, tables_dir):
     return TL.price_history_and_forecast(wh.candles(), wh.forecasts())
 
 
+def timeline_date_range(spark, tables_dir, start: str | None = "2025-03-29", end: str | None = "2025-03-30"):
+    """The dashboard line over a chosen range of UTC dates, for history and forecast alike."""
+    wh = _wh(spark, tables_dir)
+    return TL.price_history_and_forecast(wh.candles(), wh.forecasts(), start=start, end=end)
+
+
 # ---- monitoring ------------------------------------------------------------------------------
 
 def stale_symbols(spark, tables_dir):
@@ -411,6 +417,11 @@ def forecast_accuracy(spark, tables_dir):
     return M.forecast_accuracy(wh.forecasts(), wh.candles())
 
 
+def forecast_backtest(spark, tables_dir, first: str = "2025-03-17", last: str = "2025-03-30"):
+    """Walk-forward test of the two-hour forecast: errors and coverage per day and symbol."""
+    return M.forecast_backtest(_candles(spark, tables_dir), first, last)
+
+
 def interval_breaches(spark, tables_dir):
     """Realised closes that fell outside the forecast's interval."""
     wh = _wh(spark, tables_dir)
@@ -456,6 +467,11 @@ def instrument_history(spark, tables_dir):
         "symbol", *INSTRUMENT_ATTRIBUTES, "valid_from", "valid_to")
 
 
+def trades_by_instrument_version(spark, tables_dir):
+    """Trades per instrument version in force at their time, and those outside any listing."""
+    return trades_by_version(silver_trades(spark, tables_dir), instrument_history(spark, tables_dir))
+
+
 # ---- incremental refresh ----------------------------------------------------------------
 
 def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import MICROS_PER_SECOND, date_literal, parse_duration, to_micros, ts_literal
@@ -24,19 +24,21 @@ def z_value(width: float) -> float:
 
 
 def linear_trend_forecast(df: DataFrame, time_col: str, value_col: str, group_cols: list[str],
-                          origin: str, until: str, every: str = "1 minute", width: float = 0.95,
+                          origin: str | Column, until: str | Column, every: str = "1 minute", width: float = 0.95,
                           z: float | None = None, min_points: int = 3) -> DataFrame:
     """Forecast ``value_col`` per group on a grid from one step after each group's last
     observation up to ``until`` inclusive.
 
     ``x`` is measured in steps of ``every`` from ``origin`` (centring on a recent instant
     keeps the regression sums well conditioned). Groups with fewer than ``min_points``
-    points give no rows. Returns ``ds``, the group columns, ``y_forecast``, ``y_lower``
+    points give no rows. ``origin`` and ``until`` may be Columns of the group columns, so that
+    each group has its own. Returns ``ds``, the group columns, ``y_forecast``, ``y_lower``
     and ``y_upper``.
     """
     step_us = int(parse_duration(every).total_seconds() * MICROS_PER_SECOND)
-    origin_us = to_micros(origin)
-    x = (F.unix_micros(time_col) - F.lit(origin_us)) / F.lit(float(step_us))
+    origin_us = F.unix_micros(origin) if isinstance(origin, Column) else F.lit(to_micros(origin))
+    end = until if isinstance(until, Column) else ts_literal(until)
+    x = (F.unix_micros(time_col) - origin_us) / F.lit(float(step_us))
     y = F.col(value_col).cast("double")
     fit = (df.filter(F.col(value_col).isNotNull())
              .select(*group_cols, F.col(time_col).alias("_t"), x.alias("_x"), y.alias("_y"))
@@ -51,10 +53,10 @@ def linear_trend_forecast(df: DataFrame, time_col: str, value_col: str, group_co
               .withColumn("s", F.sqrt(F.greatest(F.lit(0.0), F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"))
                                       / (F.col("n") - F.lit(2)).cast("double"))))
     start = F.timestamp_micros(F.unix_micros("last_t") + F.lit(step_us))
-    grid = F.sequence(start, ts_literal(until), F.make_dt_interval(secs=F.lit(step_us / MICROS_PER_SECOND)))
-    points = (fit.filter(start <= ts_literal(until))
+    grid = F.sequence(start, end, F.make_dt_interval(secs=F.lit(step_us / MICROS_PER_SECOND)))
+    points = (fit.filter(start <= end)
                  .withColumn("ds", F.explode(grid)))
-    xd = (F.unix_micros("ds") - F.lit(origin_us)) / F.lit(float(step_us))
+    xd = (F.unix_micros("ds") - origin_us) / F.lit(float(step_us))
     zz = z if z is not None else z_value(width)
     half = F.lit(zz) * F.col("s") * F.sqrt(F.lit(1.0) + F.lit(1.0) / F.col("n").cast("double")
                                             + (xd - F.col("x_bar")) * (xd - F.col("x_bar")) / F.col("sxx"))

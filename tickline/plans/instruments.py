@@ -36,6 +36,22 @@ def instrument_history(changes: DataFrame) -> DataFrame:
     return version_history(changes, ["symbol"], "changed_at", "landed_at", is_delete(), ATTRIBUTES, TRACKED)
 
 
+def trades_by_version(silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Trades, their value and their first and last time per symbol and instrument version.
+
+    A trade belongs to the version in force at its time. Trades outside any listing form one
+    more row per symbol, with NULL version columns. Versions of a symbol don't overlap, so no
+    trade counts twice.
+    """
+    version = history.select(F.col("symbol").alias("listed"), "valid_from", "valid_to", "status", "tick_size")
+    in_force = ((F.col("symbol") == F.col("listed")) & (F.col("valid_from") <= F.col("trade_ts"))
+                & (F.col("valid_to").isNull() | (F.col("trade_ts") < F.col("valid_to"))))
+    return silver.select("symbol", "trade_ts", "notional_usd").join(version, in_force, "left").groupBy(
+        "symbol", "valid_from", "status", "tick_size").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("notional_usd").alias("notional_usd"),
+        F.min("trade_ts").alias("first_trade_ts"), F.max("trade_ts").alias("last_trade_ts"))
+
+
 @dataclass
 class InstrumentStore:
     spark: SparkSession

@@ -32,11 +32,12 @@ def since_days(days: int, as_of: str = DEFAULT_AS_OF, ts_col: str = "window_star
     return _date_col(df, ts_col) >= date_literal(first)
 
 
-def dates_between(start: str, end: str, ts_col: str = "window_start",
+def dates_between(start: str | None, end: str | None, ts_col: str = "window_start",
                   df: DataFrame | None = None) -> Column:
-    """Rows whose UTC date lies in [start, end], both inclusive."""
+    """Rows whose UTC date lies in [start, end], both inclusive; a side that is None is open."""
     d = _date_col(df, ts_col)
-    return (d >= date_literal(start)) & (d <= date_literal(end))
+    after = d >= date_literal(start) if start else F.lit(True)
+    return after & (d <= date_literal(end)) if end else after
 
 
 def since_bucket(duration, grain_seconds: int, as_of: str = DEFAULT_AS_OF,

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arith import div
-from ..functions.timebuckets import (MICROS_PER_SECOND, parse_duration, time_bucket, ts_literal,
+from ..functions.timebuckets import (MICROS_PER_SECOND, parse_duration, time_bucket, to_utc_datetime, ts_literal,
                                      utc_date)
+from ..operators.forecast import linear_trend_forecast
 from ..operators.percentiles import exact_percentiles
 from .intraday import intraday_view
-from .lookback import DEFAULT_AS_OF
+from .lookback import DEFAULT_AS_OF, dates_between
 from .silver import realtime_trades
 
 
@@ -100,6 +103,37 @@ def forecast_accuracy(forecast: DataFrame, candles: DataFrame) -> DataFrame:
         (div(F.count_if(inside).cast("double"), covered.cast("double")) * F.lit(100.0)).alias("coverage_pct"))
 
 
+def forecast_backtest(candles: DataFrame, first: str, last: str, train_days: int = 14,
+                      hours_ahead: int = 2, z: float = 1.959964) -> DataFrame:
+    """Errors and interval coverage of the forecasts that would have been made at 00:00 UTC of
+    each day from ``first`` to ``last``, per symbol.
+
+    All runs are fitted in one aggregation: a candle counts for each run whose training days
+    hold it. No run is fitted on candles at or after its ``as_of``. A close within a relative
+    1e-9 of a bound counts as inside.
+    """
+    day = timedelta(days=1)
+    from_day, to_day = to_utc_datetime(first).date() - train_days * day, to_utc_datetime(last).date()
+    midnight = time_bucket("window_start", 86400)
+    runs = F.sequence(F.greatest(midnight + F.lit(day), ts_literal(first)),
+                      F.least(midnight + F.lit(train_days * day), ts_literal(last)), F.lit(day))
+    train = (candles.filter(F.col("symbol").isNotNull()
+                            & dates_between(from_day.isoformat(), (to_day - day).isoformat(), df=candles))
+             .select("symbol", "window_start", "close_price", F.explode(runs).alias("as_of")))
+    forecast = linear_trend_forecast(train, "window_start", "close_price", ["as_of", "symbol"], F.col("as_of"),
+                                     F.col("as_of") + F.lit(timedelta(hours=hours_ahead)), z=z)
+    until_day = to_day + timedelta(hours=hours_ahead)  # a date takes whole days only
+    realised = candles.filter(dates_between(from_day.isoformat(), until_day.isoformat(), df=candles)).select(
+        "symbol", F.col("window_start").alias("ds"), "close_price")
+    close, e = F.col("close_price"), F.col("close_price") - F.col("y_forecast")
+    inside = ((close >= F.col("y_lower") - F.abs("y_lower") * F.lit(1e-9))
+              & (close <= F.col("y_upper") + F.abs("y_upper") * F.lit(1e-9)))
+    return forecast.join(realised, ["symbol", "ds"]).groupBy("as_of", "symbol").agg(
+        F.count(F.lit(1)).alias("points"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        (F.avg(div(F.abs(e), close)) * F.lit(100.0)).alias("mape_pct"),
+        (F.avg(inside.cast("double")) * F.lit(100.0)).alias("coverage_pct"))
+
+
 def interval_breaches(forecast: DataFrame, candles: DataFrame) -> DataFrame:
     pairs = forecast_pairs(forecast, candles).filter(F.col("y_lower").isNotNull() & F.col("y_upper").isNotNull())
     breach = (F.when(F.col("close_price") < F.col("y_lower"), F.lit("Below"))

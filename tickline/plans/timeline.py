@@ -106,16 +106,18 @@ def price_history_and_forecast(candles: DataFrame, forecast: DataFrame, as_of: s
                                end: str | None = None) -> DataFrame:
     """The dashboard line: 15-minute closes, then every forecast point with its bounds.
 
-    ``start`` and ``end`` (UTC dates, inclusive) replace the look-back for the history.
+    ``start`` and ``end`` (UTC dates, inclusive) replace the look-back and bound the forecast
+    as well; with only one of them, the other side is open.
     """
     v = intraday_view(candles)
-    bound = (dates_between(start, end, df=candles) if start and end
+    bound = (dates_between(start, end, df=candles) if start or end
              else since_bucket(f"{days} days", 900, as_of, df=candles))
     history = v.query(["close"], ["symbol", "ts_15m"], pre_filter=bound).select(
         "symbol", F.col("ts_15m").alias("ts"), F.lit(HISTORY).alias("series"),
         F.col("close").alias("price"), F.lit(None).cast("double").alias("lower"),
         F.lit(None).cast("double").alias("upper"))
-    future = forecast.filter(F.col("y_forecast").isNotNull() & (F.col("y_forecast") > 0)).select(
+    future = forecast.filter(F.col("y_forecast").isNotNull() & (F.col("y_forecast") > 0)
+                             & dates_between(start, end, "ds")).select(
         "symbol", F.col("ds").alias("ts"), F.lit(FORECAST).alias("series"),
         F.col("y_forecast").alias("price"), F.col("y_lower").alias("lower"), F.col("y_upper").alias("upper"))
     return history.unionByName(future).orderBy("ts", F.col("symbol").asc_nulls_first(), "series")
