@@ -1,7 +1,6 @@
 """Dashboard quirks on hand-made candles: rolling-summary endpoints and bucket look-backs."""
 
 import os
-
 from datetime import datetime, timedelta
 
 from tickline import catalog

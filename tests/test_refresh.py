@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tickline import catalog
 from tickline.operators.candles import build_candles
 from tickline.plans import refresh
 from tickline.plans.refresh import TradeStore
@@ -117,3 +118,11 @@ def test_a_lock_left_behind_expires(spark, scratch):
     assert run() == run() == "ran"
     open(f"{lock}.1", "w").close()
     assert run() is None and run(stale_after=0) == "ran"
+
+
+def test_a_later_cycle_leaves_only_its_own_forecast(spark, data_root, tmp_path):
+    tables, root = f"{data_root}/sf0.001", str(tmp_path / "cycle")
+    catalog.refresh_cycle(spark, tables, as_of="2025-03-30 00:00:00", root=root).count()
+    kept = catalog.refresh_cycle(spark, tables, as_of="2025-03-31 00:00:00", root=root)
+    alone = catalog.refresh_cycle(spark, tables, as_of="2025-03-31 00:00:00")
+    assert kept.count() == alone.count() > 0

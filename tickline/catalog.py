@@ -495,7 +495,7 @@ def refresh_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
     def job():
         store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
         fc = forecast_close(store.candles(), as_of)
-        write_time_ordered(fc, forecast_path, "ds", mode="overwrite")
+        write_time_ordered(fc, forecast_path, "ds", whole_table=True)
         return True
 
     run_exclusive(spark, f"{base}/_refresh.lock", job)

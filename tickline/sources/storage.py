@@ -108,7 +108,8 @@ def files_for(spark: SparkSession, input_bytes: int, bytes_per_file: int = 256 <
 
 def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "overwrite",
                        files: int | None = None, partition_col: str = "date",
-                       max_records_per_file: int = 5_000_000, layout: str = "range") -> None:
+                       max_records_per_file: int = 5_000_000, layout: str = "range",
+                       whole_table: bool = False) -> None:
     """Store ``df`` partitioned by the UTC date of ``time_col``, in time order.
 
     ``layout='range'`` range-partitions on (date, time) first, so every file holds a
@@ -117,7 +118,8 @@ def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "ove
     rows by (date, time): no shuffle, and every file is still time-ordered inside, so row
     groups carry narrow time statistics. It suits large tables that were just shuffled
     by another key (silver after deduplication). ``mode='overwrite'`` with dynamic
-    partition overwrite replaces only the dates present in ``df``.
+    partition overwrite replaces only the dates present in ``df``; with ``whole_table`` it
+    replaces all of them.
     """
     spark = df.sparkSession
     if partition_col not in df.columns:
@@ -131,7 +133,7 @@ def write_time_ordered(df: DataFrame, path: str, time_col: str, mode: str = "ove
     else:
         raise ValueError(f"unknown layout {layout!r}")
     (ordered.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_col)
         .parquet(path))
