@@ -162,7 +162,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     column, is that of the shortened text. Other documents stay as they are.
     """
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        dropped = scratch.write(repeated_lines(docs, scratch), "dropped").withColumnRenamed("doc_id", "of")
+        # only the line numbers are stored; texts are shortened as the result is read
+        dropped = scratch.keep(repeated_lines(docs, scratch)).withColumnRenamed("doc_id", "of")
         # texts needn't move while the line numbers to drop are few, whatever documents they are in
         few = dropped.select(F.explode("dropped")).limit(FEW_LINES + 1).count() <= FEW_LINES
         dropped = F.broadcast(dropped) if few else dropped
@@ -172,6 +173,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         text = F.when(F.col("of").isNull(), F.col("old")).otherwise(F.array_join(kept, "\n"))
         columns = {"text": F.col("new"), "n_chars": F.when(F.col("of").isNull(), F.col("doc")["n_chars"]).otherwise(
             F.length("new")) if "n_chars" in docs.columns else None}
-        return scratch.keep(
-            joined.withColumn("new", text).where(F.col("of").isNull() | F.col("new").rlike(r"[^\x20\x09-\x0D]"))
-            .select(*((columns[c] if c in columns else F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns)))
+        return (joined.withColumn("new", text).where(F.col("of").isNull() | F.col("new").rlike(r"[^\x20\x09-\x0D]"))
+                .select(*((columns[c] if c in columns else F.col("doc")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns)))

@@ -125,7 +125,8 @@ def mixed_documents(docs: DataFrame, **plan) -> DataFrame:
     with Scratch(docs.sparkSession, "mixing") as scratch:
         facts = {"size": word_count(F.col("text")), "key": mixing_key(F.col("doc_id"))}
         measured = scratch.write(docs.select("source", *(c.alias(n) for n, c in facts.items())), "measured")
-        thresholds = source_thresholds(measured, scratch, **plan)
+        # only the thresholds are stored; texts are filtered as the result is read
+        thresholds = scratch.keep(source_thresholds(measured, scratch, **plan))
         packed = docs.select("source", F.struct(*own).alias("doc"), *(c.alias(n) for n, c in facts.items()))
-        taken = with_repeats(packed, scratch.write(thresholds, "thresholds")).where("size > 0 and repeats > 0")
-        return scratch.keep(taken.withColumn("time", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc.*"))
+        taken = with_repeats(packed, thresholds).where("size > 0 and repeats > 0")
+        return taken.withColumn("time", F.explode(F.sequence(F.lit(1), "repeats"))).select("doc.*")
