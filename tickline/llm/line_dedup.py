@@ -24,10 +24,9 @@ LEAST_LENGTH = 40
 #: Line numbers that are sent to every task, at most 30 bytes each; more are joined by shuffling.
 FEW_LINES = 2_000_000
 
-#: Letters whose counts are compared before the edit distance: in the first LETTERS_IN
-#: characters while pairs are searched, then in the whole lines that met.
-LETTERS = "etaoinsrhldc"
-LETTERS_IN = 256
+#: Characters whose counts are compared while pairs are searched, before the edit distance.
+#: Copies of a long line that differ by a word share segments but seldom all of these counts.
+LETTERS = "etaoinsrhldcumpgwybvkfxj"
 
 
 def _line_key(line: Column) -> Column:
@@ -72,8 +71,7 @@ def _with_segments(lines: DataFrame) -> DataFrame:
 def _letter_code(text: Column) -> Column:
     """Counts of LETTERS modulo 4, in two bits each that differ by one bit from count to count.
 
-    An edit changes two counts at most, each by one. That also holds for counts in the first
-    characters of a line: there, those of the letter that comes in and of the one that goes out.
+    An edit changes two counts at most, each by one.
     """
     code = F.lit(0).cast("long")
     for letter in LETTERS:
@@ -111,7 +109,7 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     distinct = long_lines.join(repeats, ["doc_id", "at"], "left_anti")
     coded = scratch.write(_with_segments(distinct.select(
         F.xxhash64("doc_id", "at").alias("id"), "line", F.col("length").cast("int").alias("length"),
-        _letter_code(F.substring("line", 1, LETTERS_IN)).alias("letters"))), "coded")
+        _letter_code(F.col("line")).alias("letters"))), "coded")
     a, b = coded.where("not wanted").alias("a"), coded.where("wanted").alias("b")
     c = F.col
     pairs = scratch.write(
@@ -122,11 +120,11 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .select(c("a.id").alias("x"), c("b.id").alias("y")).distinct(), "pairs")
     met = broadcast_if_small(scratch.write(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "met"))
     texts = scratch.write(long_lines.select(F.xxhash64("doc_id", "at").alias("id"), F.struct("doc_id", "at").alias("place"), "line")
-                          .join(met, "id").withColumn("letters", _letter_code(c("line"))), "texts")
-    x, y = (texts.select(c("id").alias(n), c("place").alias(f"{n}_place"), c("line").alias(f"{n}_line"), c("letters").alias(f"{n}_letters")) for n in "xy")
+                          .join(met, "id"), "texts")
+    x, y = (texts.select(c("id").alias(n), c("place").alias(f"{n}_place"), c("line").alias(f"{n}_line")) for n in "xy")
     # the table of pairs is small on disk, but comparing them isn't quick: spread them over all tasks
     spread = pairs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "x", "y")
-    edited = spread.join(x, "x").join(y, "y").where(_alike("x_letters", "y_letters")).where(F.levenshtein("x_line", "y_line", EDITS) >= 0).select(
+    edited = spread.join(x, "x").join(y, "y").where(F.levenshtein("x_line", "y_line", EDITS) >= 0).select(
         F.greatest("x_place", "y_place").alias("first")).distinct()
 
     # an edited line takes its own copies along; of other lines, the first one stays
