@@ -23,6 +23,9 @@ MARKER = "▁"
 #: A task's chunk table starts anew beyond this many characters, so its memory is bounded.
 TABLE_CHARS = 1 << 22
 
+#: New words that one call of the library segments; a call costs more than a word.
+TOGETHER = 100
+
 
 class ChunkTable:
     """Distinct marked words, each with its ids and its decoded text."""
@@ -37,39 +40,68 @@ class ChunkTable:
             raise ValueError("only models that mark every space and the start of a text are supported")
         self.chunks = re.compile(f"{MARKER}+[^{MARKER}]*")
         self.anchor = self.pieces.encode("a")
+        self.marked = np.array([name.startswith(MARKER) for name in names])
+        self.names = [name.replace(MARKER, " ") for name in names]
+        p = self.pieces
+        # pieces whose text depends on others: bytes of longer characters, and special ones
+        self.odd = np.array([p.is_byte(i) or p.is_unknown(i) or p.is_control(i) or p.is_unused(i) for i in range(len(names))])
+        for i in range(128):
+            byte = p.piece_to_id(f"<0x{i:02X}>")
+            if p.is_byte(byte):
+                self.names[byte], self.odd[byte] = chr(i), False
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-        self.texts: list[str] = []
+        self.ids: dict[str, bytes] = {}  # as 32-bit numbers
+        self.texts: dict[str, str] = {}
         self.chars = 0
 
     def _add(self, chunks: list[str]) -> None:
+        # words after a single marker can be told apart again by their markers
+        single = [c for c in chunks if c[1:] and c[1] != MARKER]
+        for start in range(0, len(single), TOGETHER):
+            self._add_words(single[start:start + TOGETHER])
+        self._add_alone([c for c in chunks if not c[1:] or c[1] == MARKER])
+
+    def _add_words(self, chunks: list[str]) -> None:
+        ids = np.array(self.pieces.encode("".join(chunks)[1:]), dtype=np.int32)
+        starts = np.flatnonzero(self.marked[ids]).tolist()
+        if len(starts) != len(chunks):
+            return self._add_alone(chunks)
+        ends, texts = [*starts[1:], len(ids)], [self.names[i] for i in ids.tolist()]
+        raw = ids.tobytes()
+        odd = np.logical_or.reduceat(self.odd[ids], starts).tolist()
+        for chunk, start, end, look in zip(chunks, starts, ends, odd):
+            text = self.pieces.decode(self.anchor + ids[start:end].tolist())[1:] if look else "".join(texts[start:end])
+            self._store(chunk, raw[4 * start:4 * end], text)
+
+    def _add_alone(self, chunks: list[str]) -> None:
         # The library marks the start of a text itself, so the first marker is left out. A
         # lone marker would then be an empty text, which has no ids.
         found = self.pieces.encode([chunk[1:] for chunk in chunks], num_threads=1)
         for chunk, ids in zip(chunks, found):
             ids = ids or [self.pieces.piece_to_id(MARKER)]
-            self.places[chunk] = len(self.ids)
-            self.ids.append(np.array(ids, dtype=np.int32))
-            self.texts.append(self.pieces.decode(self.anchor + ids)[1:])
-            self.chars += len(chunk)
+            self._store(chunk, np.array(ids, dtype=np.int32).tobytes(), self.pieces.decode(self.anchor + ids)[1:])
+
+    def _store(self, chunk: str, ids: bytes, text: str) -> None:
+        self.ids[chunk] = ids
+        self.texts[chunk] = text
+        self.chars += len(chunk)
 
     def encode(self, text: str) -> tuple[np.ndarray, str]:
         """The ids of a whole text, and the text that they decode to."""
         if not text:
             return np.zeros(0, dtype=np.int32), ""
         chunks = self.chunks.findall(MARKER + text.replace(" ", MARKER))
-        new = [c for c in dict.fromkeys(chunks) if c not in self.places]
+        new = [c for c in dict.fromkeys(chunks) if c not in self.ids]
         if new:
             if self.chars > TABLE_CHARS:
                 self.clear()
                 new = list(dict.fromkeys(chunks))
             self._add(new)
-        places = [self.places[c] for c in chunks]
         # decoding drops the mark at the start of the text
-        return np.concatenate([self.ids[p] for p in places]), "".join([self.texts[p] for p in places])[1:]
+        ids = b"".join([self.ids[c] for c in chunks])
+        return np.frombuffer(ids, dtype=np.int32), "".join([self.texts[c] for c in chunks])[1:]
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
