@@ -53,5 +53,15 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert kept == {i: i % 9 > 1 for i in range(900)}
 
 
+def test_copies_of_one_junk_text_are_rejected_at_a_third_of_a_group(spark):
+    """The junk is made up for the test."""
+    rng = random.Random(3)
+    junk = "".join(f"{w.upper()}!! " for w in prose(rng, 60).split())
+    texts = [junk if i % 3 == 0 else prose(rng, rng.choice([25, 60, 200, 800])) for i in range(900)]
+    rows = [(i, "en", "a", t, None, None) for i, t in enumerate(texts)]
+    kept = {r.doc_id: r.kept for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i: i % 3 > 0 for i in range(900)}
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -3,8 +3,8 @@
 Each text becomes a few counts. Documents within the fixed limits are compared with others
 of their language and source: a vector of transformed shares is an outlier when its
 Mahalanobis distance from the group's minimum-covariance-determinant estimate is too large.
-The estimate ignores the quarter of the group that fits worst, so junk can't hide itself by
-being frequent.
+The estimate rests on the half of the group that fits best, so junk can't hide itself by
+being frequent, as long as it is the smaller part.
 
 A group's mean and covariance are sums over its rows. Spark adds them up before each
 shuffle, so a source may hold any share of all documents.
@@ -46,7 +46,7 @@ FEATURES = {
 }
 
 #: Share of a group that the estimate rests on, and steps that concentrate it.
-CORE, STEPS = 0.75, 3
+CORE, STEPS = 0.5, 3
 
 #: Least number of documents that a group is estimated from.
 LEAST_ROWS = 200
@@ -103,20 +103,37 @@ def _names() -> list[str]:
     return list(FEATURES)
 
 
-def _moments() -> list[Column]:
+def _moments() -> Column:
+    """Number of rows, sums of the features, and sums of their products, in one array."""
     names = _names()
-    return [F.count("*").alias("rows"), F.array(*(F.sum(x) for x in names)).alias("sums"),
-            F.array(*(F.sum(F.col(x) * F.col(y)) for x in names for y in names)).alias("products")]
+    return F.array(F.count("*").cast("double"), *(F.sum(x) for x in names),
+                   *(F.sum(F.col(x) * F.col(y)) for x in names for y in names))
+
+
+def _core_moments(near: DataFrame) -> DataFrame:
+    """Moments of each group's rows closer than ``cut`` (``inner``) and of those at it (``edge``)."""
+    parts = near.where("distance <= cut").groupBy("group", "size", (F.col("distance") == F.col("cut")).alias("at_cut")).agg(
+        _moments().alias("moments"))
+    return parts.groupBy("group", "size").agg(
+        F.first(F.when(~F.col("at_cut"), F.col("moments")), True).alias("inner"),
+        F.first(F.when(F.col("at_cut"), F.col("moments")), True).alias("edge"))
 
 
 def _solve(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Mean and inverse covariance of each group, from its sums."""
+    """Mean and inverse covariance of each group's core.
+
+    Equal documents are equally far away. Those at the cut count by the fraction that fills
+    the core, so that many copies can't enlarge it.
+    """
     least = np.diag([spread ** 2 for _, spread in FEATURES.values()])
     for group in groups:
         means, inverses = [], []
-        for rows, sums, products in zip(group["rows"], group["sums"], group["products"]):
-            mean = np.array(sums) / rows
-            spread = np.array(products).reshape(len(mean), -1) / rows - np.outer(mean, mean)
+        for size, inner, edge in zip(group["size"], group["inner"], group["edge"]):
+            edge = np.array(edge)
+            inner = np.zeros(len(edge)) if inner is None else np.array(inner)
+            moments = inner + edge * np.clip((CORE * size - inner[0]) / edge[0], 0, 1)
+            mean = moments[1:len(least) + 1] / moments[0]
+            spread = moments[len(least) + 1:].reshape(len(least), -1) / moments[0] - np.outer(mean, mean)
             means.append(mean)
             inverses.append(np.linalg.inv(spread + least).ravel())
         yield pd.DataFrame({"group": group["group"], "mean": means, "inverse": inverses})
@@ -180,9 +197,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         fit = scratch.write(middle.withColumn("inverse", F.array(*map(F.lit, narrow))), "fit-0")
         for step in range(1, STEPS + 1):
             near = points.join(broadcast_if_small(fit), "group").withColumn("distance", _distance())
-            cut = scratch.write(near.groupBy("group").agg(F.percentile_approx("distance", CORE).alias("cut")), f"cut-{step}")
-            core = near.join(broadcast_if_small(cut), "group").where("distance <= cut")
-            fit = scratch.write(core.groupBy("group").agg(*_moments()).mapInPandas(
+            cut = scratch.write(near.groupBy("group").agg(
+                F.percentile_approx("distance", CORE).alias("cut"), F.count("*").alias("size")), f"cut-{step}")
+            fit = scratch.write(_core_moments(near.join(broadcast_if_small(cut), "group")).mapInPandas(
                 _solve, "group string, mean array<double>, inverse array<double>"), f"fit-{step}")
         near = points.join(broadcast_if_small(fit), "group").withColumn("distance", _distance())
         # the core is tighter than its group; the median distance shows by how much
