@@ -63,5 +63,16 @@ def test_copies_of_one_junk_text_are_rejected_at_a_third_of_a_group(spark):
     assert kept == {i: i % 3 > 0 for i in range(900)}
 
 
+def test_rare_sources_are_compared_with_their_language_or_the_whole(spark):
+    """The junk is made up for the test."""
+    rng = random.Random(4)
+    junk = lambda: prose(rng, 100).replace(" ", "### ")
+    rows = [(i, "en", "large", prose(rng, rng.choice([25, 60, 200, 800])), None, None) for i in range(600)]
+    rows += [(1000, "en", "one", junk(), None, None), (1001, "en", "fine", prose(rng, 100), None, None), (1002, "xx", None, junk(), None, None)]
+    rows += [(2000 + i, "en", "all junk", junk(), None, None) for i in range(50)]
+    kept = {r.doc_id for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {*range(600), 1001}
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0

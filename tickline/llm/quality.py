@@ -146,16 +146,21 @@ def _distance() -> Column:
                 for i in range(len(names)) for j in range(len(names))), F.lit(0.0))
 
 
-def _pooled(usable: DataFrame) -> DataFrame:
-    """The group of each language and source: itself, or with too few documents its language,
-    or everything. ``group`` is one text; null and empty names stay apart."""
+def _pooled(sizes: DataFrame) -> DataFrame:
+    """The group that each language and source is judged by (``group``): itself, or with too few
+    documents its language, or everything; and all groups that its documents help to estimate
+    (``groups``). A group is one text; null and empty names stay apart."""
     part = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("null"))
-    sizes = usable.groupBy("lang", "source").count()
-    by_lang = sizes.groupBy("lang").agg(F.sum("count").alias("in_lang")).withColumnRenamed("lang", "of")
+    by_lang = sizes.groupBy(F.col("lang").alias("of")).agg(F.sum("count").alias("in_lang"), F.min("count").alias("least"))
+    rare_langs = not by_lang.where(F.col("in_lang") < LEAST_ROWS).isEmpty()
+    own, in_lang = F.concat_ws("\n", part("lang"), part("source")), part("lang")
+    large, large_lang = F.col("count") >= LEAST_ROWS, F.col("in_lang") >= LEAST_ROWS
     return sizes.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("g_lang"), F.col("source").alias("g_source"),
-        F.when(F.col("count") >= LEAST_ROWS, F.concat_ws("\n", part("lang"), part("source")))
-        .when(F.col("in_lang") >= LEAST_ROWS, part("lang")).otherwise("all").alias("group"))
+        F.when(large, own).when(large_lang, in_lang).otherwise("all").alias("group"),
+        F.array_compact(F.array(
+            F.when(large, own), F.when(large_lang & (F.col("least") < LEAST_ROWS), in_lang),
+            F.lit("all" if rare_langs else None).cast("string"))).alias("groups"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -171,8 +176,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     base_failed); and ``kept``.
 
     A null text has no words and fails. A null language or source is a group of its own.
-    Groups with fewer than ``LEAST_ROWS`` documents are judged within their language, small
-    languages within the whole. Repeated rows each count. An empty table gives an empty table.
+    Groups with fewer than ``LEAST_ROWS`` documents are compared with all documents of their
+    language, small languages with the whole table. Repeated rows each count. An empty table gives an empty table.
     """
     with Scratch(docs.sparkSession, "quality") as scratch:
         types = ", ".join(f"{c} long" for c in COUNTS)
@@ -182,11 +187,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         counted = scratch.write(counted.withColumn("base_failed", failed), "counted")
         vectors = counted.withColumns({name: F.expr(formula) for name, (formula, _) in FEATURES.items()})
         usable = vectors.where("not base_failed")
-        groups = scratch.write(_pooled(usable), "groups")
+        groups = scratch.write(_pooled(scratch.write(usable.groupBy("lang", "source").count(), "sizes")), "groups")
         grouped = lambda df: df.join(
             broadcast_if_small(groups), F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")),
             "left").drop("g_lang", "g_source")
-        points = scratch.write(grouped(usable).select("group", *_names()), "points")
+        points = scratch.write(grouped(usable).select("groups", *_names()), "points").select(
+            F.explode("groups").alias("group"), *_names())
 
         # Start from medians and the spread around them, then keep re-estimating from the
         # documents closest to the last estimate.
