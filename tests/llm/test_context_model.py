@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tickline.llm import context_model
 from tickline.llm.context_model import END, ORDER, ContextModel, _merge, context_keys, score_documents
 
 
@@ -57,7 +58,10 @@ def test_probabilities_equal_the_plain_model_and_sum_to_one():
         assert (10 ** got).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_documents_are_scored_as_stated(spark):
+@pytest.mark.parametrize("max_nodes", [context_model.MAX_NODES, 900])
+def test_documents_are_scored_as_stated(spark, monkeypatch, max_nodes):
+    """Also where the model is too large for one part."""
+    monkeypatch.setattr(context_model, "MAX_NODES", max_nodes)
     texts = [None, "", " ", "A b", "a\tB", "never seen \U0001F600", *made_up(150), *(made_up(5)) * 3]
     schema = "doc_id long, text string, score string, row string"
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], schema).repartition(3)

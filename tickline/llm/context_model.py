@@ -9,11 +9,16 @@ escape leaves over depends only on the context that was left. So all of it is co
 once per context, and texts are scored by table look-ups.
 
 Bytes 0xFF, which UTF-8 never has, stand before a text and end it.
+
+A large trie is split into spans of contexts, ordered by their last byte, then the one before
+it, and so on. All that predictions after these contexts need, shorter contexts included, lies
+together in that order. Texts are scored by one part after another, and the sums are added up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,7 @@ from tickline.llm.words import batches, hash_words
 #: Bytes of the longest context.
 ORDER = 5
 
-#: Nodes that scoring tasks can hold, 12 bytes each and 30 more per context. Beyond it, the
-#: contexts seen least often go, and their texts are scored by the next shorter ones.
+#: Nodes that scoring tasks hold at a time, 12 bytes each and 30 more per context.
 MAX_NODES = 12_000_000
 
 #: Most frequent words, which scoring tasks look up themselves.
@@ -53,6 +57,14 @@ def context_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[wanted], np.cumsum(lengths + 1) - lengths - 1
 
 
+def places(keys: np.ndarray) -> np.ndarray:
+    """Where the contexts of full-length keys stand: their bytes, last one first, as a number."""
+    found = np.zeros(len(keys), dtype=np.uint64)
+    for i in range(1, ORDER + 1):
+        found = (found << _8) | ((keys >> np.uint64(8 * i)) & np.uint64(0xFF))
+    return found
+
+
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate(p) for p in zip(*parts))
     found, place = np.unique(keys, return_inverse=True)
@@ -140,24 +152,31 @@ class ContextModel:
         return result
 
 
-def _levels(grams: DataFrame, scratch: Scratch) -> ContextModel:
+def _nodes(grams: DataFrame) -> DataFrame:
     """Counts for every context length, from those for the longest."""
     each = F.explode(F.array(*(F.struct(F.lit(k).alias("level"), F.col("key").bitwiseAND(
         F.lit((1 << 8 * (k + 1)) - 1)).alias("key")) for k in range(ORDER + 1))))
-    nodes = grams.select(each.alias("node"), "n").groupBy("node.level", "node.key").agg(F.sum("n").alias("n"))
-    context = F.shiftright("key", 8)
-    nodes = scratch.write(nodes, "nodes")
-    if nodes.count() > MAX_NODES:
-        # keep the contexts that are seen often enough, on every level alike
-        seen = nodes.groupBy("level", context.alias("context")).agg(F.sum("n").alias("seen"), F.count("*").alias("size"))
-        seen = scratch.write(seen.withColumn("power", F.floor(F.log2("seen"))), "seen")
-        room, least = MAX_NODES, 64
-        for power, size in sorted(seen.groupBy("power").agg(F.sum("size")).collect(), reverse=True):
-            room -= size
-            least = power if room >= 0 else least
-        often = seen.where(F.col("power") >= least).select(F.col("level").alias("l"), "context")
-        nodes = nodes.join(often, (F.col("level") == F.col("l")) & (context == F.col("context")), "left_semi")
-    table = nodes.toArrow()
+    return grams.select(each.alias("node"), "n").groupBy("node.level", "node.key").agg(F.sum("n").alias("n"))
+
+
+def _placed(nodes: DataFrame) -> DataFrame:
+    """Nodes with the places of the longest contexts that end with theirs: from ``place`` up to ``after``."""
+    place = sum((F.shiftleft(F.shiftright("key", 8 * i).bitwiseAND(F.lit(0xFF)), 8 * (ORDER - i)) for i in range(1, ORDER + 1)),
+                F.lit(0).cast("long"))
+    return nodes.withColumn("place", place).withColumn("after", F.expr(f"place + shiftleft(1L, 8 * ({ORDER} - level))"))
+
+
+def _spans(nodes: DataFrame) -> list[tuple[int, int]]:
+    """Spans of places that cover all contexts, with about MAX_NODES nodes each at most."""
+    parts = -(-nodes.count() // MAX_NODES)
+    cuts = nodes.agg(F.percentile_approx("place", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] if parts > 1 else []
+    edges = sorted({0, *cuts, 1 << 8 * ORDER})
+    return list(zip(edges, edges[1:]))
+
+
+def _part(nodes: DataFrame, span: tuple[int, int]) -> ContextModel:
+    """The model for contexts in a span."""
+    table = nodes.where((F.col("place") < span[1]) & (F.col("after") > span[0])).select("level", "key", "n").toArrow()
     level, keys, counts = (table.column(c).to_numpy() for c in ("level", "key", "n"))
     found = []
     for k in range(ORDER + 1):
@@ -167,29 +186,51 @@ def _levels(grams: DataFrame, scratch: Scratch) -> ContextModel:
     return ContextModel(found)
 
 
-def _scored(model, head):
-    """Per text: model score, number of words, and from the frequent words the sum of
+def _sums(model: ContextModel, span: tuple[int, int], texts: list[bytes]) -> np.ndarray:
+    """Per text: log10 of the probabilities of its bytes whose contexts lie in the span."""
+    keys, begin = context_keys(texts)
+    if span == (0, 1 << 8 * ORDER):
+        return np.add.reduceat(model.log10(keys), begin)
+    at = places(keys)
+    own = np.flatnonzero((at >= span[0]) & (at < span[1]))
+    logs = np.zeros(len(keys))
+    logs[own] = model.log10(keys[own])
+    return np.add.reduceat(logs, begin)
+
+
+def _scored_further(model, span):
+    """Per text: what one more part of the model adds to its score."""
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for start, texts in batches(batch.column(1).to_pylist(), 1 << 20):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(start, len(texts)),
+                    pa.array(_sums(model.value, span, [t.lower() for t in texts]))], ["row", "more"])
+    return run
+
+
+def _scored(model, span, head):
+    """Per text: score by the first part of the model, number of words, and from the frequent words the sum of
     log10(count + 0.5); other words are handed on as hashes."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, (known, logs) = model.value, head.value
         for batch in rows:
-            ids, held_out = batch.column(0), batch.column(1)
-            for start, texts in batches(batch.column(2).to_pylist(), 1 << 20):
+            about = [batch.column(i) for i in range(3)]
+            for start, texts in batches(batch.column(3).to_pylist(), 1 << 20):
                 texts = [t.lower() for t in texts]
-                keys, begin = context_keys(texts)
                 words, first = hash_words(texts)
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[at] == words if len(known) else np.zeros(len(words), dtype=bool)
                 sums = np.concatenate(([0.0], np.cumsum(np.where(hit, logs[at] if len(known) else 0.0, 0.0))))
                 rare = np.concatenate(([0], np.cumsum(~hit)))
                 yield pa.RecordBatch.from_arrays([
-                    ids.slice(start, len(texts)), held_out.slice(start, len(texts)),
-                    pa.array(np.add.reduceat(tables.log10(keys), begin)),
+                    *(c.slice(start, len(texts)) for c in about),
+                    pa.array(_sums(tables, span, texts)),
                     pa.array(np.diff(first).astype(np.int64)),
                     pa.array((rare[first[1:]] - rare[first[:-1]]).astype(np.int64)),
                     pa.array(sums[first[1:]] - sums[first[:-1]]),
                     pa.ListArray.from_arrays(pa.array(rare[first].astype(np.int32)), pa.array(words[~hit].view(np.int64)))],
-                    ["doc_id", "held_out", "score", "words", "n_rare", "head", "rare"])
+                    ["row", "doc_id", "held_out", "score", "words", "n_rare", "head", "rare"])
     return run
 
 
@@ -211,7 +252,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
         train = texts.where(~F.col("held_out")).select("text")
         grams = train.mapInArrow(_counted("bytes"), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        model = spark.sparkContext.broadcast(_levels(scratch.write(grams, "grams"), scratch))
+        nodes = _placed(scratch.write(_nodes(scratch.write(grams, "grams")), "nodes"))
+        span, *further = _spans(nodes)
 
         words = scratch.write(train.mapInArrow(_counted("words"), "key long, n long")
                               .groupBy("key").agg(F.sum("n").alias("n")), "words")
@@ -223,20 +265,33 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         order = np.argsort(keys)
         head = spark.sparkContext.broadcast((keys[order], np.log10(counts[order] + 0.5)))
 
+        texts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
+        if further:
+            # each part must meet the same row numbers
+            texts = scratch.write(texts, "texts")
+        model = spark.sparkContext.broadcast(_part(nodes, span))
         scored = scratch.write(texts.mapInArrow(
-            _scored(model, head),
-            "doc_id long, held_out boolean, score double, words long, n_rare long, head double, rare array<long>")
-            .withColumn("row", F.monotonically_increasing_id()), "scored")
+            _scored(model, span, head),
+            "row long, doc_id long, held_out boolean, score double, words long, n_rare long, head double, rare array<long>"), "scored")
+        model.destroy()
+        head.destroy()
+        sums = []
+        for number, span in enumerate(further):
+            model = spark.sparkContext.broadcast(_part(nodes, span))
+            sums.append(scratch.write(texts.select("row", "text").mapInArrow(
+                _scored_further(model, span), "row long, more double"), f"score-{number}"))
+            model.destroy()
+        score = F.col("score")
+        if sums:
+            scored = scored.join(reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("more").alias("more")), "row")
+            score = score + F.col("more")
         rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key")
                 .groupBy("row").agg(F.count("*").alias("met"), F.sum(F.log10(F.col("n") + 0.5)).alias("tail")))
         unseen = F.col("n_rare") - F.coalesce("met", F.lit(0))
         n_tokens = F.col("words") + 1
         logs = (F.col("head") + F.coalesce("tail", F.lit(0.0)) + unseen * F.log10(F.lit(0.5)) + F.log10(F.lit(rows + 0.5)))
         base = logs - n_tokens * F.log10(F.lit(total + 0.5 * (distinct + 1)))
-        result = scratch.keep(scored.drop("rare").join(rare, "row", "left").select(
+        return scratch.keep(scored.drop("rare").join(rare, "row", "left").select(
             "doc_id", "held_out", n_tokens.alias("n_tokens"),
             (n_tokens - unseen - F.lit(int(rows == 0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-            base.alias("base_score"), "score"))
-    model.destroy()
-    head.destroy()
-    return result
+            base.alias("base_score"), score.alias("score")))
