@@ -1,6 +1,10 @@
-"""Licence notices in made-up texts."""
+"""Licence notices in made-up texts, and as published."""
 
-from tickline.llm.licenses import SENTENCES, licensed_documents
+import textwrap
+
+import pytest
+
+from tickline.llm.licenses import SENTENCES, SentenceRules, licensed_documents
 
 MIT = SENTENCES["mit-grant"] + "\n\n" + SENTENCES["mit-condition"]
 WRAPPED = MIT.replace("software and", "software\nand").replace("included in", "included\n  in")
@@ -20,3 +24,26 @@ def test_licences_are_recognised_by_their_sentences(spark):
     got = {r.doc_id: (r.licences, len(r.sentences)) for r in licensed_documents(docs).collect()}
     assert got == {i: (names, n) for i, (_, names, n) in enumerate(CASES) if n}
     assert licensed_documents(docs.limit(0)).count() == 0
+
+
+PUBLISHED = [
+    ("MIT", "MIT License\n\nCopyright (c) 2024 Name\n\n" + MIT),
+    ("MIT", "MIT License\nCopyright (c) 2024 Name\n" + MIT),
+    ("BSD", "Copyright (c) 2024, Name\n\nRedistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright "
+            "notice, this list of conditions and the following disclaimer."),
+    ("Apache-2.0", 'Copyright 2024 Name\n\nLicensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+                   "except in compliance with the License. You may obtain a copy of the License at"),
+]
+
+
+@pytest.mark.parametrize("licence, text", PUBLISHED)
+def test_published_notices_are_found_wrapped_and_in_comments(licence, text):
+    rules = SentenceRules()
+    wrapped = "\n".join(textwrap.fill(line, 70) for line in text.split("\n"))
+    for form in (text, wrapped, textwrap.indent(wrapped, " * ", lambda line: True)):
+        assert rules.licences(rules.identify(form)) == [licence]
+
+
+def test_a_blank_line_ends_a_sentence():
+    assert SentenceRules().identify("Released under\n\nthe MIT License.") == []

@@ -1,9 +1,9 @@
 """Find licence notices in texts by their sentences.
 
-A text is read as sentences, each normalised to lower-case words. Known licence sentences
-have identifiers; a licence is recognised where the identifiers of one of its rules follow
-each other, whatever stands between them. Wrapped notices are found too: a sentence may end
-with its line or run on over several.
+Texts are compared word by word, in lower case. Known licence sentences have identifiers; a
+licence is recognised where the identifiers of one of its rules follow each other, whatever
+stands between them. A sentence may begin with any line and end with any line, so notices are
+found wrapped, in comments and under headings. It never runs on over a blank line.
 """
 
 from __future__ import annotations
@@ -48,41 +48,53 @@ RULES = (
     ("BSD", ("bsd-grant", "bsd-source")),
 )
 
-#: A sentence ends at closing punctuation before white space.
-SENTENCE_END = re.compile(r"(?<=[.;:!?])[\"')]*\s+")
-
-
 def normalise(sentence: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
+#: What a sentence ends with, unless its line or the text ends there.
+SENTENCE_END = re.compile(r"[.;:!?][\"')]*\s")
+
+#: What may stand between two words of a sentence: anything but words and blank lines.
+GAP = r"(?=[\W_])(?:[^\w\n]|_)*(?:\n(?:[^\w\n]|_)*)?"
+
 
 class SentenceRules:
     def __init__(self, sentences: Mapping[str, str] = SENTENCES, rules: Sequence = RULES):
-        self.known = {normalise(text): name for name, text in sentences.items()}
         self.rules = rules
-        # a text without any of these words has no known sentence
-        self.hint = re.compile("|".join(sorted({re.escape(max(text.split(), key=len)) for text in self.known})))
+        self.hints, self.known = [], {}
+        for name, text in sentences.items():
+            words = normalise(text).split()
+            # a text without any of these words has no known sentence
+            if not set(words) & set(self.hints):
+                self.hints.append(max(words, key=len))
+            pattern = re.compile(GAP.join(map(re.escape, words)) + r"(?![^\W_])")
+            self.known.setdefault(" ".join(words[:2]), []).append((name, pattern))
+        openers = "|".join(GAP.join(map(re.escape, opener.split())) for opener in self.known)
+        self.opener = re.compile(rf"(?<![^\W_])(?=({openers})(?![^\W_]))")
 
     def identify(self, text: str) -> list[str]:
-        """Identifiers of the known sentences of a text, in order."""
-        if not self.hint.search(text.lower()):
+        """Identifiers of the known sentences of a text, in order; the longest where several begin."""
+        text = text.lower()
+        if not any(word in text for word in self.hints):
             return []
-        found, at = {}, 0
-        for line in text.split("\n"):
-            for start, sentence in self._sentences(line, at):
-                found[start] = sentence
-            at += len(line) + 1
-        found |= dict(self._sentences(text, 0))
-        return [found[start] for start in sorted(found)]
-
-    def _sentences(self, text: str, offset: int) -> Iterator[tuple[int, str]]:
-        """Known sentences with the place of their first word."""
-        start = 0
-        for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
-            part = text[start:end]
-            if name := self.known.get(normalise(part)):
-                yield offset + start + re.search(r"[^\W_]", part).start(), name
-            start = end
+        found = []
+        for at in self.opener.finditer(text):
+            if self._breaks(text, at.start(), -1):
+                ends = [(match.end(), name) for name, pattern in self.known[normalise(at[1])]
+                        if (match := pattern.match(text, at.start())) and self._breaks(text, match.end(), 1)]
+                if ends:
+                    found.append(max(ends)[1])
+        return found
+
+    @staticmethod
+    def _breaks(text: str, at: int, step: int) -> bool:
+        """Whether a line or sentence ends between the words before and after a place."""
+        other = at
+        while 0 <= (i := other - (step < 0)) < len(text) and not text[i].isalnum():
+            if text[i] == "\n":
+                return True
+            other += step
+        return other in (0, len(text)) or bool(SENTENCE_END.search(text, min(at, other), max(at, other)))
 
     def licences(self, identifiers: Sequence[str]) -> list[str]:
         """Licences of which a rule's identifiers occur in its order."""
