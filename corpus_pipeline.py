@@ -1,12 +1,14 @@
 """The corpus pipeline: from raw documents to token ids for training.
 
 Each stage gets what the one before it kept, as a stored table. All but the last return the
-columns of ``documents``. Documents need a doc_id; rows without one pass stages that name
-documents by it.
+columns of ``documents`` and a ``row_id``, which the first stage adds. Later stages name rows by
+it, so rows that share a doc_id, or have none, are judged one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tickline.llm.mixing import mixed_documents
 from tickline.llm.near_duplicates import similar_documents
 from tickline.llm.quality import judge_documents
 from tickline.llm.queries import coded_digests, tokenizer_file
-from tickline.llm.scratch import broadcast_if_small
+from tickline.llm.scratch import Scratch, broadcast_if_small
 from tickline.llm.sentencepiece_ids import encode_documents
 from tickline.session import new_run_dir
 
@@ -24,24 +26,44 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``: the doc_id where it names one row, else a new number. The result must be
+    stored before it is used twice."""
+    with Scratch(docs.sparkSession, "row-ids") as scratch:
+        shared = scratch.keep(docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1").select("shared"))
+    new = F.xxhash64(F.monotonically_increasing_id(), F.lit("row"))
+    return docs.join(broadcast_if_small(shared), F.col("doc_id") == F.col("shared"), "left").select(
+        *docs.columns, F.when(F.col("doc_id").isNull() | F.col("shared").isNotNull(), new).otherwise(F.col("doc_id")).alias("row_id"))
+
+
+def _by_row(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of a stage that takes ``row_id`` for the doc_id."""
+    named = docs.withColumnsRenamed({"doc_id": "given_id"}).withColumnsRenamed({"row_id": "doc_id"})
+    return stage(named).withColumnsRenamed({"doc_id": "row_id"}).withColumnsRenamed({"given_id": "doc_id"}).select(docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or are outliers in their language and source."""
-    return _without(docs, judge_documents(docs).where("not kept"))
+    # equal rows are judged alike, so the checksum of what is judged names them well enough
+    content = F.xxhash64("text", "lang", "source", F.isnull("text"), F.isnull("lang"))
+    named = docs.withColumnsRenamed({"doc_id": "given_id"}).withColumn("doc_id", content)
+    kept = _without(named, judge_documents(named).where("not kept"))
+    return _with_row_ids(kept.drop("doc_id").withColumnsRenamed({"given_id": "doc_id"}).select(docs.columns))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first of lines that repeat across the corpus."""
-    return without_repeated_lines(docs)
+    return _by_row(docs, without_repeated_lines)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, similar_documents(docs).where("not kept"))
+    return _by_row(docs, lambda rows: _without(rows, similar_documents(rows).where("not kept")))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source's documents as often as its weight asks for; some come twice."""
-    return mixed_documents(docs)
+    return _by_row(docs, mixed_documents)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
