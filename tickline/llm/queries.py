@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tickline.llm.binary_search import nearest_codes
 from tickline.llm.context_model import score_documents
+from tickline.llm.edit_fingerprints import edited_fingerprints
 from tickline.llm.licenses import licensed_documents
 from tickline.llm.line_dedup import dropped_lines
 from tickline.llm.mixing import mix_sources
 from tickline.llm.near_duplicates import similar_documents
+from tickline.llm.phrases import collocations
 from tickline.llm.quality import judge_documents
 from tickline.llm.sentencepiece_ids import encode_documents
 from tickline.llm.token_counts import piece_scores, unigram_token_counts
 from tickline.llm.warc import archived_pages
+from tickline.llm.whitening import whitened_components
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,18 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens per document under a unigram model of the tokenizer's vocabulary."""
     return unigram_token_counts(_table(spark, tables_dir, "documents"), piece_scores(tokenizer_file("piece_bpe_32k.model")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most firmly."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edit of it, with near copies of earlier ones."""
+    return edited_fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened principal components of each embedding."""
+    return whitened_components(_table(spark, tables_dir, "embeddings"))
