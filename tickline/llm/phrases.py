@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,11 @@ MAX_BYTES = 256
 HALF = 22
 #: A tile has this many words (as bits) on each side, and is dense from so many pairs in a block.
 TILE = 10
-DENSE = 1 << 15
+DENSE = 1 << 14
 #: Words counted at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
+#: Rows given to Spark at once.
+ROWS = 1 << 15
 #: Different texts held by a counter before it is emptied.
 HELD = 200_000
 
@@ -51,16 +53,19 @@ def tokens(text: bytes) -> list[bytes]:
 class Numbers:
     """Ranks of the most frequent words and pairs, and whether they are all frequent ones."""
 
-    words: list[tuple[str, bytes]]
+    langs: list[str]
+    #: The language of each word, as an index of ``langs``, and the words, divided by spaces.
+    lang: np.ndarray
+    words: bytes
     all_words: bool
     pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=np.int64))
     all_pairs: bool = True
 
     def by_lang(self) -> dict[str, dict[bytes, int]]:
-        ranks: dict[str, dict[bytes, int]] = {}
-        for rank, (lang, word) in enumerate(self.words):
-            ranks.setdefault(lang, {b".": BREAK})[word] = rank
-        return ranks
+        ranks: list[dict[bytes, int]] = [{b".": BREAK} for _ in self.langs]
+        for rank, (lang, word) in enumerate(zip(self.lang.tolist(), self.words.split())):
+            ranks[lang][word] = rank
+        return dict(zip(self.langs, ranks))
 
     def pair_ranks(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from the ranks of consecutive words to those of the pairs they begin."""
@@ -75,48 +80,52 @@ class Numbers:
             return np.where((left >= 0) & (right >= 0) & (codes[at] == code), ranks[at], UNKNOWN)
         return find
 
-    def phrase(self, size: int, code: int) -> tuple[str, bytes]:
-        """The language and the words of a counted code."""
-        left, right = code >> HALF, code & ((1 << HALF) - 1)
-        if size == 2:
-            parts = [left, right]
-        else:
-            pair = int(self.pairs[left])
-            parts = [pair >> HALF, pair & ((1 << HALF) - 1)]
-            if size == 4:
-                pair = int(self.pairs[right])
-                parts += [pair >> HALF, pair & ((1 << HALF) - 1)]
-            else:
-                parts.append(right)
-        return self.words[parts[0]][0], b" ".join(self.words[p][1] for p in parts)
+    def speller(self) -> Callable[[int, int], tuple[str, bytes]]:
+        """A function from a counted code to its language and words."""
+        words, low = self.words.split(), (1 << HALF) - 1
+
+        def spell(size: int, code: int) -> tuple[str, bytes]:
+            parts = [code >> HALF, code & low]
+            if size > 2:
+                first, second = int(self.pairs[parts[0]]), int(self.pairs[parts[1]]) if size == 4 else None
+                parts = [first >> HALF, first & low, *([second >> HALF, second & low] if size == 4 else parts[1:])]
+            return self.langs[self.lang[parts[0]]], b" ".join(words[p] for p in parts)
+        return spell
 
 
 def count_tiles(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each pair of ranks occurs, as codes and counts."""
-    tile = (left >> TILE) << HALF | (right >> TILE)
-    tiles, where, sizes = np.unique(tile, return_inverse=True, return_counts=True)
+    width = int(right.max(initial=0) >> TILE) + 1
+    tile = (left >> TILE) * width + (right >> TILE)
+    sizes, side = np.bincount(tile), (1 << TILE) - 1
     found, counts = [], []
     for i in np.flatnonzero(sizes >= DENSE):
-        inside = where == i
-        side = (1 << TILE) - 1
+        inside = tile == i
         cells = np.bincount((left[inside] & side) << TILE | (right[inside] & side), minlength=1 << 2 * TILE)
         used = np.flatnonzero(cells)
-        corner = int(tiles[i])
-        found.append(((corner >> HALF << TILE) + (used >> TILE)) << HALF | (((corner & ((1 << HALF) - 1)) << TILE) + (used & side)))
+        row, column = divmod(int(i), width)
+        found.append(((row << TILE) + (used >> TILE)) << HALF | ((column << TILE) + (used & side)))
         counts.append(cells[used])
-    sparse = sizes[where] < DENSE
+    sparse = sizes[tile] < DENSE
     codes, times = np.unique(left[sparse] << HALF | right[sparse], return_counts=True)
     return np.concatenate([*found, codes]), np.concatenate([*counts, times])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, so that Spark holds few rows of it at a time."""
+    for start in range(0, batch.num_rows, ROWS):
+        yield batch.slice(start, ROWS)
+
+
 def _word_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[str, Counter] = {}
 
     def emptied() -> Iterator[pa.RecordBatch]:
         for lang, counter in held.items():
             counter.pop(b".", None)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counter), pa.string()), pa.array(list(counter), pa.binary()),
-                                              pa.array(list(counter.values()), pa.int64())], ["lang", "phrase", "a"])
+            yield from _slices(pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counter), pa.string()), pa.array(list(counter), pa.binary()),
+                 pa.array(list(counter.values()), pa.int64())], ["lang", "phrase", "a"]))
         held.clear()
 
     for batch in rows:
@@ -162,8 +171,9 @@ def _code_counts(numbers, longer: bool):
                 found = [(2, ids[:-1][both], ids[1:][both])]
             for size, left, right in found:
                 codes, counts = count_tiles(left, right)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), size, dtype=np.int32)), pa.array(codes),
-                                                  pa.array(counts.astype(np.int64))], ["size", "code", "a"])
+                yield from _slices(pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(codes), size, dtype=np.int32)), pa.array(codes), pa.array(counts.astype(np.int64))],
+                    ["size", "code", "a"]))
     return run
 
 
@@ -205,8 +215,9 @@ def _text_counts(numbers, longer: bool):
 
 def _spelled(numbers):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spell = numbers.value.speller()
         for batch in rows:
-            found = [numbers.value.phrase(size, code) for size, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            found = [spell(size, code) for size, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([lang for lang, _ in found], pa.string()),
                  pa.array([phrase for _, phrase in found], pa.binary()), batch.column(2)], ["size", "lang", "phrase", "a"])
@@ -227,7 +238,9 @@ def frequent_phrases(scratch: Scratch, texts: DataFrame, least: int, max_words:
     words = all_words.where(F.col("a") >= least)
     by_rank = [F.desc("a"), "lang", "phrase"]
     ranked = words.where(F.octet_length("phrase") <= MAX_BYTES).orderBy(*by_rank).limit(max_words).toArrow()
-    numbers = Numbers(list(zip(ranked["lang"].to_pylist(), ranked["phrase"].to_pylist())), ranked.num_rows == words.count())
+    lang = ranked["lang"].combine_chunks().dictionary_encode()
+    numbers = Numbers(lang.dictionary.to_pylist(), lang.indices.to_numpy(), b" ".join(ranked["phrase"].to_pylist()),
+                      ranked.num_rows == words.count())
     found = [words.select(F.lit(1).alias("size"), "lang", "phrase", "a")]
     for longer in (False, True):
         shared = spark.sparkContext.broadcast(numbers)
@@ -241,7 +254,7 @@ def frequent_phrases(scratch: Scratch, texts: DataFrame, least: int, max_words:
         found.append(scratch.write(parts, f"phrases-{longer}"))
         if not longer:
             pairs = coded.orderBy(F.desc("a"), "code").limit(max_pairs).select("code").toArrow()["code"].to_numpy()
-            numbers = Numbers(numbers.words, numbers.all_words, pairs.astype(np.int64), len(pairs) == coded.count())
+            numbers = replace(numbers, pairs=pairs.astype(np.int64), all_pairs=len(pairs) == coded.count())
     return found[0].union(found[1]).union(found[2]).withColumn("phrase", F.col("phrase").cast("string")), sizes
 
 
