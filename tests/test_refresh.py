@@ -89,7 +89,7 @@ def test_state_lookup_refresh_equals_full_rebuild(spark, scratch):
     assert changed[0] == 4 and changed[1] == 3 and changed.get(2, 0) == 0
 
 
-@pytest.mark.parametrize("broken", ["_clear_missing", "build_candles"])
+@pytest.mark.parametrize("broken", ["_write_candles", "_record_metrics", "build_candles"])
 def test_a_refresh_that_dies_halfway_is_made_good_by_the_next(spark, scratch, monkeypatch, broken):
     first = [trade("a", "2024-01-01 10:00:01", 1, 10, 1), trade("b", "2024-01-02 10:00:02", 2, 11, 1)]
     second = [trade("a", "2024-01-03 11:00:00", 1, 15, 1, ingested=LATE), trade("c", "2024-01-02 10:00:30", 3, 9, 0)]
@@ -100,7 +100,7 @@ def test_a_refresh_that_dies_halfway_is_made_good_by_the_next(spark, scratch, mo
         raise RuntimeError("killed")
 
     with monkeypatch.context() as patch:
-        patch.setattr(TradeStore if broken == "_clear_missing" else refresh, broken, die)
+        patch.setattr(refresh if broken == "build_candles" else TradeStore, broken, die)
         with pytest.raises(RuntimeError, match="killed"):
             store.merge(bronze(spark, second), 1)
     store.merge(bronze(spark, second), 1)
@@ -112,14 +112,6 @@ def test_a_refresh_that_dies_halfway_is_made_good_by_the_next(spark, scratch, mo
     assert store.merge(bronze(spark, second), 2) == []
 
 
-def test_a_lock_left_behind_expires(spark, scratch):
-    lock = os.path.join(scratch, "_lock")
-    run = lambda **limit: refresh.run_exclusive(spark, lock, lambda: "ran", **limit)
-    assert run() == run() == "ran"
-    open(f"{lock}.1", "w").close()
-    assert run() is None and run(stale_after=0) == "ran"
-
-
 def test_a_later_cycle_leaves_only_its_own_forecast(spark, data_root, tmp_path):
     tables, root = f"{data_root}/sf0.001", str(tmp_path / "cycle")
     catalog.refresh_cycle(spark, tables, as_of="2025-03-30 00:00:00", root=root).count()

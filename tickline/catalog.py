@@ -21,7 +21,7 @@ from .plans import monitoring as M
 from .plans import timeline as TL
 from .plans.instruments import InstrumentStore, instrument_latest as current_instruments, trades_by_version
 from .plans.lookback import DEFAULT_AS_OF
-from .plans.refresh import TradeStore, run_exclusive
+from .plans.refresh import TradeStore, run_cycle
 from .plans.silver import realtime_trades as _realtime, silver_from_latest
 from .plans.warehouse import TradeWarehouse
 from .schemas import (BRONZE_TRADES, CANDLES, FORECAST_COLUMNS, FORECAST_FIELDS, SILVER_COLUMNS,
@@ -485,21 +485,21 @@ def refresh_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
                   root: str | None = None) -> DataFrame:
     """One scheduled run: bronze to silver, then candles, then the forecast.
 
-    Runs are exclusive (a second concurrent run returns at once). Returns the forecast
-    table of this run.
+    Returns the forecast table of this run. Have the scheduler run one at a time.
     """
-    base = root or new_run_dir(spark, "refresh_cycle")
-    store = TradeStore(spark, base)
-    forecast_path = f"{base}/forecast"
-
-    def job():
-        store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
-        fc = forecast_close(store.candles(), as_of)
-        write_time_ordered(fc, forecast_path, "ds", whole_table=True)
-        return True
-
-    run_exclusive(spark, f"{base}/_refresh.lock", job)
-    return read_stored(spark, forecast_path, T.StructType(FORECAST_FIELDS)).select(*FORECAST_COLUMNS)
+    store = TradeStore(spark, root or new_run_dir(spark, "refresh_cycle"))
+    return run_cycle(store, _wh(spark, tables_dir).path("bronze_trades"), as_of).select(*FORECAST_COLUMNS)
+
+
+def two_feed_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver from one bronze table that both feeds land in, each with its own restartable stream."""
+    wh, run = _wh(spark, tables_dir), new_run_dir(spark, "two_feeds")
+    bronze = f"{run}/bronze"
+    start_feed(spark, wh.path("feed_frames"), bronze, f"{run}/rejects", f"{run}/_frames").awaitTermination()
+    start_alt_feed(spark, wh.path("alt_feed_trades"), bronze, f"{run}/_alt").awaitTermination()
+    store = TradeStore(spark, f"{run}/store")
+    store.refresh(bronze)
+    return store.silver()
 
 
 # ---- streams ------------------------------------------------------------------------------------
@@ -526,7 +526,7 @@ def ingest_alt_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_alt_feed")
     start_alt_feed(spark, _wh(spark, tables_dir).path("alt_feed_trades"), f"{run}/bronze",
           f"{run}/_checkpoint").awaitTermination()
-    return spark.read.schema(BRONZE_TRADES).parquet(f"{run}/bronze")
+    return read_landed(spark, f"{run}/bronze", BRONZE_TRADES)
 
 
 def silver_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,16 +50,16 @@ def version_order() -> Column:
     )
 
 
-def dedup_latest(typed: DataFrame, key: str = "trade_id") -> DataFrame:
-    """One whole row per ``key`` (NULL keys form one group): the latest version.
+def dedup_latest(typed: DataFrame, *keys: str) -> DataFrame:
+    """One whole row per trade id, or per other ``keys`` (NULL keys form one group): the latest version.
 
     Written as a grouped ``max_by`` rather than a window, so Spark aggregates partially
     before the shuffle: a hot key (for instance the NULL id group) is reduced to one row
     per map task instead of being sent whole to one reducer.
     """
-    values = [c for c in typed.columns if c != key]
+    keys = keys or ("trade_id",)
+    values = [c for c in typed.columns if c not in keys]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), version_order()).alias("_v")
-    out = typed.groupBy(key).agg(latest)
-    return out.select(F.col(key), *[F.col(f"_v.{c}").alias(c) for c in values]).select(
-        *[c for c in typed.columns])
+    out = typed.groupBy(*keys).agg(latest)
+    return out.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*typed.columns)
 

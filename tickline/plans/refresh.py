@@ -1,32 +1,30 @@
 """Incremental refresh: new bronze rows -> stored silver -> stored 1-minute candles.
 
-The store keeps the latest version of every trade id (invalid winners included, so that
-a later revision is judged against the true latest version) partitioned by trade date,
-and the candle table partitioned by candle date. A refresh reads bronze as a stream with
-``availableNow``, so the checkpoint hands each run only the files added since the last
-one. Each micro-batch is merged:
-
-1. the batch is typed and reduced to one version per trade id;
-2. the stored versions of the same ids are fetched — a semi-join over the store's id and
-   date columns finds the dates that hold them, then whole rows are read from those dates
-   only — and the winner of each id is chosen among old and new;
-3. winners that differ from what is stored are the changes; the dates they touch are
-   the new and the old date of every changed trade;
-4. only those date partitions of the silver store and of the candle table are
-   recomputed and overwritten (dynamic partition overwrite).
-
-A re-sent increment changes nothing, and the result equals a full rebuild.
-
-A batch notes the dates it is about to rewrite before it writes any, and a second note says
-that all were written. If a run dies in between, the next one rewrites those dates too: it
-reduces their rows to one version per trade id again and recomputes their candles.
+A refresh reads bronze as a stream with ``availableNow``, so the checkpoint hands each run only
+the files added since the last one. Every micro-batch writes its tables to folders named by its
+number and touches no others. A batch that was cut short is handed out again under the same
+number, sees the same earlier batches, and replaces what it wrote. So the stream's checkpoint is
+all that a refresh needs to recover, and a repeated batch records the same counts.
+
+The tables, each with a ``batch`` level in its folders:
+
+* ``trade_versions``, by trade date: the versions that became a trade's latest one in this batch,
+  invalid ones included, so that a later revision is judged against the true latest version. A
+  version that moves a trade to another date is also noted under the date it left. The latest
+  version per trade id and date is then the state of that date, whatever happened elsewhere.
+* ``trade_dates``, by a hash of the trade id: the date of each of these versions. It tells which
+  dates to read for the stored versions of incoming ids.
+* ``candles_1m``, by date: all candles of each date that the batch changed. The newest counts, which
+  ``candle_batches`` names.
+* ``refresh_metrics``: counts of changed and invalid rows.
+
+A re-sent increment changes nothing, and the result equals a full rebuild. Run one refresh of a
+store at a time; if two use one checkpoint, Spark stops the one that commits second.
 """
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,226 +32,177 @@ from pyspark.sql import types as T
 
 from ..functions.timebuckets import date_literal, utc_date
 from ..operators.candles import build_candles
-from ..operators.quality import trade_rules, violation_metrics
-from ..operators.trades import dedup_latest
-from ..schemas import CANDLES, SILVER_COLUMNS, SILVER_TRADES, TYPED_COLUMNS, with_date_partition
-from ..sources.storage import (_fs, empty_partitions, file_names, path_exists, read_stored, read_text, write_text,
-                               write_time_ordered)
-from ..streaming.sources import read_stream, write_batch
-from ..schemas import BRONZE_TRADES
-from ..operators.quality import FAIL
-from ..operators.trades import type_trades
+from ..operators.forecast import forecast_close
+from ..operators.quality import DROP, FAIL, trade_rules, violation_metrics
+from ..operators.trades import dedup_latest, type_trades, version_order
+from ..schemas import BRONZE_TRADES, CANDLES, FORECAST_FIELDS, SILVER_COLUMNS, SILVER_TRADES, with_date_partition
+from ..sources.storage import path_exists, read_stored, write_time_ordered
 from ..streaming.latest import latest_version_changes
+from ..streaming.sources import batch_dir, read_stream, write_batch
 from .silver import latest_versions, silver_from_latest, validate
 
-
-def _same_id(left: DataFrame, right: DataFrame) -> Column:
-    return left["trade_id"].eqNullSafe(right["trade_id"])
+BATCH = T.StructField("batch", T.LongType())
+VERSIONS = T.StructType([*SILVER_TRADES.fields, T.StructField("moved", T.BooleanType()), BATCH, T.StructField("date", T.DateType())])
+TRADE_DATES = T.StructType([T.StructField("trade_id", T.StringType()), T.StructField("date", T.DateType()), BATCH,
+                            T.StructField("bucket", T.IntegerType())])
+CANDLE_BATCHES = T.StructType([T.StructField("date", T.DateType()), T.StructField("has_candles", T.BooleanType()), BATCH])
 
 
 def _in_dates(dates: list) -> Column:
-    return F.col("date").isin(*[date_literal(d) for d in dates])
+    return F.col("date").isin([date_literal(d) for d in dates])
+
+
+def _dates(df: DataFrame, column: str = "date") -> list:
+    """The dates in a column; a few thousand at most."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 @dataclass
 class TradeStore:
-    """The stored silver (latest versions) and candle tables under ``root``.
+    """The stored trade versions and candles under ``root``.
 
     With ``strict=True`` the silver rules act in fail mode: a changed trade whose latest
     version violates a rule aborts the refresh before anything is written, naming the
     rule, and the store stays as it was.
 
-    ``lookup`` chooses how the stored versions of incoming ids are found. ``"scan"``
-    semi-joins the store's id and date columns, which is simple and fast while the store
-    is small. ``"state"`` keeps the latest version of every id in keyed streaming state,
-    so each refresh costs point lookups for its own ids and reads only the date
-    partitions it rewrites; use it (with the RocksDB state store) for large stores.
-    ``layout`` is the storage layout of the silver table (``"range"`` or ``"local"``, see
-    :func:`~tickline.sources.storage.write_time_ordered`).
+    ``lookup`` chooses how the stored versions of incoming ids are found: ``"index"`` reads them from
+    the dates that ``trade_dates`` names, ``"state"`` keeps the latest version of every id in keyed
+    streaming state, with a Python function per id. ``buckets`` is the number of parts of that index
+    and can't change over a store's life. ``layout`` is the storage layout of the trade versions
+    (``"range"`` or ``"local"``, see :func:`~tickline.sources.storage.write_time_ordered`).
     """
     spark: SparkSession
     root: str
     strict: bool = False
-    lookup: str = "scan"
+    lookup: str = "index"
     layout: str = "range"
+    buckets: int = 32
 
-    @property
-    def latest_path(self) -> str:
-        return f"{self.root}/latest_trades"
-
-    @property
-    def candles_path(self) -> str:
-        return f"{self.root}/candles_1m"
-
-    @property
-    def metrics_path(self) -> str:
-        return f"{self.root}/refresh_metrics"
-
-    @property
-    def journal_path(self) -> str:
-        return f"{self.root}/_journal"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoints/bronze"
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
     # ---- reading ----------------------------------------------------------------------
-    def latest(self) -> DataFrame:
-        return read_stored(self.spark, self.latest_path, SILVER_TRADES)
+    def _read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        if not path_exists(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        return rows if before is None else rows.where(F.col("batch") < before)
+
+    def latest(self, dates: list | None = None, before: int | None = None) -> DataFrame:
+        """The latest version of each trade, with the ``date`` partition column; of some dates, or as
+        it was before a batch."""
+        versions = self._read("trade_versions", VERSIONS, before)
+        versions = versions if dates is None else versions.where(_in_dates(dates))
+        return dedup_latest(versions, "date", "trade_id").where("not moved").select(*SILVER_COLUMNS, "date")
 
     def silver(self) -> DataFrame:
         return silver_from_latest(self.latest()).select(*SILVER_COLUMNS)
 
     def candles(self) -> DataFrame:
         """The candle table with its ``date`` partition column."""
-        return read_stored(self.spark, self.candles_path, CANDLES)
+        newest = self._read("candle_batches", CANDLE_BATCHES).groupBy("date").agg(F.max_by(F.struct("batch", "has_candles"), "batch").alias("b"))
+        paths = [f"{batch_dir(self.path('candles_1m'), r.batch)}/date={r.date}"
+                 for r in newest.where("b.has_candles").select("date", "b.batch").collect()]
+        schema = with_date_partition(CANDLES)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path("candles_1m")).parquet(*paths).select(*schema.fieldNames())
 
     def metrics(self) -> DataFrame:
-        return self.spark.read.parquet(self.metrics_path)
+        """Counts of each batch: changed latest versions, those that violate each rule, those dropped,
+        and those kept although their event time is after their arrival."""
+        return self.spark.read.parquet(self.path("refresh_metrics")).drop("batch")
 
     # ---- refreshing ----------------------------------------------------------------------
     def refresh(self, bronze_path: str, max_files_per_trigger: int | None = None) -> None:
         """Merge every bronze file added since the last refresh; returns when done."""
         bronze = read_stream(self.spark, bronze_path, BRONZE_TRADES, max_files_per_trigger)
         if self.lookup == "state":
-            changes = latest_version_changes(type_trades(bronze))
-            writer = changes.writeStream.outputMode("update").foreachBatch(
-                lambda df, batch_id: self.apply_changes(df, batch_id))
-        elif self.lookup == "scan":
-            writer = bronze.writeStream.foreachBatch(lambda df, batch_id: self.merge(df, batch_id))
+            writer = latest_version_changes(type_trades(bronze)).writeStream.outputMode("update").foreachBatch(self.apply_changes)
+        elif self.lookup == "index":
+            writer = bronze.writeStream.foreachBatch(self.merge)
         else:
             raise ValueError(f"unknown lookup {self.lookup!r}")
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
+        writer.option("checkpointLocation", f"{self.root}/_checkpoints/bronze").trigger(availableNow=True).start().awaitTermination()
+
+    def merge(self, bronze_rows: DataFrame, batch_id: int = 0) -> list:
+        """Merge one increment of bronze rows; returns the dates that changed."""
+        incoming = latest_versions(bronze_rows).persist()
+        try:
+            stored = self.stored_versions(incoming.select("trade_id"), batch_id).select(
+                F.col("trade_id").alias("stored_id"), version_order().alias("stored_order"), F.col("date").alias("previous_date"))
+            newer = F.col("stored_order").isNull() | (version_order() > F.col("stored_order"))
+            changes = incoming.join(stored, F.col("trade_id").eqNullSafe(F.col("stored_id")), "left").where(newer)
+            return self.apply_changes(changes.drop("stored_id", "stored_order"), batch_id)
+        finally:
+            incoming.unpersist()
+
+    def stored_versions(self, ids: DataFrame, before: int) -> DataFrame:
+        """The latest versions that trades had before a batch, for the given trade ids.
+
+        Only the index parts that these ids hash to are read, then only the dates found there.
+        """
+        if not path_exists(self.spark, self.path("trade_dates")):
+            return self.latest([], before)
+        parts = [r[0] for r in ids.select(self._bucket()).distinct().collect()]
+        index = self._read("trade_dates", TRADE_DATES, before).where(F.col("bucket").isin(parts))
+        same_id = lambda rows: rows.join(ids, rows["trade_id"].eqNullSafe(ids["trade_id"]), "left_semi")
+        return same_id(self.latest(_dates(same_id(index)), before))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("trade_id"), F.lit(self.buckets)).alias("bucket")
 
     def apply_changes(self, changes: DataFrame, batch_id: int = 0) -> list:
-        """Apply changed latest versions (with the date of the version each replaces)."""
-        changed = (changes.withColumn("silver_processed_at", F.current_timestamp())
-                          .withColumn("date", utc_date("trade_ts")).checkpoint())
-        dates = {r["date"] for r in changed.select("date").distinct().collect()}
-        dates |= {r["previous_date"] for r in changed.select("previous_date").distinct().collect()}
-        return self._rewrite(changed.drop("previous_date"), sorted(d for d in dates if d is not None),
-                             batch_id)
+        """Store changed latest versions, each with the date of the version it replaces, and the
+        candles of all dates they touch."""
+        changes = changes.withColumn("silver_processed_at", F.current_timestamp()).withColumn("date", utc_date("trade_ts")).persist()
+        try:
+            if self.strict:
+                validate(changes, FAIL).count()
+            place = lambda date, moved: F.struct(F.col(date).alias("date"), F.lit(moved).alias("moved"))
+            left = F.when(F.col("previous_date") != F.col("date"), F.array(place("date", False), place("previous_date", True)))
+            placed = changes.withColumn("place", F.explode(F.coalesce(left, F.array(place("date", False)))))
+            placed = placed.select(*SILVER_COLUMNS, "place.moved", "place.date")
+            write_time_ordered(placed, batch_dir(self.path("trade_versions"), batch_id), "trade_ts", layout=self.layout, whole_table=True)
+            (changes.select("trade_id", "date", self._bucket()).repartition("bucket").write.mode("overwrite")
+                .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(batch_dir(self.path("trade_dates"), batch_id)))
+            self._record_metrics(changes, batch_id)
+            dates = sorted({*_dates(changes), *_dates(changes, "previous_date")})
+        finally:
+            changes.unpersist()
+        if dates:
+            self._write_candles(dates, batch_id)
+        return dates
 
-    def merge(self, bronze_rows: DataFrame, batch_id: int = 0) -> list:
-        """Merge one increment of bronze rows; returns the dates that were rewritten."""
-        spark = self.spark
-        incoming = latest_versions(bronze_rows).withColumn("silver_processed_at", F.current_timestamp())
-        has_table = path_exists(spark, self.latest_path)
-        if has_table:
-            prior = self._stored_versions(incoming.select("trade_id").distinct())
-            winners = dedup_latest(prior.drop("date").unionByName(incoming))
-            changed = winners.join(prior, [winners[c].eqNullSafe(prior[c]) for c in TYPED_COLUMNS], "left_anti")
-        else:
-            prior = None
-            changed = incoming
-        changed = changed.withColumn("date", utc_date("trade_ts"))
-        # The changes feed the overwrite of the store they were computed from, so their
-        # lineage is cut; on the first load nothing is overwritten and a cache suffices.
-        changed = changed.checkpoint() if has_table else changed.persist()
-        dates = {r["date"] for r in changed.select("date").distinct().collect()}
-        if prior is not None:
-            ids = changed.select("trade_id")
-            old = prior.join(ids, _same_id(prior, ids), "left_semi").select("date").distinct()
-            dates |= {r["date"] for r in old.collect()}
-        return self._rewrite(changed, sorted(d for d in dates if d is not None), batch_id)
-
-    def _rewrite(self, changed: DataFrame, dates: list, batch_id: int) -> list:
-        """Write the changed latest versions into the touched date partitions of the
-        store and recompute the candles of those dates."""
-        if self.strict:
-            validate(changed, FAIL).count()
-        unfinished = self._unfinished()
-        if str(batch_id) not in unfinished:  # a repeated batch sees only what is left of its changes
-            self._record_metrics(changed, batch_id)
-        dates = sorted({*dates, *(d for noted in unfinished.values() for d in noted)})
-        has_table = path_exists(self.spark, self.latest_path)
-        if not dates:
-            changed.unpersist()
-            return []
-        write_text(self.spark, f"{self.journal_path}/{batch_id}.started", "\n".join(d.isoformat() for d in dates))
-        if has_table:
-            keep = self.latest().filter(_in_dates(dates))
-            keep = keep.join(changed.select("trade_id"), _same_id(keep, changed), "left_anti")
-            part = keep.unionByName(changed)
-            part = (dedup_latest(part) if unfinished else part).checkpoint()
-        else:
-            part = changed
-        write_time_ordered(part, self.latest_path, "trade_ts", layout=self.layout)
-        if has_table:
-            self._clear_missing(self.latest_path, part, dates, with_date_partition(SILVER_TRADES))
-        silver = silver_from_latest(self.latest().filter(_in_dates(dates)))
+    def _write_candles(self, dates: list, batch_id: int) -> None:
+        silver = silver_from_latest(self.latest(dates, batch_id + 1))
         candles = build_candles(silver.drop("date")).withColumn("date", utc_date("window_start")).persist()
-        write_time_ordered(candles, self.candles_path, "window_start")
-        if has_table:
-            self._clear_missing(self.candles_path, candles, dates, with_date_partition(CANDLES))
+        write_time_ordered(candles, batch_dir(self.path("candles_1m"), batch_id), "window_start", whole_table=True)
+        filled = _dates(candles)
         candles.unpersist()
-        changed.unpersist()
-        for batch in {*unfinished, str(batch_id)}:
-            write_text(self.spark, f"{self.journal_path}/{batch}.finished", "")
-        return dates
+        # from here on, readers take these candles
+        write_batch(self.spark.createDataFrame([(d, d in filled) for d in dates], "date date, has_candles boolean"),
+                    self.path("candle_batches"), batch_id)
 
-    def _unfinished(self) -> dict[str, list[date]]:
-        """The dates of each batch that began to write and didn't end."""
-        names = file_names(self.spark, self.journal_path)
-        batches = [n.removesuffix(".started") for n in names if n.endswith(".started")]
-        return {b: [date.fromisoformat(d) for d in read_text(self.spark, f"{self.journal_path}/{b}.started").split()]
-                for b in batches if f"{b}.finished" not in names}
+    def _record_metrics(self, changed: DataFrame, batch_id: int) -> None:
+        rules = trade_rules()
+        kept, on_time = F.lit(True), F.lit(True)
+        for rule in rules:
+            if rule.action == DROP:
+                kept = kept & rule.passes()
+            else:
+                on_time = on_time & rule.passes()
+        counts = changed.agg(F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("changed_rows"), *violation_metrics(rules),
+                             F.count_if(~kept).alias("dropped_rows"), F.count_if(kept & ~on_time).alias("kept_event_after_ingest"))
+        write_batch(counts, self.path("refresh_metrics"), batch_id)
 
-    def _stored_versions(self, ids: DataFrame) -> DataFrame:
-        """Stored rows of the given trade ids.
 
-        The ids are matched against the store's ``trade_id`` and ``date`` columns only (a
-        column-pruned scan); whole rows are then read from just the dates that hold a
-        match, which the partition filter prunes to.
-        """
-        stored = self.latest()
-        keys = stored.select("trade_id", "date")
-        dates = sorted(r["date"] for r in keys.join(ids, _same_id(keys, ids), "left_semi")
-                       .select("date").distinct().collect())
-        if not dates:
-            return self.spark.createDataFrame([], with_date_partition(SILVER_TRADES))
-        rows = stored.filter(_in_dates(dates))
-        return rows.join(ids, _same_id(rows, ids), "left_semi").checkpoint()
+def run_cycle(store: TradeStore, bronze_path: str, as_of: str) -> DataFrame:
+    """One scheduled run: silver and candles from new bronze files, then the forecast made at ``as_of``.
 
-    def _record_metrics(self, changed: DataFrame, batch_id: int) -> None:
-        """Counts over the new or changed latest versions of this increment: rows, rule
-        violations (dropped rows per rule) and kept rows whose event time is after their
-        arrival time."""
-        rules = trade_rules()
-        kept = None
-        for r in rules:
-            if r.action == "drop":
-                kept = r.passes() if kept is None else (kept & r.passes())
-        late = [r for r in rules if r.action != "drop"][0]
-        m = changed.agg(F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("changed_rows"),
-                        *violation_metrics(rules),
-                        F.count_if(kept & ~late.passes()).alias("kept_event_after_ingest"))
-        write_batch(m, self.metrics_path, batch_id)
-
-    def _clear_missing(self, path: str, written: DataFrame, dates: list, schema: T.StructType) -> None:
-        """Empty the touched date partitions that have no rows any more."""
-        present = {r["date"] for r in written.select("date").distinct().collect()}
-        empty_partitions(self.spark, path, "date", [d for d in dates if d not in present], schema)
-
-
-def run_exclusive(spark: SparkSession, lock_path: str, job, stale_after: float = 3600) -> object:
-    """Run ``job()`` unless another run holds ``lock_path``; one run at a time.
-
-    The lock is a numbered marker file, created atomically and removed when this run ends.
-    A killed run leaves its file behind: once that is ``stale_after`` seconds old, the next
-    run takes the next number. Returns ``None`` when another run is in progress.
+    The forecast replaces the one before and is returned.
     """
-    folder, _, name = lock_path.rpartition("/")
-    held = max((int(n.removeprefix(f"{name}.")) for n in file_names(spark, folder) if n.startswith(f"{name}.")), default=0)
-    if held:
-        fs, p = _fs(spark, f"{lock_path}.{held}")
-        if fs.exists(p) and time.time() - fs.getFileStatus(p).getModificationTime() / 1000 < stale_after:
-            return None
-    fs, p = _fs(spark, f"{lock_path}.{held + 1}")
-    if not fs.createNewFile(p):
-        return None
-    try:
-        return job()
-    finally:
-        fs.delete(p, False)
+    store.refresh(bronze_path)
+    path = store.path("forecast")
+    write_time_ordered(forecast_close(store.candles(), as_of), path, "ds", whole_table=True)
+    return read_stored(store.spark, path, T.StructType(FORECAST_FIELDS))

@@ -1,9 +1,9 @@
 """Landed feed frames (and the second feed layout) to the bronze table, as streams.
 
 The feed job decodes each micro-batch once and writes its trades to bronze and its
-malformed frames and unusable items to a rejects table. Both writes go to a folder per
-micro-batch in overwrite mode, so a batch replayed after a failure replaces its first
-attempt; the checkpoint records which files were consumed, so a restarted job neither
+malformed frames and unusable items to a rejects table. Each write goes to a folder of its feed
+and micro-batch, so several feeds can share one bronze table, and a batch replayed after a
+failure lands once; the checkpoint records which files were consumed, so a restarted job neither
 loses nor repeats frames.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import ALT_FEED_TRADES, FEED_FRAMES
 from ..sources.feed import alt_feed_to_bronze, decode_frames, items_to_bronze, rejects
-from .sources import read_stream, write_batch
+from .sources import land_batch, read_stream
 
 
 def _trigger(writer, available_now: bool, every: str | None):
@@ -23,6 +23,11 @@ def _trigger(writer, available_now: bool, every: str | None):
     return writer.trigger(processingTime=every or "1 minute")
 
 
+def feed_folder(bronze_path: str, feed: str) -> str:
+    """Where a feed's micro-batches lie within the bronze table."""
+    return f"{bronze_path.rstrip('/')}/feed={feed}"
+
+
 def ingest_feed(spark: SparkSession, frames_path: str, bronze_path: str, rejects_path: str,
                 checkpoint: str, available_now: bool = True, every: str | None = None,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -33,8 +38,8 @@ def ingest_feed(spark: SparkSession, frames_path: str, bronze_path: str, rejects
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(items_to_bronze(batch), bronze_path, batch_id)
-            write_batch(rejects(batch), rejects_path, batch_id)
+            land_batch(items_to_bronze(batch), feed_folder(bronze_path, "frames"), batch_id)
+            land_batch(rejects(batch), rejects_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -47,6 +52,9 @@ def ingest_alt_feed(spark: SparkSession, alt_path: str, bronze_path: str, checkp
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that maps the second feed layout onto bronze and appends it."""
     alt = read_stream(spark, alt_path, ALT_FEED_TRADES, max_files_per_trigger)
-    writer = (alt_feed_to_bronze(alt).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", bronze_path))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, feed_folder(bronze_path, "alt"), batch_id)
+
+    writer = alt_feed_to_bronze(alt).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()

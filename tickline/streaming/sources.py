@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..sources.storage import _fs
+from ..sources.storage import _fs, path_exists
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -37,3 +37,10 @@ def batch_dir(path: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_dir(path, batch_id))
+
+
+def land_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch once. A replayed batch that had landed whole is left as it is, so that
+    streams reading ``path`` don't see its rows again under new file names."""
+    if not path_exists(df.sparkSession, f"{batch_dir(path, batch_id)}/_SUCCESS"):
+        write_batch(df, path, batch_id)
