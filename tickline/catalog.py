@@ -3,8 +3,8 @@
 ``tables_dir`` holds one Parquet dataset per landed table (``bronze_trades.parquet``,
 ``price_forecasts.parquet``, ...). Derived tables (latest trade versions, 1-minute
 candles) are built once per snapshot of the landed files in the session's checkpoint
-folder and reused by every analysis. ``as_of`` defaults to the replay clock of the
-landed data set; pass it explicitly for live use.
+folder and reused by every analysis. Jobs that look back do so from ``as_of`` and leave out
+later trades; it defaults to the replay clock of the landed data set, so pass it for live use.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def _wh(spark: SparkSession, tables_dir: str) -> TradeWarehouse:
     return TradeWarehouse(spark, tables_dir)
 
 
-def _candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).candles()
+def _candles(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return _wh(spark, tables_dir).candles(as_of)
 
 
 # ---- silver and candles -------------------------------------------------------------------
@@ -107,114 +107,114 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 
 # ---- analyses over the candles ------------------------------------------------------------
 
-def candlestick_4h(spark, tables_dir):
+def candlestick_4h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Four-hour OHLC candlesticks per symbol over the last 7 calendar days."""
-    return A.candlestick(_candles(spark, tables_dir))
+    return A.candlestick(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def price_vs_vwap(spark, tables_dir):
+def price_vs_vwap(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly close, vwap and the close's percentage distance from vwap, last 3 days."""
-    return A.price_vs_vwap(_candles(spark, tables_dir))
+    return A.price_vs_vwap(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def period_returns(spark, tables_dir):
+def period_returns(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Four-hour return (last close against first open) per symbol, last 7 days."""
-    return A.period_returns(_candles(spark, tables_dir))
+    return A.period_returns(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def volume_breakdown(spark, tables_dir):
+def volume_breakdown(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly buy, sell and total base volume per symbol for the last day."""
-    return A.volume_breakdown(_candles(spark, tables_dir))
+    return A.volume_breakdown(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def quote_volume(spark, tables_dir):
+def quote_volume(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly quote-currency volume per symbol, last 7 days."""
-    return A.quote_volume(_candles(spark, tables_dir))
+    return A.quote_volume(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def block_trade_activity(spark, tables_dir):
+def block_trade_activity(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hours that had block trades, with their count, quote volume and close, last 7 days."""
-    return A.block_trade_activity(_candles(spark, tables_dir))
+    return A.block_trade_activity(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def trade_size(spark, tables_dir):
+def trade_size(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly average trade size (base units) and trade count, last 7 days."""
-    return A.trade_size(_candles(spark, tables_dir))
+    return A.trade_size(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def trade_frequency(spark, tables_dir):
+def trade_frequency(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly trades per minute and trade count, last 3 days."""
-    return A.trade_frequency(_candles(spark, tables_dir))
+    return A.trade_frequency(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def imbalance_series(spark, tables_dir):
+def imbalance_series(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Taker imbalance per 15 minutes for the last day."""
-    return A.imbalance_series(_candles(spark, tables_dir))
+    return A.imbalance_series(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def cumulative_delta(spark, tables_dir):
+def cumulative_delta(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly buy-minus-sell volume and its running sum per symbol, last 7 days."""
-    return A.cumulative_delta(_candles(spark, tables_dir))
+    return A.cumulative_delta(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def session_sentiment(spark, tables_dir):
+def session_sentiment(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Imbalance, quote volume and block trades per market session, largest volume first, last 7 days."""
-    return A.session_sentiment(_candles(spark, tables_dir))
+    return A.session_sentiment(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def whale_watch(spark, tables_dir):
+def whale_watch(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hours with block trades, with quote volume, close and imbalance, last 7 days."""
-    return A.whale_watch(_candles(spark, tables_dir))
+    return A.whale_watch(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def range_series(spark, tables_dir):
+def range_series(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Relative and absolute price range per 4 hours, last 7 days."""
-    return A.range_series(_candles(spark, tables_dir))
+    return A.range_series(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def price_bands(spark, tables_dir):
+def price_bands(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly high, low and vwap, last 3 days."""
-    return A.price_bands(_candles(spark, tables_dir))
+    return A.price_bands(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def session_volatility(spark, tables_dir):
+def session_volatility(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Daily-session range: mean, greatest and least per market session, and total quote volume, last 30 days."""
-    return A.session_volatility(_candles(spark, tables_dir))
+    return A.session_volatility(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def volume_vs_volatility(spark, tables_dir):
+def volume_vs_volatility(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Hourly (quote volume, relative range) pairs for a scatter plot, last 30 days."""
-    return A.volume_vs_volatility(_candles(spark, tables_dir))
+    return A.volume_vs_volatility(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def hour_weekday_heatmap(spark, tables_dir):
+def hour_weekday_heatmap(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Total quote volume and mean hourly range per hour of day and weekday, last 30 days."""
-    return A.hour_weekday_heatmap(_candles(spark, tables_dir))
+    return A.hour_weekday_heatmap(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def session_performance(spark, tables_dir):
+def session_performance(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Mean daily-session return, total quote volume and number of periods per session, last 30 days."""
-    return A.session_performance(_candles(spark, tables_dir))
+    return A.session_performance(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def intraday_seasonality(spark, tables_dir):
+def intraday_seasonality(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Mean hourly quote volume, range and trade count per hour of day, last 30 days."""
-    return A.intraday_seasonality(_candles(spark, tables_dir))
+    return A.intraday_seasonality(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def weekday_trend(spark, tables_dir):
+def weekday_trend(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Mean daily return and total quote volume per weekday, last 90 days."""
-    return A.weekday_trend(_candles(spark, tables_dir))
+    return A.weekday_trend(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpis_24h(spark, tables_dir):
+def kpis_24h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """The dashboard KPI row: last price, 24-hour return, quote volume, buy and sell pressure, trades."""
-    return A.kpis_24h(_candles(spark, tables_dir))
+    return A.kpis_24h(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def buy_sell_flow(spark, tables_dir):
+def buy_sell_flow(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Buy, sell and net flow per 15 minutes over the last 24 hours."""
-    return A.buy_sell_flow(_candles(spark, tables_dir))
+    return A.buy_sell_flow(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
 def flow_date_range(spark, tables_dir, start: str = "2025-03-10", end: str = "2025-03-12"):
@@ -222,56 +222,56 @@ def flow_date_range(spark, tables_dir, start: str = "2025-03-10", end: str = "20
     return A.buy_sell_flow(_candles(spark, tables_dir), start=start, end=end)
 
 
-def rolling_summary(spark, tables_dir):
+def rolling_summary(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Per trailing window of 5-minute bars: lowest open, highest close, change, volume, outcome."""
     wh = _wh(spark, tables_dir)
-    return A.rolling_summary(wh.candles(), wh.read("trailing_windows"))
+    return A.rolling_summary(wh.candles(as_of), wh.read("trailing_windows"), as_of=as_of)
 
 
-def rolling_summary_first_last(spark, tables_dir):
+def rolling_summary_first_last(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Per trailing window of 5-minute bars: first open, last close, true change, volume, outcome."""
     wh = _wh(spark, tables_dir)
-    return A.rolling_summary(wh.candles(), wh.read("trailing_windows"), endpoints="first_last")
+    return A.rolling_summary(wh.candles(as_of), wh.read("trailing_windows"), endpoints="first_last", as_of=as_of)
 
 
-def window_summary(spark, tables_dir):
+def window_summary(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """The trailing hour's true open and close, return, base volume and candle type."""
-    return A.window_summary(_candles(spark, tables_dir))
+    return A.window_summary(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_current_price(spark, tables_dir):
+def kpi_current_price(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Close of the latest 15-minute bucket within the last hour."""
-    return A.kpi_current_price(_candles(spark, tables_dir))
+    return A.kpi_current_price(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_change_24h(spark, tables_dir):
+def kpi_change_24h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Change from the first 15-minute open to the last 15-minute close of the last 24 hours."""
-    return A.kpi_change_24h(_candles(spark, tables_dir))
+    return A.kpi_change_24h(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_volume_24h(spark, tables_dir):
+def kpi_volume_24h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Quote volume over the last 24 hours."""
-    return A.kpi_volume_24h(_candles(spark, tables_dir))
+    return A.kpi_volume_24h(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_sentiment(spark, tables_dir):
+def kpi_sentiment(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Taker imbalance over the last hour."""
-    return A.kpi_sentiment(_candles(spark, tables_dir))
+    return A.kpi_sentiment(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_trades_24h(spark, tables_dir):
+def kpi_trades_24h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Number of valid trades over the last 24 hours."""
-    return A.kpi_trades_24h(_candles(spark, tables_dir))
+    return A.kpi_trades_24h(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_volatility_24h(spark, tables_dir):
+def kpi_volatility_24h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Mean 15-minute relative range over the last 24 hours, and the number of buckets."""
-    return A.kpi_volatility_24h(_candles(spark, tables_dir))
+    return A.kpi_volatility_24h(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
-def kpi_blocks_24h(spark, tables_dir):
+def kpi_blocks_24h(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Number of block trades over the last 24 hours."""
-    return A.kpi_blocks_24h(_candles(spark, tables_dir))
+    return A.kpi_blocks_24h(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
 def ohlcv_multi_grain(spark, tables_dir):
@@ -279,9 +279,9 @@ def ohlcv_multi_grain(spark, tables_dir):
     return A.ohlcv_multi_grain(_candles(spark, tables_dir))
 
 
-def session_drilldown(spark, tables_dir):
+def session_drilldown(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Quote volume, trades and imbalance per hour, per market session and in total, last 7 days."""
-    return A.session_drilldown(_candles(spark, tables_dir))
+    return A.session_drilldown(_candles(spark, tables_dir, as_of), as_of=as_of)
 
 
 def session_filtered_volume(spark, tables_dir):
@@ -352,10 +352,10 @@ def kpi_forecast_1h(spark, tables_dir):
     return FV.kpi_forecast_1h(_wh(spark, tables_dir).forecasts())
 
 
-def timeline_15m(spark, tables_dir):
+def timeline_15m(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Mean and last price per series and true 15-minute bucket over history followed by forecast."""
     wh = _wh(spark, tables_dir)
-    return TL.timeline_15m(wh.candles(), wh.forecasts())
+    return TL.timeline_15m(wh.candles(as_of), wh.forecasts(), as_of=as_of)
 
 
 def forecast_lead_measures(spark, tables_dir, origin: str = FORECAST_ORIGIN):
@@ -363,28 +363,28 @@ def forecast_lead_measures(spark, tables_dir, origin: str = FORECAST_ORIGIN):
     return FV.forecast_lead_measures(_wh(spark, tables_dir).forecasts(), origin)
 
 
-def timeline_price_measures(spark, tables_dir):
+def timeline_price_measures(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Price measures per series and 4-hour bucket over history followed by forecast."""
     wh = _wh(spark, tables_dir)
-    return TL.timeline_price_measures(wh.candles(), wh.forecasts())
+    return TL.timeline_price_measures(wh.candles(as_of), wh.forecasts(), as_of=as_of)
 
 
-def timeline_band_measures(spark, tables_dir):
+def timeline_band_measures(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Daily confidence-band measures per series over history followed by forecast."""
     wh = _wh(spark, tables_dir)
-    return TL.timeline_band_measures(wh.candles(), wh.forecasts())
+    return TL.timeline_band_measures(wh.candles(as_of), wh.forecasts(), as_of=as_of)
 
 
-def timeline_hourly(spark, tables_dir):
+def timeline_hourly(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Mean price and point count per series and hour over history followed by forecast."""
     wh = _wh(spark, tables_dir)
-    return TL.timeline_hourly(wh.candles(), wh.forecasts())
+    return TL.timeline_hourly(wh.candles(as_of), wh.forecasts(), as_of=as_of)
 
 
-def price_history_and_forecast(spark, tables_dir):
+def price_history_and_forecast(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """The dashboard line: 15-minute closes of the last 7 days, then every forecast point."""
     wh = _wh(spark, tables_dir)
-    return TL.price_history_and_forecast(wh.candles(), wh.forecasts())
+    return TL.price_history_and_forecast(wh.candles(as_of), wh.forecasts(), as_of=as_of)
 
 
 def timeline_date_range(spark, tables_dir, start: str | None = "2025-03-29", end: str | None = "2025-03-30"):
@@ -395,10 +395,10 @@ def timeline_date_range(spark, tables_dir, start: str | None = "2025-03-29", end
 
 # ---- monitoring ------------------------------------------------------------------------------
 
-def stale_symbols(spark, tables_dir):
+def stale_symbols(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Symbols whose last trade is more than five minutes before as_of."""
     wh = _wh(spark, tables_dir)
-    return M.stale_symbols(wh.silver(), candles=wh.candles())
+    return M.stale_symbols(wh.silver(as_of), candles=wh.candles(as_of), as_of=as_of)
 
 
 def lag_alerts(spark, tables_dir):

@@ -25,3 +25,17 @@ def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str,
     out = keyed.join(offsets, "_block", "inner").withColumn(
         out_col, F.col("_offset") + F.sum(value_col).over(inside))
     return out.drop("_block", "_offset")
+
+
+def running_maximum(df: DataFrame, order_col: str, value_col: str, out_col: str, block: int) -> DataFrame:
+    """For each value of ``order_col``, the greatest ``value_col`` of all rows up to and with it.
+
+    ``order_col`` is a whole number. Rows are first reduced to one per value. These are cut into
+    blocks of ``block`` consecutive values, so a task holds one block at a time, and one row per
+    block carries the maximum of earlier blocks on.
+    """
+    peaks = df.groupBy(order_col).agg(F.max(value_col).alias("_peak")).withColumn("_block", F.floor(F.col(order_col) / F.lit(block)))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = peaks.groupBy("_block").agg(F.max("_peak").alias("_top")).select("_block", F.max("_top").over(before).alias("_earlier"))
+    inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return peaks.join(earlier, "_block").select(order_col, F.greatest("_earlier", F.max("_peak").over(inside)).alias(out_col))

@@ -58,6 +58,14 @@ def since_instant(duration, as_of: str = DEFAULT_AS_OF, ts_col: str = "window_st
     return _at_or_after(bound, ts_col, df)
 
 
+def until_instant(as_of: str, ts_col: str = "window_start", df: DataFrame | None = None) -> Column:
+    """Rows before ``as_of``."""
+    cond = F.col(ts_col) < ts_literal(as_of)
+    if df is not None and "date" in df.columns:
+        cond = (F.col("date") <= date_literal(to_utc_datetime(as_of).date())) & cond
+    return cond
+
+
 def _at_or_after(first_us: int, ts_col: str, df: DataFrame | None) -> Column:
     cond = F.col(ts_col) >= ts_literal(first_us)
     if df is not None and "date" in df.columns:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.timebuckets import date_literal, utc_date
+from ..functions.timebuckets import date_literal, ts_literal, utc_date
 from ..operators.candles import build_candles
 from ..operators.forecast import forecast_close
 from ..operators.quality import DROP, FAIL, trade_rules, violation_metrics
@@ -39,6 +39,8 @@ from ..schemas import BRONZE_TRADES, CANDLES, FORECAST_FIELDS, SILVER_COLUMNS, S
 from ..sources.storage import path_exists, read_stored, write_time_ordered
 from ..streaming.latest import latest_version_changes
 from ..streaming.sources import batch_dir, read_stream, write_batch
+from .analyses import kpis_24h
+from .lookback import until_instant
 from .silver import latest_versions, silver_from_latest, validate
 
 BATCH = T.StructField("batch", T.LongType())
@@ -138,16 +140,17 @@ class TradeStore:
             incoming.unpersist()
 
     def stored_versions(self, ids: DataFrame, before: int) -> DataFrame:
-        """The latest versions that trades had before a batch, for the given trade ids.
-
-        Only the index parts that these ids hash to are read, then only the dates found there.
-        """
-        if not path_exists(self.spark, self.path("trade_dates")):
-            return self.latest([], before)
+        """The latest versions that trades had before a batch, for the given trade ids; only the dates
+        that hold some are read."""
+        rows = self.latest(_dates(self.trade_dates(ids, before)), before)
+        return rows.join(ids, rows["trade_id"].eqNullSafe(ids["trade_id"]), "left_semi")
+
+    def trade_dates(self, ids: DataFrame, before: int) -> DataFrame:
+        """The dates where versions of these trades were stored before a batch, from the index parts
+        that the ids hash to."""
         parts = [r[0] for r in ids.select(self._bucket()).distinct().collect()]
         index = self._read("trade_dates", TRADE_DATES, before).where(F.col("bucket").isin(parts))
-        same_id = lambda rows: rows.join(ids, rows["trade_id"].eqNullSafe(ids["trade_id"]), "left_semi")
-        return same_id(self.latest(_dates(same_id(index)), before))
+        return index.join(ids, index["trade_id"].eqNullSafe(ids["trade_id"]), "left_semi")
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash("trade_id"), F.lit(self.buckets)).alias("bucket")
@@ -206,3 +209,9 @@ def run_cycle(store: TradeStore, bronze_path: str, as_of: str) -> DataFrame:
     path = store.path("forecast")
     write_time_ordered(forecast_close(store.candles(), as_of), path, "ds", whole_table=True)
     return read_stored(store.spark, path, T.StructType(FORECAST_FIELDS))
+
+
+def dashboard_kpis(store: TradeStore, as_of: str) -> DataFrame:
+    """The dashboard's KPI row per symbol at ``as_of``, from the refreshed candle table."""
+    candles = store.candles()
+    return kpis_24h(candles.where(until_instant(as_of, df=candles)), as_of).select(ts_literal(as_of).alias("as_of"), "*")

@@ -18,6 +18,7 @@ from .. import schemas
 from ..operators.candles import build_candles
 from ..session import apply_session_conf, checkpoint_root
 from ..sources.storage import files_for, listing, read_stored, read_text, write_text, write_time_ordered
+from .lookback import until_instant
 from .silver import latest_versions, silver_from_latest
 
 LANDED_SCHEMAS = {
@@ -95,9 +96,10 @@ class TradeWarehouse:
         """Latest version of every trade id, stored by trade date in time order."""
         return read_stored(self.spark, self.latest_trades_path(), _LATEST_SCHEMA)
 
-    def silver(self) -> DataFrame:
-        """Valid latest versions, with the ``date`` partition column."""
-        return silver_from_latest(self.latest_trades())
+    def silver(self, as_of: str | None = None) -> DataFrame:
+        """Valid latest versions, with the ``date`` partition column; all, or those before ``as_of``."""
+        silver = silver_from_latest(self.latest_trades())
+        return silver.where(until_instant(as_of, "trade_ts", silver)) if as_of else silver
 
     def candles_path(self) -> str:
         def build() -> DataFrame:
@@ -105,6 +107,8 @@ class TradeWarehouse:
         return self._materialize("candles_1m", "bronze_trades", build, "window_start",
                                  size_ratio=CANDLE_SIZE_RATIO)
 
-    def candles(self) -> DataFrame:
-        """1-minute candles of the silver trades, with the ``date`` partition column."""
-        return read_stored(self.spark, self.candles_path(), schemas.CANDLES)
+    def candles(self, as_of: str | None = None) -> DataFrame:
+        """1-minute candles of the silver trades, with the ``date`` partition column; all, or those
+        that begin before ``as_of``."""
+        candles = read_stored(self.spark, self.candles_path(), schemas.CANDLES)
+        return candles.where(until_instant(as_of, df=candles)) if as_of else candles
