@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tickline.session import new_run_dir
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let Python see a thousand texts at a time; ten thousand, Spark's default, can fill its memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 class Scratch:
     """A new folder for one run of a job; its tables go when the ``with`` block ends.
 
@@ -19,6 +24,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, job: str):
+        small_batches(spark)
         self.spark = spark
         self.root = new_run_dir(spark, job)
         self.written: list[str] = []

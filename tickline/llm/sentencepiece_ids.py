@@ -16,12 +16,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from tickline.llm.scratch import small_batches
 from tickline.llm.words import batches
 
 MARKER = "▁"
 
 #: A task's chunk table starts anew beyond this many characters, so its memory is bounded.
-TABLE_CHARS = 1 << 22
+TABLE_CHARS = 1 << 21
 
 #: New words that one call of the library segments; a call costs more than a word.
 TOGETHER = 100
@@ -125,5 +126,6 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                      pa.ListArray.from_arrays(ends, np.concatenate([ids for ids, _ in coded])),
                      pa.array([text for _, text in coded], pa.string())], ["doc_id", "ids", "decoded"])
 
+    small_batches(docs.sparkSession)
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         run, "doc_id long, ids array<int>, decoded string")
