@@ -92,3 +92,12 @@ def test_timeline_range_with_an_open_side(spark, data_root):
     assert from_30th.filter("ts < timestamp'2025-03-30 00:00:00'").isEmpty()
     assert until_29th.filter("ts >= timestamp'2025-03-30 00:00:00'").isEmpty()
     assert from_30th.count() + until_29th.count() == everything.count()
+
+
+def test_another_instant_changes_the_answer(spark, data_root):
+    from tickline import catalog
+    tables = f"{data_root}/sf0.001"
+    early, late = (catalog.kpis_24h(spark, tables, as_of=as_of) for as_of in ("2025-03-20 00:00:00", "2025-03-31 00:00:00"))
+    day = catalog.candles_1m(spark, tables).where("window_start >= '2025-03-19' and window_start < '2025-03-20'")
+    assert early.agg({"trades_24h": "sum"}).first()[0] == day.agg({"trade_count": "sum"}).first()[0] > 0
+    assert early.exceptAll(late).count() > 0

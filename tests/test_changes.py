@@ -26,7 +26,7 @@ def brute_force(rows):
     for r in {tuple(sorted(r.items())) for r in rows}:
         r = dict(r)
         k = (r["symbol"], r["changed_at"])
-        rank = (r["landed_at"], *[_key(r[a]) for a in ["op"] + ATTRS])
+        rank = (r["landed_at"], *[_key(r[a]) for a in ATTRS], r["op"] != "DELETE")
         if k not in resolved or rank > resolved[k][0]:
             resolved[k] = (rank, r)
     by_symbol = {}
@@ -134,3 +134,13 @@ def test_store_empties_a_bucket_whose_symbols_were_all_deleted(spark, tmp_path):
     assert store.latest().count() == 1
     store.apply(_changes(spark, [("X", d(2), "DELETE", None, None, None, None, None, None, d(2))]))
     assert store.latest().count() == 0 and store.history().count() == 1
+
+
+def test_an_upsert_beats_a_delete_that_is_equal_otherwise(spark):
+    at = datetime(2025, 1, 1)
+    rows = [("A", at, op, None, None, None, None, None, None, at) for op in ("UPSERT", "DELETE")]
+    for order in (rows, rows[::-1]):
+        changes = spark.createDataFrame(order, schemas.INSTRUMENT_CHANGES).coalesce(1)
+        is_delete = F.col("op") == "DELETE"
+        assert latest_state(changes, ["symbol"], "changed_at", "landed_at", is_delete, ATTRS).count() == 1
+        assert version_history(changes, ["symbol"], "changed_at", "landed_at", is_delete, ATTRS, ["status"]).count() == 1

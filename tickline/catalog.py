@@ -398,7 +398,7 @@ def timeline_date_range(spark, tables_dir, start: str | None = "2025-03-29", end
 def stale_symbols(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     """Symbols whose last trade is more than five minutes before as_of."""
     wh = _wh(spark, tables_dir)
-    return M.stale_symbols(wh.silver(as_of), candles=wh.candles(as_of), as_of=as_of)
+    return M.stale_symbols(wh.silver(), candles=wh.candles(), as_of=as_of)
 
 
 def lag_alerts(spark, tables_dir):

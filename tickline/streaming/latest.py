@@ -23,10 +23,10 @@ from ..schemas import TYPED_COLUMNS, TYPED_TRADES
 
 
 def _null_low(v):
-    """Sort key that puts NULL (and NaN) below every value."""
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    """Sort key that puts NULL below every value and NaN above, as Spark does."""
+    if v is None:
         return (0, 0)
-    return (1, v)
+    return (2, 0) if isinstance(v, float) and math.isnan(v) else (1, v)
 
 
 def _rank(row: dict) -> tuple:
