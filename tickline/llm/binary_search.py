@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tickline.llm.scratch import Scratch
 
 def segment_widths(bits: int, rows: int) -> list[int]:
-    """Cuts a code into segments with about as many values as there are rows, so that each value of a
-    segment is shared by few codes."""
-    count = max(1, round(bits / max(1, rows).bit_length()))
+    """Cuts a code into segments with a quarter as many values as there are rows. A value is then shared
+    by about four codes: shorter segments find more codes to verify, longer ones need more probes."""
+    count = round(bits / min(bits, max(1, rows.bit_length() - 2)))
     return [len(part) for part in np.array_split(np.arange(bits), count)]
 
 
