@@ -14,20 +14,24 @@ from pyspark.sql import types as T
 
 from .operators.candles import rollup_candles
 from .operators.forecast import forecast_close
+from .operators.orders import taker_orders as orders_of
 from .operators.quality import expectation_report as rule_report, trade_rules
 from .plans import analyses as A
 from .plans import forecast_view as FV
 from .plans import monitoring as M
 from .plans import timeline as TL
+from .plans.cross_feed import cross_feed_prices as compare_feeds
+from .plans.grains import metric_view_grains as view_grains
 from .plans.instruments import InstrumentStore, instrument_latest as current_instruments, trades_by_version
+from .plans.lag_rollup import LAG_SUMMARIES, lag_over_spans, lag_summaries
 from .plans.lookback import DEFAULT_AS_OF
 from .plans.refresh import TradeStore, run_cycle
-from .plans.silver import realtime_trades as _realtime, silver_from_latest
+from .plans.silver import build_silver, realtime_trades as _realtime, silver_from_latest
 from .plans.warehouse import TradeWarehouse
 from .schemas import (BRONZE_TRADES, CANDLES, FORECAST_COLUMNS, FORECAST_FIELDS, SILVER_COLUMNS,
                       SILVER_TRADES, TYPED_COLUMNS)
 from .session import new_run_dir
-from .sources.feed import REJECTS
+from .sources.feed import REJECTS, alt_feed_to_bronze
 from .sources.storage import read_landed, read_stored, read_time_range, write_time_ordered
 from .streaming.candles import start_candle_stream
 from .streaming.dedup import start_silver_stream
@@ -411,6 +415,30 @@ def lag_percentiles(spark, tables_dir):
     return M.lag_percentiles(_wh(spark, tables_dir).silver())
 
 
+def lag_rollup(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+    """Ingest-lag percentiles per symbol over the last day, week and four weeks, from stored hourly summaries."""
+    out = new_run_dir(spark, "lag_summaries")
+    write_time_ordered(lag_summaries(_wh(spark, tables_dir).silver()), out, "hour")
+    return lag_over_spans(read_stored(spark, out, LAG_SUMMARIES), as_of)
+
+
+def taker_orders(spark, tables_dir):
+    """Taker orders rebuilt from their fills, with their size and how far they moved the price."""
+    return orders_of(_wh(spark, tables_dir).silver())
+
+
+def cross_feed_prices(spark, tables_dir):
+    """The second feed's prices against what the first feed showed at that moment, per symbol and day."""
+    wh = _wh(spark, tables_dir)
+    return compare_feeds(wh.silver(), build_silver(alt_feed_to_bronze(wh.read("alt_feed_trades"))))
+
+
+def metric_view_grains(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+    """Price line per symbol at every time grain of the three metric views."""
+    wh = _wh(spark, tables_dir)
+    return view_grains(wh.candles(), wh.forecasts(), as_of)
+
+
 def forecast_accuracy(spark, tables_dir):
     """Back-test of landed forecasts against realised closes: MAE, RMSE, MAPE, coverage."""
     wh = _wh(spark, tables_dir)
@@ -548,6 +576,6 @@ def stream_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute ingest heartbeat from bronze read as a stream."""
     run = new_run_dir(spark, "ingest_health")
-    start_ingest_health(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/parts",
+    start_ingest_health(spark, _wh(spark, tables_dir).path("bronze_trades"), f"{run}/health",
                         f"{run}/_checkpoint").awaitTermination()
-    return read_heartbeat(spark, f"{run}/parts")
+    return read_heartbeat(spark, f"{run}/health")

@@ -10,7 +10,7 @@ rows at the requested grain; only :meth:`MetricView.reaggregate` aggregates meas
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ class Dimension:
     expr: Column
     label: str = ""
     comment: str = ""
+    synonyms: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class Measure:
     label: str = ""
     comment: str = ""
     fmt: str = ""
+    synonyms: tuple[str, ...] = ()
 
 
 def filtered(agg: Callable[[Column], Column], value: Column, where: Column) -> Column:
@@ -47,7 +49,6 @@ class MetricView:
     measures: Mapping[str, Measure]
     filter: Column | None = None
     name: str = ""
-    synonyms: Mapping[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, source: DataFrame, dimensions: Iterable[Dimension], measures: Iterable[Measure],
@@ -79,6 +80,16 @@ class MetricView:
             df = df.filter(where)
         return df
 
+    def described(self, df: DataFrame) -> DataFrame:
+        """``df`` with the label, comment, format and synonyms of the view's dimensions and measures
+        as metadata of the columns that bear their names."""
+        def about(name: str) -> dict:
+            part = self.measures.get(name) or self.dimensions.get(name)
+            facts = {"label": part.label, "comment": part.comment, "format": getattr(part, "fmt", ""),
+                     "synonyms": list(part.synonyms)} if part else {}
+            return {key: value for key, value in facts.items() if value}
+        return df.select(*[F.col(c).alias(c, metadata=about(c)) if about(c) else F.col(c) for c in df.columns])
+
     def _measure(self, m: str | Column | tuple[str, Column]) -> Column:
         if isinstance(m, str):
             return self.measures[m].expr.alias(m)
@@ -94,12 +105,13 @@ class MetricView:
 
         ``where`` filters rows on dimensions before aggregation; ``having`` filters on
         measures after it; ``derived`` adds arithmetic over the measures. With no ``by``
-        the result is one row, even on empty input.
+        the result is one row, even on empty input. Columns carry the view's labels as metadata.
         """
         by = list(by)
         rows = self.rows(by, where, pre_filter)
         aggs = [self._measure(m) for m in measures]
         out = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+        out = self.described(out)
         if derived:
             out = out.withColumns(dict(derived))
         if having is not None:

@@ -36,7 +36,7 @@ def timeline_measures() -> list[Measure]:
     PF, PL = F.min_by(p, "ts"), F.max_by(p, "ts")
     span_h = (F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(3.6e9)
     return [
-        Measure("price", F.avg(p), "Price"),
+        Measure("price", F.avg(p), "Price (USD)", "mean of closes or forecasts", "$#,##0.00", ("value", "quote")),
         Measure("price_first", PF, "First price"),
         Measure("price_last", PL, "Last price"),
         Measure("price_min", F.min(p), "Least price"),
@@ -53,7 +53,7 @@ def timeline_measures() -> list[Measure]:
         Measure("direction", direction(PF, PL), "Direction"),
         Measure("momentum_per_hour", div(PL - PF, span_h), "Momentum per hour",
                 "NULL for a single point"),
-        Measure("points", F.count(F.lit(1)), "Points"),
+        Measure("points", F.count(F.lit(1)), "Points", "closes and forecasts in the bucket", "#,##0", ("rows", "observations")),
         Measure("span_hours", span_h, "Span in hours"),
         Measure("has_interval", F.avg(hi).isNotNull(), "Has a confidence interval"),
     ]
@@ -61,8 +61,8 @@ def timeline_measures() -> list[Measure]:
 
 def timeline_dimensions() -> list[Dimension]:
     return [
-        Dimension("symbol", F.col("symbol"), "Symbol"),
-        Dimension("series", F.col("series"), "Series"),
+        Dimension("symbol", F.col("symbol"), "Symbol", "trading pair, such as BTCUSDT", ("ticker", "coin")),
+        Dimension("series", F.col("series"), "Series", "History for closes, Forecast for predictions", ("origin", "actual or forecast")),
         Dimension("ts", F.col("ts"), "Time"),
         Dimension("ts_15m", time_bucket("ts", 900), "15 minutes"),
         Dimension("ts_30m", time_bucket("ts", 1800), "30 minutes"),
