@@ -63,5 +63,18 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, size, similarity):
 
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c", "", ""), (1, "a b c", "", ""), (None, "a b c", "", "")], SCHEMA)
-    assert [tuple(r) for r in similar_documents(docs, size=3).collect()] == [(1, 1, 1, True)] * 2
+    got = [tuple(r) for r in similar_documents(docs, size=3).collect()]
+    assert sorted(got, key=repr) == [(1, 1, 1, True)] * 2 + [(None, 1, 1, False)]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_without_ids_link_like_others(spark):
+    """Rows that lose their id keep their links; the rest of the result doesn't change."""
+    rows = made_up_texts()
+    expected = brute_force([(i if i % 3 else i + 1000, text) for i, text in rows], 5, 0.8)
+    docs = spark.createDataFrame([(i if i % 3 else None, text, "", "") for i, text in rows], SCHEMA).repartition(5)
+    got = similar_documents(docs).collect()
+    shown = lambda i: i if i < 1000 else None
+    assert sorted((repr((r.doc_id, r.n_shingles, r.component_id)) for r in got)) == sorted(
+        repr((shown(i), n, shown(component))) for i, (n, component, _) in expected.items())
+    assert {r.doc_id: r.kept for r in got if r.doc_id} == {i: kept for i, (_, _, kept) in expected.items() if i < 1000}

@@ -25,9 +25,16 @@ def test_pages_survive_the_round_trip(spark):
     assert got == expected
 
 
-def test_odd_rows_and_an_empty_table(spark):
-    pages = spark.createDataFrame([(1, "u", LONG, "", ""), (1, "u", LONG, "", ""), (None, "u", LONG, "", "")], SCHEMA)
-    assert [r.record_type for r in archived_pages(pages).collect()] == ["response"]
+def test_every_row_is_archived_whatever_its_id(spark):
+    rows = [(1, "u", LONG), (1, "u", LONG), (1, "v", LONG), (1, "u", "other"), (1, "u", "other"), (None, "u", LONG), (None, None, LONG),
+            (None, "u", LONG), (None, "u", "n" * 200), (None, "u", "n" * 200), (2, "u", LONG), (None, None, None), (None, None, None)]
+    pages = spark.createDataFrame([(*r, "", "") for r in rows], SCHEMA).repartition(4)
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archived_pages(pages).collect()]
+    size = len(LONG.encode())
+    expected = [(1, size, "response", None), (1, size, "revisit", 1), (1, size, "revisit", 1), (2, size, "revisit", 1),
+                *[(None, size, "revisit", 1)] * 3, (1, 5, "response", None), (1, 5, "response", None),
+                (None, 200, "response", None), (None, 200, "revisit", None), (None, 0, "response", None), (None, 0, "response", None)]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
     assert archived_pages(pages.limit(0)).count() == 0
 
 

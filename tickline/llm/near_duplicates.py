@@ -139,6 +139,16 @@ def _rest(listed: DataFrame, found: DataFrame, sets: DataFrame, scratch: Scratch
     return _confirmed(pairs, sets, similarity)
 
 
+def _renamed(members: DataFrame, unnamed: DataFrame) -> DataFrame:
+    """``members`` with null for the numbers in ``unnamed``: a group goes by its smallest given doc_id."""
+    marked = members.join(broadcast_if_small(unnamed), F.col("doc_id") == F.col("unnamed"), "left")
+    given = F.when(F.col("unnamed").isNull(), F.col("doc_id"))
+    least = marked.groupBy("component_id").agg(F.min(given).alias("least"))
+    kept = F.coalesce(given == F.col("least"), F.isnull("least") & F.col("kept"))
+    return marked.join(least, "component_id").select(given.alias("doc_id"), "n_shingles", F.col("least").alias("component_id"),
+                                                     kept.alias("kept"))
+
+
 def similar_documents(docs: DataFrame, *, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are similar.
 
@@ -148,14 +158,17 @@ def similar_documents(docs: DataFrame, *, size: int = 5, similarity: float = 0.8
     included) and ``kept`` (doc_id equals component_id).
 
     A text of fewer than ``size`` words is one shingle. A null text, or one without words,
-    has no shingles and links with nothing. A doc_id names one text: rows that repeat it are
-    each returned with its component. Rows with a null doc_id are left out, as nothing can
-    name them. An empty table gives an empty table. Links are exact: a pair can be missed only if its sketches stray
+    has no shingles and links with nothing. A doc_id names one text: rows that
+    repeat it are each returned with its component. Rows with a null doc_id link like others and
+    come last in a group; a group of such rows alone has a null component_id, and one text of it
+    is kept. An empty table gives an empty table. Links are exact: a pair can be missed only if its sketches stray
     ``CERTAIN`` standard deviations from the sets (below one in a million).
     """
     spark = docs.sparkSession
     with Scratch(spark, "near-duplicates") as scratch:
-        texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+        # rows without a doc_id go by their text while the job runs
+        texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), "text")
+        unnamed = scratch.write(docs.where("doc_id is null").select(F.xxhash64("text").alias("unnamed")).distinct(), "unnamed")
         all_docs = scratch.write(
             texts.mapInArrow(_sketches(size), "doc_id long, n_shingles long, total long, mixed long, sketch array<long>"),
             "sketches")
@@ -190,5 +203,5 @@ def similar_documents(docs: DataFrame, *, size: int = 5, similarity: float = 0.8
         members = all_docs.select("doc_id", *same).join(
             classes.select(*same, F.col("first.doc_id").alias("node")), same, "left").join(groups, "node", "left")
         component = F.coalesce("component_id", "node", "doc_id")
-        return scratch.keep(members.select("doc_id", "n_shingles", component.alias("component_id"),
-                                           (F.col("doc_id") == component).alias("kept")))
+        members = members.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        return scratch.keep(members if unnamed.isEmpty() else _renamed(scratch.write(members, "members"), unnamed))

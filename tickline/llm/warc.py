@@ -44,43 +44,65 @@ def _record(kind: Column, record_id: Column, headers: list[Column], content_type
                     F.lit(CRLF * 2), block)
 
 
+def _numbered(rows: DataFrame, key: list[str], repeated: DataFrame) -> DataFrame:
+    """``rows`` with ``copy``, which tells rows of equal ``key`` apart: 1, 2, and so on.
+
+    ``repeated`` has the keys of several rows and their number, ``copies``. Such rows are equal, so
+    one of each is taken and then repeated; only these rows are shuffled.
+    """
+    if repeated.isEmpty():
+        return rows.withColumn("copy", F.lit(1))
+    same = repeated.select(F.struct(*key).alias("same"), "copies")
+    counted = rows.join(broadcast_if_small(same), F.struct(*key).eqNullSafe(F.col("same")), "left").drop("same")
+    again = counted.where("copies is not null").groupBy(*key).agg(F.min("payload").alias("payload"), F.max("copies").alias("copies"))
+    return counted.where("copies is null").drop("copies").withColumn("copy", F.lit(1)).unionByName(
+        again.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")))
+
+
 def write_captures(pages: DataFrame, path: str, scratch: Scratch) -> None:
     """Write one capture per row into gzipped archive files in the new folder ``path``.
 
     ``pages`` has ``page_id`` (long), ``url`` and ``payload`` (string, stored as UTF-8; null:
     empty). Of captures with equal payloads of LEAST_SHARED bytes or more, the one with the
-    smallest page_id stores it. Control characters and spaces in a URL are written as %20; a
-    null URL becomes ``about:blank``.
+    smallest page_id stores it, null last; of several, the one with the smallest URL, null first.
+    Repeated rows are captures of their own. Control characters and spaces in a URL are written
+    as %20; a null URL becomes ``about:blank``.
     """
     payload = F.coalesce("payload", F.lit(""))
-    digest = F.sha2(payload, 256)
-    facts = pages.select("page_id", digest.alias("digest"), F.octet_length(payload).alias("size"))
+    key = ["page_id", "url", "digest"]
+    named = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    facts = scratch.write(named.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.octet_length("payload")).alias("size")), "facts")
     stored = facts.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+        F.min(F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")).alias("first"),
+        F.sum("copies").alias("times")).where("times > 1").drop("times")
     stored = broadcast_if_small(scratch.write(stored, "stored"))
-    rows = pages.select("page_id", "url", payload.alias("payload"), digest.alias("digest")).join(stored, "digest", "left")
-
-    def name(page: str, kind: str) -> Column:
-        part = F.regexp_replace(F.md5(F.concat_ws(" ", F.col(page).cast("string"), F.lit(kind))),
-                                "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
-        return F.when(F.col(page).isNotNull(), F.concat(F.lit("<urn:uuid:"), part, F.lit(">")))
-
+    rows = _numbered(named, key, scratch.write(facts.where("copies > 1").drop("size"), "repeated")).join(stored, "digest", "left")
+
+    def name(page: Column, url: Column, copy: Column, kind: str) -> Column:
+        # the URL comes last, as it may hold anything
+        capture = F.concat_ws(" ", F.lit(kind), copy.cast("string"), "digest", F.coalesce(page.cast("string"), F.lit("-")),
+                              F.coalesce(F.concat(F.lit("="), url), F.lit("-")))
+        part = F.regexp_replace(F.md5(capture), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+        return F.concat(F.lit("<urn:uuid:"), part, F.lit(">"))
+
+    own = lambda kind: name(F.col("page_id"), F.col("url"), F.col("copy"), kind)
+    original = name(F.col("first.page_id"), F.col("first.url"), F.lit(1), "response")
+    again = F.col("first").isNotNull() & (own("response") != original)
     header = lambda key, value: F.concat(F.lit(f"{key}: "), value)
-    again = F.coalesce(F.col("page_id") > F.col("first"), F.lit(False))
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20")
     about = [header("WARC-Target-URI", url), header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))]
-    beside = [*about, header("WARC-Concurrent-To", name("page_id", "response"))]
+    beside = [*about, header("WARC-Concurrent-To", own("response"))]
     http = F.concat(_lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
                            header("Content-Length", F.octet_length("payload").cast("string"))), F.lit(CRLF * 2))
     response = _record(
-        F.when(again, "revisit").otherwise("response"), name("page_id", "response"),
+        F.when(again, "revisit").otherwise("response"), own("response"),
         [*about, header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-         F.when(again, header("WARC-Refers-To", name("first", "response"))), F.when(again, f"WARC-Profile: {REVISIT_PROFILE}")],
+         F.when(again, header("WARC-Refers-To", original)), F.when(again, f"WARC-Profile: {REVISIT_PROFILE}")],
         "application/http; msgtype=response", F.when(again, http).otherwise(F.concat(http, "payload")))
-    request = _record(F.lit("request"), name("page_id", "request"), beside, "application/http; msgtype=request",
+    request = _record(F.lit("request"), own("request"), beside, "application/http; msgtype=request",
                       F.concat(F.lit("GET "), url, F.lit(f" HTTP/1.1{CRLF * 2}")))
-    metadata = _record(F.lit("metadata"), name("page_id", "metadata"), beside, "application/warc-fields",
-                       F.concat(header("page-id", F.col("page_id").cast("string")), F.lit(CRLF)))
+    metadata = _record(F.lit("metadata"), own("metadata"), beside, "application/warc-fields",
+                       F.concat(_lines(header("page-id", F.col("page_id").cast("string"))), F.lit(CRLF)))
     # a record ends with two empty lines, which is how the text writer can end each row
     rows.select(F.explode(F.array(request, response, metadata)).alias("value")).write.option(
         "maxRecordsPerFile", FILE_RECORDS).text(path, compression="gzip", lineSep=CRLF * 2)
@@ -176,18 +198,18 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id`` (long), ``url`` and ``html``; other columns are ignored. Returns
     ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-256, hexadecimal), ``record_type``
     (response or revisit), ``refers_to`` (page_id of the capture that holds the payload; null
-    for a response) and ``target_uri``. A page_id names one page: rows with a null page_id are
-    left out, and rows that repeat one are archived once. An empty table gives an empty table.
+    for a response) and ``target_uri``, one row per input row. Rows with a null or repeated page_id
+    are archived like others. An empty table gives an empty table.
     """
     spark = pages.sparkSession
     with Scratch(spark, "archive") as scratch:
         path = f"{scratch.root}/archives"
         scratch.written.append(path)
-        write_captures(pages.where("page_id is not null").select("page_id", "url", F.col("html").alias("payload")), path, scratch)
+        write_captures(pages.select("page_id", "url", F.col("html").alias("payload")), path, scratch)
         page_id = F.col("metadata")[0]["page-id"].cast("long")
         captures = scratch.write(assemble_captures(read_records(spark, path)).select(
             "record_id", page_id.alias("page_id"), "response.payload_bytes", "response.payload_digest", "record_type",
-            F.col("refers_to").alias("original"), "target_uri").dropDuplicates(["record_id"]), "captures")
+            F.col("refers_to").alias("original"), "target_uri"), "captures")
         originals = captures.join(captures.where("original is not null").select(F.col("original").alias("record_id")).distinct(),
                                   "record_id", "left_semi").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"))
         return scratch.keep(captures.join(broadcast_if_small(scratch.write(originals, "originals")), "original", "left").select(
