@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to token ids for training.
 
 Each stage gets what the one before it kept, as a stored table. All but the last return the
-columns of ``documents`` and a ``row_id``, which the first stage adds. Later stages name rows by
+columns of ``documents`` and ``ROW``, which the first stage adds. Later stages name rows by
 it, so rows that share a doc_id, or have none, are judged one by one.
 """
 
@@ -22,33 +22,39 @@ from tickline.llm.sentencepiece_ids import encode_documents
 from tickline.session import new_run_dir
 
 
+#: Names a row from the first stage on, and keeps its doc_id while a stage takes ROW for it. A
+#: column of these names in ``documents`` is replaced.
+ROW, GIVEN = "_pipeline_row", "_pipeline_doc_id"
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """Adds ``row_id``: the doc_id where it names one row, else a new number. The result must be
+    """Adds ``ROW``: the doc_id where it names one row, else a new number. The result must be
     stored before it is used twice."""
     with Scratch(docs.sparkSession, "row-ids") as scratch:
-        shared = scratch.keep(docs.groupBy(F.col("doc_id").alias("shared")).count().where("count > 1").select("shared"))
+        shared = scratch.keep(docs.groupBy(F.col("doc_id").alias(GIVEN)).count().where("count > 1").select(GIVEN))
     new = F.xxhash64(F.monotonically_increasing_id(), F.lit("row"))
-    return docs.join(broadcast_if_small(shared), F.col("doc_id") == F.col("shared"), "left").select(
-        *docs.columns, F.when(F.col("doc_id").isNull() | F.col("shared").isNotNull(), new).otherwise(F.col("doc_id")).alias("row_id"))
+    return docs.join(broadcast_if_small(shared), F.col("doc_id") == F.col(GIVEN), "left").select(
+        *docs.columns, F.when(F.col("doc_id").isNull() | F.col(GIVEN).isNotNull(), new).otherwise(F.col("doc_id")).alias(ROW))
 
 
 def _by_row(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The result of a stage that takes ``row_id`` for the doc_id."""
-    named = docs.withColumnsRenamed({"doc_id": "given_id"}).withColumnsRenamed({"row_id": "doc_id"})
-    return stage(named).withColumnsRenamed({"doc_id": "row_id"}).withColumnsRenamed({"given_id": "doc_id"}).select(docs.columns)
+    """The result of a stage that takes ``ROW`` for the doc_id."""
+    named = docs.withColumnsRenamed({"doc_id": GIVEN}).withColumnsRenamed({ROW: "doc_id"})
+    return stage(named).withColumnsRenamed({"doc_id": ROW}).withColumnsRenamed({GIVEN: "doc_id"}).select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or are outliers in their language and source."""
     # equal rows are judged alike, so the checksum of what is judged names them well enough
+    docs = docs.drop(ROW, GIVEN)
     content = F.xxhash64("text", "lang", "source", F.isnull("text"), F.isnull("lang"))
-    named = docs.withColumnsRenamed({"doc_id": "given_id"}).withColumn("doc_id", content)
+    named = docs.withColumnsRenamed({"doc_id": GIVEN}).withColumn("doc_id", content)
     kept = _without(named, judge_documents(named).where("not kept"))
-    return _with_row_ids(kept.drop("doc_id").withColumnsRenamed({"given_id": "doc_id"}).select(docs.columns))
+    return _with_row_ids(kept.drop("doc_id").withColumnsRenamed({GIVEN: "doc_id"}).select(docs.columns))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
