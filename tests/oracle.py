@@ -60,8 +60,7 @@ def sorted_rows(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _close(a, b, rel: float, abs_: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a))
-    b_null = b is None or (isinstance(b, float) and math.isnan(b))
+    a_null, b_null = pd.isna(a), pd.isna(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, (float, np.floating)) or isinstance(b, (float, np.floating)):

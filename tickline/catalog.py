@@ -20,12 +20,14 @@ from .plans import analyses as A
 from .plans import forecast_view as FV
 from .plans import monitoring as M
 from .plans import timeline as TL
+from .plans.correlations import return_correlations as correlate_returns
 from .plans.cross_feed import cross_feed_prices as compare_feeds
 from .plans.grains import metric_view_grains as view_grains
 from .plans.instruments import InstrumentStore, instrument_latest as current_instruments, trades_by_version
 from .plans.lag_rollup import LAG_SUMMARIES, lag_over_spans, lag_summaries
 from .plans.lookback import DEFAULT_AS_OF
 from .plans.refresh import TradeStore, run_cycle
+from .plans.restatements import candle_restatements as restated_candles
 from .plans.silver import build_silver, realtime_trades as _realtime, silver_from_latest
 from .plans.warehouse import TradeWarehouse
 from .schemas import (BRONZE_TRADES, CANDLES, FORECAST_COLUMNS, FORECAST_FIELDS, SILVER_COLUMNS,
@@ -319,6 +321,11 @@ def hourly_with_instrument(spark, tables_dir):
     return A.hourly_with_instrument(wh.candles(), current_instruments(wh.read("instrument_changes")))
 
 
+def return_correlations(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
+    """Correlation of hourly returns between every two symbols, last 30 days."""
+    return correlate_returns(_candles(spark, tables_dir, as_of), as_of)
+
+
 # ---- forecasts and the timeline ---------------------------------------------------------
 
 def forecast_level_measures(spark, tables_dir):
@@ -439,6 +446,11 @@ def metric_view_grains(spark, tables_dir, as_of: str = DEFAULT_AS_OF):
     return view_grains(wh.candles(), wh.forecasts(), as_of)
 
 
+def candle_restatements(spark, tables_dir):
+    """1-minute candles that changed after they were published, because trades came late or were revised."""
+    return restated_candles(_wh(spark, tables_dir).bronze())
+
+
 def forecast_accuracy(spark, tables_dir):
     """Back-test of landed forecasts against realised closes: MAE, RMSE, MAPE, coverage."""
     wh = _wh(spark, tables_dir)
@@ -509,6 +521,13 @@ def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.silver()
 
 
+def silver_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes of the silver trades, appended to a feed table as bronze is merged."""
+    store = TradeStore(spark, new_run_dir(spark, "silver_change_feed"), change_feed=True)
+    store.refresh(_wh(spark, tables_dir).path("bronze_trades"))
+    return store.silver_changes()
+
+
 def refresh_cycle(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                   root: str | None = None) -> DataFrame:
     """One scheduled run: bronze to silver, then candles, then the forecast.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timebuckets import epoch_ms_to_ts
@@ -63,3 +63,16 @@ def dedup_latest(typed: DataFrame, *keys: str) -> DataFrame:
     out = typed.groupBy(*keys).agg(latest)
     return out.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*typed.columns)
 
+
+def revisions(typed: DataFrame) -> DataFrame:
+    """The versions of each trade that were its latest one at some time, with ``superseded_ms``: the
+    arrival of the version that took over (NULL for the one still in force).
+
+    Trades without an id are left out. Of versions with one event time only the first to arrive can
+    ever be the latest, so re-sent copies are reduced before the shuffle, and a trade's window holds
+    one row per event time.
+    """
+    newer = Window.partitionBy("trade_id").orderBy(F.desc("trade_time_ms")).rowsBetween(Window.unboundedPreceding, -1)
+    versions = dedup_latest(typed.where("trade_id is not null"), "trade_id", "trade_time_ms")
+    return (versions.withColumn("superseded_ms", F.min("ingested_at_ms").over(newer))
+                    .where("superseded_ms is null or ingested_at_ms < superseded_ms"))

@@ -17,6 +17,8 @@ The tables, each with a ``batch`` level in its folders:
 * ``candles_1m``, by date: all candles of each date that the batch changed. The newest counts, which
   ``candle_batches`` names.
 * ``refresh_metrics``: counts of changed and invalid rows.
+* ``silver_changes``, with ``change_feed=True``: what happened to the silver row of each trade at
+  each arrival (:mod:`tickline.plans.change_feed`).
 
 A re-sent increment changes nothing, and the result equals a full rebuild. Run one refresh of a
 store at a time; if two use one checkpoint, Spark stops the one that commits second.
@@ -38,8 +40,9 @@ from ..operators.trades import dedup_latest, type_trades, version_order
 from ..schemas import BRONZE_TRADES, CANDLES, FORECAST_FIELDS, SILVER_COLUMNS, SILVER_TRADES, with_date_partition
 from ..sources.storage import path_exists, read_stored, write_time_ordered
 from ..streaming.latest import latest_version_changes
-from ..streaming.sources import batch_dir, read_stream, write_batch
+from ..streaming.sources import batch_dir, land_batch, read_stream, write_batch
 from .analyses import kpis_24h
+from .change_feed import CHANGE_IMAGES, change_images, read_changes
 from .lookback import until_instant
 from .silver import latest_versions, silver_from_latest, validate
 
@@ -72,6 +75,9 @@ class TradeStore:
     streaming state, with a Python function per id. ``buckets`` is the number of parts of that index
     and can't change over a store's life. ``layout`` is the storage layout of the trade versions
     (``"range"`` or ``"local"``, see :func:`~tickline.sources.storage.write_time_ordered`).
+
+    ``change_feed=True`` also appends every insert, update and delete of a silver row to a feed table.
+    It needs the index lookup.
     """
     spark: SparkSession
     root: str
@@ -79,6 +85,7 @@ class TradeStore:
     lookup: str = "index"
     layout: str = "range"
     buckets: int = 32
+    change_feed: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -115,9 +122,15 @@ class TradeStore:
         and those kept although their event time is after their arrival."""
         return self.spark.read.parquet(self.path("refresh_metrics")).drop("batch")
 
+    def silver_changes(self) -> DataFrame:
+        """Every insert, update and delete of a silver trade, one row per trade and arrival time."""
+        return read_changes(self._read("silver_changes", CHANGE_IMAGES))
+
     # ---- refreshing ----------------------------------------------------------------------
     def refresh(self, bronze_path: str, max_files_per_trigger: int | None = None) -> None:
         """Merge every bronze file added since the last refresh; returns when done."""
+        if self.change_feed and self.lookup != "index":
+            raise ValueError("the change feed needs lookup='index'")
         bronze = read_stream(self.spark, bronze_path, BRONZE_TRADES, max_files_per_trigger)
         if self.lookup == "state":
             writer = latest_version_changes(type_trades(bronze)).writeStream.outputMode("update").foreachBatch(self.apply_changes)
@@ -131,6 +144,9 @@ class TradeStore:
         """Merge one increment of bronze rows; returns the dates that changed."""
         incoming = latest_versions(bronze_rows).persist()
         try:
+            if self.change_feed:
+                known = self.stored_versions(incoming.select("trade_id"), batch_id)
+                land_batch(change_images(type_trades(bronze_rows), known), self.path("silver_changes"), batch_id)
             stored = self.stored_versions(incoming.select("trade_id"), batch_id).select(
                 F.col("trade_id").alias("stored_id"), version_order().alias("stored_order"), F.col("date").alias("previous_date"))
             newer = F.col("stored_order").isNull() | (version_order() > F.col("stored_order"))
