@@ -35,12 +35,14 @@ def return_correlations(candles: DataFrame, as_of: str = DEFAULT_AS_OF, days: in
     """Pearson's correlation of the hourly returns of every two symbols over the hours that both have.
 
     NULL where either is constant. The join is on the hour, so its size depends on the number of
-    symbols and hours, not of trades, and pairs are summed up before they are shuffled.
+    symbols and hours, not of trades, and pairs are summed up before they are shuffled. Spark judges the
+    join by its small input, so the hours are spread over all shuffle partitions here, not left to it.
     """
-    returns = hourly_returns(candles, as_of, days)
+    parts = int(candles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    returns = hourly_returns(candles, as_of, days).repartition(parts, "hour")
     a = returns.select("hour", F.col("symbol").alias("symbol_a"), F.col("return").alias("a"))
     b = returns.select("hour", F.col("symbol").alias("symbol_b"), F.col("return").alias("b"))
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), div(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))))
-    pairs = a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+    pairs = a.join(b.hint("merge"), "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
     return pairs.agg(F.count(F.lit(1)).alias("hours"), F.when(varies, bounded).alias("correlation")).where("hours >= 2")
