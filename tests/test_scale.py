@@ -1,6 +1,7 @@
 """Work that grows no faster than the trades: what is stored, shuffled and kept on the way."""
 
 from tickline.plans.warehouse import TradeWarehouse
+from tickline.session import initial_partitions, sized_shuffles
 from tickline.sources.storage import path_exists
 
 from helpers import bronze, trade
@@ -12,3 +13,12 @@ def test_candles_are_built_without_storing_every_trade_first(spark, scratch):
     wh = TradeWarehouse(spark, f"{scratch}/in", root=f"{scratch}/warehouse")
     assert wh.candles().count() == 1
     assert not path_exists(spark, f"{scratch}/warehouse/latest_trades")
+
+
+def test_shuffles_have_partitions_for_the_size_of_the_input(spark):
+    before = initial_partitions(spark)
+    with sized_shuffles(spark, 6 << 30):
+        assert initial_partitions(spark) == 384
+        with sized_shuffles(spark, 1):
+            assert initial_partitions(spark) == 384
+    assert initial_partitions(spark) == before
