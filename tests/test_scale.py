@@ -1,5 +1,6 @@
 """Work that grows no faster than the trades: what is stored, shuffled and kept on the way."""
 
+from tickline.plans.reconcile import refresh_counts
 from tickline.plans.warehouse import TradeWarehouse
 from tickline.session import initial_partitions, sized_shuffles
 from tickline.sources.storage import path_exists
@@ -7,6 +8,10 @@ from tickline.sources.storage import path_exists
 from helpers import bronze, trade
 
 
+def _plan(df):
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+
 def test_candles_are_built_without_storing_every_trade_first(spark, scratch):
     rows = [trade("a", "2024-01-01 10:00:01", 1, 10, 1), trade("b", "2024-01-02 10:00:01", 1, 10, 0)]
     bronze(spark, rows).write.parquet(f"{scratch}/in/bronze_trades.parquet")
@@ -22,3 +27,8 @@ def test_shuffles_have_partitions_for_the_size_of_the_input(spark):
         with sized_shuffles(spark, 1):
             assert initial_partitions(spark) == 384
     assert initial_partitions(spark) == before
+
+
+def test_refresh_counts_move_each_version_once(spark):
+    rows = bronze(spark, [trade("a", "2024-01-01 10:00:01", 1, 10, 1)])
+    assert _plan(refresh_counts(rows, rows.union(rows))).count("Exchange hashpartitioning") == 1

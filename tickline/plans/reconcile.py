@@ -13,9 +13,9 @@ from ..functions.timebuckets import epoch_ms_to_ts, time_bucket
 from ..operators.candles import build_candles
 from ..operators.quality import DROP, trade_rules
 from ..operators.running import running_maximum
-from ..operators.trades import TIE_BREAK, type_trades
+from ..operators.trades import TIE_BREAK, type_trades, version_order
 from ..schemas import CANDLE_COLUMNS, TYPED_COLUMNS
-from .silver import latest_versions, validate
+from .silver import validate
 
 #: Arrival times are cut into blocks of this many milliseconds for the running maximum.
 BLOCK_MS = 600_000
@@ -91,12 +91,10 @@ def refresh_counts(earlier: DataFrame, bronze: DataFrame) -> DataFrame:
     equals NaN). Returns one row: the changed rows, those that break each silver rule or any of them,
     and valid ones whose event time is after their arrival.
     """
-    old, new = latest_versions(earlier).alias("old"), latest_versions(bronze).alias("new")
-    same = F.lit(True)
-    for name in TYPED_COLUMNS:
-        same = same & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
-    changed = new.join(old.withColumn("known", F.lit(True)), F.col("old.trade_id").eqNullSafe(F.col("new.trade_id")), "left").where(
-        F.col("known").isNull() | ~same).select("new.*")
+    versions = type_trades(earlier).withColumn("known", F.lit(True)).union(type_trades(bronze).withColumn("known", F.lit(False)))
+    latest = lambda of: F.max_by(F.when(of, F.struct(*TYPED_COLUMNS)), F.when(of, version_order()))
+    states = versions.groupBy("trade_id").agg(latest(F.col("known")).alias("old"), latest(~F.col("known")).alias("new"))
+    changed = states.where("not old <=> new").select("new.*")
     rules = [rule for rule in trade_rules() if rule.action == DROP]
     kept = F.lit(True)
     for rule in rules:
