@@ -1,11 +1,15 @@
 """Work that grows no faster than the trades: what is stored, shuffled and kept on the way."""
 
+import os
+
 from tickline.plans.reconcile import refresh_counts
+from tickline.plans.refresh import TradeStore
+from tickline.plans.silver import build_silver
 from tickline.plans.warehouse import TradeWarehouse
 from tickline.session import initial_partitions, sized_shuffles
 from tickline.sources.storage import path_exists
 
-from helpers import bronze, trade
+from helpers import bronze, ms, trade
 
 
 def _plan(df):
@@ -32,3 +36,16 @@ def test_shuffles_have_partitions_for_the_size_of_the_input(spark):
 def test_refresh_counts_move_each_version_once(spark):
     rows = bronze(spark, [trade("a", "2024-01-01 10:00:01", 1, 10, 1)])
     assert _plan(refresh_counts(rows, rows.union(rows))).count("Exchange hashpartitioning") == 1
+
+
+def test_only_dates_stored_several_times_are_merged_when_silver_is_read(spark, scratch):
+    first = [trade("a", "2024-01-01 10:00:01", 1, 10, 1), trade("b", "2024-01-02 10:00:01", 1, 11, 1), (None, "AAAUSDT", 1.0, 1.0, "Buy", None, 1, False, 5)]
+    second = [trade("a", "2024-01-01 11:00:00", 1, 15, 1, ingested=ms("2024-02-01 00:00:00")),
+              ("c", "AAAUSDT", 1.0, 1.0, "Buy", None, 1, False, 5)]
+    store = TradeStore(spark, os.path.join(scratch, "store"))
+    store.merge(bronze(spark, first), 0)
+    assert "Exchange" not in _plan(store.latest())
+    store.merge(bronze(spark, second), 1)
+    want = build_silver(bronze(spark, first + second)).drop("silver_processed_at")
+    got = store.silver().drop("silver_processed_at")
+    assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

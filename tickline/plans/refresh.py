@@ -38,7 +38,8 @@ from ..operators.forecast import forecast_close
 from ..operators.quality import DROP, FAIL, trade_rules, violation_metrics
 from ..operators.trades import dedup_latest, type_trades, version_order
 from ..schemas import BRONZE_TRADES, CANDLES, FORECAST_FIELDS, SILVER_COLUMNS, SILVER_TRADES, with_date_partition
-from ..sources.storage import path_exists, read_stored, write_time_ordered
+from ..session import initial_partitions, sized_shuffles
+from ..sources.storage import file_names, listing, path_exists, read_stored, write_time_ordered
 from ..streaming.latest import latest_version_changes
 from ..streaming.sources import batch_dir, land_batch, read_stream, write_batch
 from .analyses import kpis_24h
@@ -93,16 +94,23 @@ class TradeStore:
     # ---- reading ----------------------------------------------------------------------
     def _read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         return rows if before is None else rows.where(F.col("batch") < before)
 
     def latest(self, dates: list | None = None, before: int | None = None) -> DataFrame:
         """The latest version of each trade, with the ``date`` partition column; of some dates, or as
-        it was before a batch."""
+        it was before a batch.
+
+        A batch stores a trade once per date, so only dates that several batches wrote to are merged."""
         versions = self._read("trade_versions", VERSIONS, before)
         versions = versions if dates is None else versions.where(_in_dates(dates))
-        return dedup_latest(versions, "date", "trade_id").where("not moved").select(*SILVER_COLUMNS, "date")
+        several = versions.groupBy("date").agg((F.min("batch") < F.max("batch")).alias("several")).where("several").collect()
+        if several:
+            merged = F.coalesce(_in_dates([r.date for r in several if r.date]), F.lit(False))
+            merged = merged | F.col("date").isNull() if any(r.date is None for r in several) else merged
+            versions = versions.where(~merged).unionByName(dedup_latest(versions.where(merged), "date", "trade_id"))
+        return versions.where("not moved").select(*SILVER_COLUMNS, "date")
 
     def silver(self) -> DataFrame:
         return silver_from_latest(self.latest()).select(*SILVER_COLUMNS)
@@ -132,17 +140,25 @@ class TradeStore:
         if self.change_feed and self.lookup != "index":
             raise ValueError("the change feed needs lookup='index'")
         bronze = read_stream(self.spark, bronze_path, BRONZE_TRADES, max_files_per_trigger)
+        new_bytes = listing(self.spark, bronze_path)[1]  # at most
         if self.lookup == "state":
             writer = latest_version_changes(type_trades(bronze)).writeStream.outputMode("update").foreachBatch(self.apply_changes)
         elif self.lookup == "index":
             writer = bronze.writeStream.foreachBatch(self.merge)
         else:
             raise ValueError(f"unknown lookup {self.lookup!r}")
-        writer.option("checkpointLocation", f"{self.root}/_checkpoints/bronze").trigger(availableNow=True).start().awaitTermination()
+        with sized_shuffles(self.spark, new_bytes):
+            writer.option("checkpointLocation", f"{self.root}/_checkpoints/bronze").trigger(availableNow=True).start().awaitTermination()
 
     def merge(self, bronze_rows: DataFrame, batch_id: int = 0) -> list:
         """Merge one increment of bronze rows; returns the dates that changed."""
-        incoming = latest_versions(bronze_rows).persist()
+        incoming = latest_versions(bronze_rows)
+        if not self._has_batches(batch_id):
+            if self.change_feed:
+                known = self._read("trade_versions", VERSIONS).limit(0)
+                land_batch(change_images(type_trades(bronze_rows), known), self.path("silver_changes"), batch_id)
+            return self.apply_changes(incoming.withColumn("previous_date", F.lit(None).cast("date")), batch_id)
+        incoming.persist()
         try:
             if self.change_feed:
                 known = self.stored_versions(incoming.select("trade_id"), batch_id)
@@ -155,6 +171,11 @@ class TradeStore:
         finally:
             incoming.unpersist()
 
+    def _has_batches(self, before: int) -> bool:
+        """Whether trades were stored before a batch."""
+        return any(name < batch_dir("", before).strip("/") for name in file_names(self.spark, self.path("trade_versions"))
+                   if name.startswith("batch="))
+
     def stored_versions(self, ids: DataFrame, before: int) -> DataFrame:
         """The latest versions that trades had before a batch, for the given trade ids; only the dates
         that hold some are read."""
@@ -182,7 +203,8 @@ class TradeStore:
             left = F.when(F.col("previous_date") != F.col("date"), F.array(place("date", False), place("previous_date", True)))
             placed = changes.withColumn("place", F.explode(F.coalesce(left, F.array(place("date", False)))))
             placed = placed.select(*SILVER_COLUMNS, "place.moved", "place.date")
-            write_time_ordered(placed, batch_dir(self.path("trade_versions"), batch_id), "trade_ts", layout=self.layout, whole_table=True)
+            write_time_ordered(placed, batch_dir(self.path("trade_versions"), batch_id), "trade_ts", layout=self.layout,
+                               files=initial_partitions(self.spark), whole_table=True)
             (changes.select("trade_id", "date", self._bucket()).repartition("bucket").write.mode("overwrite")
                 .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(batch_dir(self.path("trade_dates"), batch_id)))
             self._record_metrics(changes, batch_id)
