@@ -7,6 +7,7 @@ from tickline.plans.refresh import TradeStore
 from tickline.plans.silver import build_silver
 from tickline.plans.warehouse import TradeWarehouse
 from tickline.session import initial_partitions, sized_shuffles
+from tickline.sources.feed import decode_frames, feed_rows
 from tickline.sources.storage import path_exists
 
 from helpers import bronze, ms, trade
@@ -49,3 +50,11 @@ def test_only_dates_stored_several_times_are_merged_when_silver_is_read(spark, s
     want = build_silver(bronze(spark, first + second)).drop("silver_processed_at")
     got = store.silver().drop("silver_processed_at")
     assert got.count() == 3 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_the_feeds_kept_rows_hold_text_only_for_rejects(spark):
+    good = '{"T":1,"s":"A","S":"Buy","v":"1","p":"2","i":"x","seq":3}'
+    frames = spark.createDataFrame([(1, '{"topic":"publicTrade.A","data":[%s,{"i":"y"}]}' % good)], "frame_id long, payload string")
+    rows = feed_rows(decode_frames(frames.selectExpr("frame_id", "timestamp_millis(7) as received_at", "payload")))
+    assert "item" not in rows.columns
+    assert {(r.trade_id, r.reason, r.content) for r in rows.collect()} == {("x", None, None), ("y", "missing s", '{"i":"y"}')}

@@ -82,8 +82,12 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 
 def items_to_bronze(decoded: DataFrame) -> DataFrame:
     """The valid items of :func:`decode_frames` in the bronze trade layout."""
+    return decoded.filter(F.col("reject_reason").isNull()).select(*_bronze_columns())
+
+
+def _bronze_columns() -> list[Column]:
     item = F.col("item")
-    return decoded.filter(F.col("reject_reason").isNull()).select(
+    return [
         item["i"].alias("trade_id"),
         item["s"].alias("symbol"),
         item["p"].try_cast("double").alias("price"),
@@ -93,7 +97,18 @@ def items_to_bronze(decoded: DataFrame) -> DataFrame:
         item["seq"].try_cast("bigint").alias("cross_sequence"),
         F.coalesce(item["BT"].try_cast("boolean"), F.lit(False)).alias("is_block_trade"),
         F.unix_millis("received_at").alias("ingested_at"),
-    )
+    ]
+
+
+def feed_rows(decoded: DataFrame) -> DataFrame:
+    """All items of :func:`decode_frames` in one narrow table: the bronze columns, and those of the rejects.
+
+    ``reason`` and ``content`` are NULL for trades, so that a copy kept for several writes doesn't
+    hold the text of every frame.
+    """
+    reason = F.col("reject_reason")
+    return decoded.select(*_bronze_columns(), "frame_id", "received_at", reason.alias("reason"),
+                          F.when(reason.isNotNull(), F.col("content")).alias("content"))
 
 
 def rejects(decoded: DataFrame) -> DataFrame:

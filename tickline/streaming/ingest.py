@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import ALT_FEED_TRADES, FEED_FRAMES
-from ..sources.feed import alt_feed_to_bronze, decode_frames, items_to_bronze, rejects
+from ..sources.feed import BRONZE_COLUMNS, REJECTS, alt_feed_to_bronze, decode_frames, feed_rows
 from .sources import land_batch, read_stream
 
 
@@ -33,17 +33,16 @@ def ingest_feed(spark: SparkSession, frames_path: str, bronze_path: str, rejects
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the feed-to-bronze stream; returns the running query."""
     frames = read_stream(spark, frames_path, FEED_FRAMES, max_files_per_trigger)
-    decoded = decode_frames(frames)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            land_batch(items_to_bronze(batch), feed_folder(bronze_path, "frames"), batch_id)
-            land_batch(rejects(batch), rejects_path, batch_id)
+            land_batch(batch.where("reason is null").select(*BRONZE_COLUMNS), feed_folder(bronze_path, "frames"), batch_id)
+            land_batch(batch.where("reason is not null").select(*REJECTS.fieldNames()), rejects_path, batch_id)
         finally:
             batch.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = feed_rows(decode_frames(frames)).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
 
 
