@@ -50,3 +50,13 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
         plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
         assert partial in plan
         assert plan.index(partial) > plan.index("Exchange hashpartitioning")  # below the exchange
+
+
+def test_deduplication_shuffles_no_derived_columns(spark):
+    from helpers import bronze, trade
+    from tickline.plans.silver import latest_versions
+    latest = latest_versions(bronze(spark, [trade("a", "2024-01-01 10:00:01", 1, 10, 1)]))
+    plan = spark._jvm.PythonSQLUtils.explainString(latest._jdf.queryExecution(), "simple")
+    moved = plan[plan.index("Exchange hashpartitioning"):]
+    assert "partial_max_by" in moved and "notional_usd" not in moved and "trade_ts" not in moved
+    assert latest.first().notional_usd == latest.first().price * latest.first().quantity

@@ -32,11 +32,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.timebuckets import date_literal, ts_literal, utc_date
+from ..functions.timebuckets import date_literal, epoch_ms_to_ts, ts_literal, utc_date
 from ..operators.candles import build_candles
 from ..operators.forecast import forecast_close
 from ..operators.quality import DROP, FAIL, trade_rules, violation_metrics
-from ..operators.trades import dedup_latest, type_trades, version_order
+from ..operators.trades import dedup_latest, derived_columns, type_trades, version_order
 from ..schemas import BRONZE_TRADES, CANDLES, FORECAST_FIELDS, SILVER_COLUMNS, SILVER_TRADES, with_date_partition
 from ..session import initial_partitions, sized_shuffles
 from ..sources.storage import file_names, listing, path_exists, read_stored, write_time_ordered
@@ -152,7 +152,7 @@ class TradeStore:
 
     def merge(self, bronze_rows: DataFrame, batch_id: int = 0) -> list:
         """Merge one increment of bronze rows; returns the dates that changed."""
-        incoming = latest_versions(bronze_rows)
+        incoming = latest_versions(bronze_rows).drop(*derived_columns())
         if not self._has_batches(batch_id):
             if self.change_feed:
                 known = self._read("trade_versions", VERSIONS).limit(0)
@@ -195,16 +195,17 @@ class TradeStore:
     def apply_changes(self, changes: DataFrame, batch_id: int = 0) -> list:
         """Store changed latest versions, each with the date of the version it replaces, and the
         candles of all dates they touch."""
-        changes = changes.withColumn("silver_processed_at", F.current_timestamp()).withColumn("date", utc_date("trade_ts")).persist()
+        changes = changes.drop(*derived_columns()).withColumn("date", utc_date(epoch_ms_to_ts("trade_time_ms"))).persist()
         try:
             if self.strict:
                 validate(changes, FAIL).count()
             place = lambda date, moved: F.struct(F.col(date).alias("date"), F.lit(moved).alias("moved"))
             left = F.when(F.col("previous_date") != F.col("date"), F.array(place("date", False), place("previous_date", True)))
             placed = changes.withColumn("place", F.explode(F.coalesce(left, F.array(place("date", False)))))
-            placed = placed.select(*SILVER_COLUMNS, "place.moved", "place.date")
-            write_time_ordered(placed, batch_dir(self.path("trade_versions"), batch_id), "trade_ts", layout=self.layout,
-                               files=initial_partitions(self.spark), whole_table=True)
+            placed = placed.drop("date", "previous_date").select("*", "place.moved", "place.date").drop("place")
+            write_time_ordered(placed, batch_dir(self.path("trade_versions"), batch_id), "trade_time_ms", layout=self.layout,
+                               files=initial_partitions(self.spark), whole_table=True,
+                               add={**derived_columns(), "silver_processed_at": F.current_timestamp()})
             (changes.select("trade_id", "date", self._bucket()).repartition("bucket").write.mode("overwrite")
                 .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(batch_dir(self.path("trade_dates"), batch_id)))
             self._record_metrics(changes, batch_id)
