@@ -103,3 +103,16 @@ def test_alerts_stay_as_they_were_raised(spark, scratch):
     second = [tuple(r) for r in read_alerts(store).collect()]
     assert first < set(second) and len(second) == len(set(second))
     assert {(r[0], r[4].hour) for r in set(second) - first} == {("stale_symbols", 11), ("lag_alerts", 11)}
+
+
+def test_changes_of_one_batch_are_read_without_a_shuffle(spark):
+    from datetime import datetime
+    from tickline.plans.change_feed import CHANGE_IMAGES, read_changes
+    row = lambda price: ("X", price, 1.0, price, "BUY", datetime(2024, 1, 1), 1, False)
+    images = [("a", datetime(2024, 1, 1), None, row(1.0), 0), ("a", datetime(2024, 1, 2), row(1.0), row(2.0), 0)]
+    later = [("a", datetime(2024, 1, 2), row(2.0), None, 1), ("b", datetime(2024, 1, 3), None, row(3.0), 1)]
+    read = lambda rows: read_changes(spark.createDataFrame(rows, CHANGE_IMAGES))
+    plan = spark._jvm.PythonSQLUtils.explainString(read(images)._jdf.queryExecution(), "simple")
+    assert "Exchange" not in plan
+    assert sorted((r.trade_id, r.changed_at.day, r.change) for r in read(images + later).collect()) == [
+        ("a", 1, "insert"), ("a", 2, "delete"), ("b", 3, "insert")]
