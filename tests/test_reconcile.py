@@ -55,3 +55,10 @@ def test_refresh_counts_compare_values_with_null_and_nan(spark):
     assert tuple(refresh_counts(early.limit(0), early).first()) == (3, 1, 0, 0, 1, 2, 0)
     assert tuple(refresh_counts(early, early.union(late)).first()) == (3, 1, 1, 1, 0, 2, 1)
     assert tuple(refresh_counts(early, early.union(early)).first()) == (0,) * 7
+
+
+def test_first_arrivals_shuffle_no_derived_columns(spark):
+    first = first_arrivals(type_trades(bronze(spark, [trade("a", "2024-01-01 10:00:01", 1, 10, 1)])))
+    plan = spark._jvm.PythonSQLUtils.explainString(first._jdf.queryExecution(), "simple")
+    moved = plan[plan.index("Exchange hashpartitioning"):]
+    assert "notional_usd" not in moved and "trade_ts" not in moved

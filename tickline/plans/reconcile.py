@@ -13,7 +13,7 @@ from ..functions.timebuckets import epoch_ms_to_ts, time_bucket
 from ..operators.candles import build_candles
 from ..operators.quality import DROP, trade_rules
 from ..operators.running import running_maximum
-from ..operators.trades import TIE_BREAK, type_trades, version_order
+from ..operators.trades import first_arrivals, type_trades, version_order
 from ..schemas import CANDLE_COLUMNS, TYPED_COLUMNS
 from .silver import validate
 
@@ -21,18 +21,6 @@ from .silver import validate
 BLOCK_MS = 600_000
 
 
-def arrival_order() -> Column:
-    """Order of a trade's versions by arrival: the least comes first, ties go to the latest version."""
-    return F.struct((-F.col("ingested_at_ms")).alias("arrival"), F.col("trade_time_ms"),
-                    (-F.col("cross_sequence")).alias("sequence"), *TIE_BREAK)
-
-
-def first_arrivals(typed: DataFrame) -> DataFrame:
-    """The version of each trade that arrived first; trades without an id are left out."""
-    first = F.max_by(F.struct(*typed.columns), arrival_order())
-    return typed.where("trade_id is not null").groupBy("trade_id").agg(first.alias("v")).select("v.*")
-
-
 def unsettled_trades(typed: DataFrame, delay_ms: int) -> DataFrame:
     """Ids of the trades that a stream with this watermark delay may drop or take twice.
 
