@@ -37,6 +37,18 @@ def test_feeds_land_in_any_order_and_restart(spark, data_root, scratch, first):
     assert got.exceptAll(want).count() == 0
 
 
+def test_the_frames_of_one_row_group_are_spread_over_tasks(spark, scratch):
+    # made-up frames, each with one trade and half a million characters that no column takes
+    item = '{"T":1740960116008,"s":"AAAUSDT","S":"Buy","v":"1","p":"2","i":"t%d","seq":1,"pad":"%s"}'
+    frames = spark.range(40).selectExpr("id as frame_id", "timestamp'2025-03-03 00:00:00' as received_at",
+                                        f"format_string('{{\"topic\":\"publicTrade.AAAUSDT\",\"data\":[{item}]}}', id, repeat('x', 500000)) as payload")
+    frames.coalesce(1).write.parquet(f"{scratch}/in")
+    ingest_feed(spark, f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/rejects", f"{scratch}/_frames").awaitTermination()
+    landed = read_landed(spark, f"{scratch}/bronze", schemas.BRONZE_TRADES)
+    assert sorted(r.trade_id for r in landed.collect()) == sorted(f"t{i}" for i in range(40))
+    assert len(landed.inputFiles()) > 1
+
+
 def test_a_refresh_reads_only_the_index_parts_and_dates_it_needs(spark, scratch):
     store = TradeStore(spark, scratch, buckets=8)
     store.merge(bronze(spark, [trade(f"t{i}", f"2024-01-{i % 9 + 1:02} 10:00:00", i, 10, 1) for i in range(200)]), 0)

@@ -10,6 +10,7 @@ loses nor repeats frames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import ALT_FEED_TRADES, FEED_FRAMES
@@ -28,21 +29,31 @@ def feed_folder(bronze_path: str, feed: str) -> str:
     return f"{bronze_path.rstrip('/')}/feed={feed}"
 
 
+def spread_frames(frames: DataFrame, chars_per_task: int = 16 << 20) -> DataFrame:
+    """The frames dealt over tasks by the length of their text.
+
+    A Parquet row group is read by one task and can hold any number of frames, whose trades take far more room than the
+    packed text. Frames that fit one task are left where they are.
+    """
+    tasks = -(-(frames.agg(F.sum(F.length("payload"))).first()[0] or 0) // chars_per_task)
+    return frames.repartition(tasks, "frame_id", "received_at") if tasks > 1 else frames
+
+
 def ingest_feed(spark: SparkSession, frames_path: str, bronze_path: str, rejects_path: str,
                 checkpoint: str, available_now: bool = True, every: str | None = None,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the feed-to-bronze stream; returns the running query."""
     frames = read_stream(spark, frames_path, FEED_FRAMES, max_files_per_trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(landed: DataFrame, batch_id: int) -> None:
+        batch = feed_rows(decode_frames(spread_frames(landed))).persist()
         try:
             land_batch(batch.where("reason is null").select(*BRONZE_COLUMNS), feed_folder(bronze_path, "frames"), batch_id)
             land_batch(batch.where("reason is not null").select(*REJECTS.fieldNames()), rejects_path, batch_id)
         finally:
             batch.unpersist()
 
-    writer = feed_rows(decode_frames(frames)).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, every).start()
 
 
