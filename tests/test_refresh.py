@@ -8,7 +8,7 @@ from tickline import catalog
 from tickline.operators.candles import build_candles
 from tickline.plans import refresh
 from tickline.plans.refresh import TradeStore
-from tickline.plans.silver import build_silver
+from tickline.plans.silver import build_silver, doubtful_trades
 
 from helpers import bronze, ms, trade
 
@@ -60,6 +60,30 @@ def test_strict_refresh_aborts_and_leaves_the_store_unchanged(spark, scratch):
     assert _sorted(store.latest()) == before
 
 
+def test_a_strict_first_refresh_aborts_before_it_moves_all_trades(spark, scratch, monkeypatch):
+    from pyspark.errors import PySparkException
+    stored = []
+    monkeypatch.setattr(TradeStore, "apply_changes", lambda self, changes, batch_id: stored.append(changes.count()))
+    corrected = [trade("a", "2024-01-01 10:00:01", 1, 10, 0), trade("a", "2024-01-01 10:00:09", 1, 10, 1), trade("b", "2024-01-01 10:00:02", 2, 11, 1)]
+    bad = [trade("c", "2024-01-01 10:00:01", 3, 10, 1), trade("c", "2024-01-01 10:00:09", 3, 10, 0)]
+    store = TradeStore(spark, os.path.join(scratch, "strict"), strict=True)
+    with pytest.raises(PySparkException, match="valid_quantity"):
+        store.merge(bronze(spark, corrected + bad), 0)
+    with pytest.raises(PySparkException, match="not_null_trade_id"):
+        store.merge(bronze(spark, [*corrected, trade(None, "2024-01-01 10:00:01", 4, 10, 1)]), 0)
+    assert stored == []
+    store.merge(bronze(spark, corrected), 0)
+    assert stored == [2]
+
+
+def test_only_trades_with_a_violating_version_are_in_doubt(spark):
+    rows = [trade("a", "2024-01-01 10:00:01", 1, 10, 0), trade("a", "2024-01-01 10:00:09", 1, 10, 1), trade("b", "2024-01-01 10:00:02", 2, 11, 1),
+            trade("b", "2024-01-01 10:00:02", 2, 11, 1), trade("c", "2024-01-01 10:00:02", 3, float("nan"), 1), trade(None, "2024-01-01 10:00:02", 4, 11, 1)]
+    with doubtful_trades(bronze(spark, rows)) as (sound, doubtful):
+        assert [r.trade_id for r in sound.collect()] == ["b", "b"]
+        assert sorted(str(r.trade_id) for r in doubtful.collect()) == ["None", "a", "a", "c"]
+
+
 def test_state_lookup_refresh_equals_full_rebuild(spark, scratch):
     first = [
         trade("a", "2024-01-01 10:00:01", 1, 10, 1),

@@ -45,7 +45,7 @@ from ..streaming.sources import batch_dir, land_batch, read_stream, write_batch
 from .analyses import kpis_24h
 from .change_feed import CHANGE_IMAGES, change_images, read_changes
 from .lookback import until_instant
-from .silver import latest_versions, silver_from_latest, validate
+from .silver import doubtful_trades, latest_versions, silver_from_latest, validate
 
 BATCH = T.StructField("batch", T.LongType())
 VERSIONS = T.StructType([*SILVER_TRADES.fields, T.StructField("moved", T.BooleanType()), BATCH, T.StructField("date", T.DateType())])
@@ -154,6 +154,9 @@ class TradeStore:
         """Merge one increment of bronze rows; returns the dates that changed."""
         incoming = latest_versions(bronze_rows).drop(*derived_columns())
         if not self._has_batches(batch_id):
+            if self.strict:  # nothing is stored, so a violation shows before all trades are shuffled
+                with doubtful_trades(bronze_rows) as (_, doubtful):
+                    validate(latest_versions(doubtful), FAIL).count()
             if self.change_feed:
                 known = self._read("trade_versions", VERSIONS).limit(0)
                 land_batch(change_images(type_trades(bronze_rows), known), self.path("silver_changes"), batch_id)
